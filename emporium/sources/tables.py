@@ -31,3 +31,9 @@ def read_sources(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 def read_order_changes(spark: SparkSession, location: str) -> DataFrame:
     """The replication change feed of orders."""
     return spark.read.schema(ORDER_CHANGES_SCHEMA).parquet(source_path(location, "order_changes"))
+
+
+def stream_source_path(location: str, table: str) -> str:
+    """A glob naming exactly one table, for the streaming file source (which
+    accepts a folder or a glob but not a single-file path)."""
+    return f"{location.rstrip('/')}/{table[:-1]}[{table[-1]}].parquet"

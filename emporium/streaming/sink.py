@@ -1,0 +1,32 @@
+"""Versioned table sink for ``foreachBatch``.
+
+Batch ``n`` writes version ``n`` into its own folder and then appends a
+commit record; a batch replayed after a failure rewrites the same folder,
+so the table is exactly-once even though Parquet has no transactions.
+Readers take the latest committed version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from emporium.sources.publish import current_run, publish, run_location, write_table
+
+TABLE = "table"
+
+
+def version_id(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
+def write_version(df: DataFrame, root: str, batch_id: int) -> None:
+    write_table(df, run_location(root, version_id(batch_id)), TABLE)
+    publish(df.sparkSession, root, version_id(batch_id), "version")
+
+
+def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    location = current_run(spark, root)
+    if location is None:
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{location}/{TABLE}.parquet")
