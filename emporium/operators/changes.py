@@ -19,10 +19,15 @@ from emporium.schemas import ORDER_COLUMN_NAMES
 
 def latest_versions(changes: DataFrame, key: str = "order_id") -> DataFrame:
     """One row per key: its version with the greatest ``synced_at``, a
-    deletion winning ties; exact repeats are harmless."""
+    deletion winning ties; exact repeats are harmless.
+
+    Remaining ties between different versions go to the greatest row
+    content (nulls lowest), so the pick never depends on how the feed was
+    split into files or batches."""
     cols = [c for c in changes.columns if c != key]
+    rest = [c for c in cols if c not in ("synced_at", "is_deleted")]
     picked = changes.groupBy(key).agg(
-        F.max_by(F.struct(*cols), F.struct("synced_at", "is_deleted")).alias("_v")
+        F.max_by(F.struct(*cols), F.struct("synced_at", "is_deleted", *rest)).alias("_v")
     )
     return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
