@@ -69,15 +69,15 @@ def source_validation_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, location: str) -> DataFrame:
-    return Q.quality_report(_models(spark, location))
+    return Q.quality_report(_models(spark, location).materialized())
 
 
 def not_null_violations(spark: SparkSession, location: str) -> DataFrame:
-    return Q.not_null_violations(_models(spark, location))
+    return Q.not_null_violations(_models(spark, location).materialized())
 
 
 def unique_violations(spark: SparkSession, location: str) -> DataFrame:
-    return Q.unique_violations(_models(spark, location))
+    return Q.unique_violations(_models(spark, location).materialized())
 
 
 def accepted_values_violations(spark: SparkSession, location: str) -> DataFrame:
@@ -85,7 +85,7 @@ def accepted_values_violations(spark: SparkSession, location: str) -> DataFrame:
 
 
 def relationship_violations(spark: SparkSession, location: str) -> DataFrame:
-    return Q.relationship_violations(_models(spark, location))
+    return Q.relationship_violations(_models(spark, location).materialized())
 
 
 def reconcile_payment_totals(spark: SparkSession, location: str) -> DataFrame:

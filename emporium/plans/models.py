@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.operators import intermediate as I
 from emporium.operators import marts as M
 from emporium.operators import staging as S
+from emporium.session import ensure_checkpoint_dir
 from emporium.sources import read_sources
 
 STAGING = (
@@ -179,6 +180,16 @@ class ModelSet:
     def mart_product_category_performance(self) -> DataFrame:
         return M.mart_product_category_performance(self.model("fct_order_items"), self.model("dim_products"))
 
+    def materialized(self, names: tuple[str, ...] = ("int_order_items_enriched", "int_orders_enriched")) -> "ModelSet":
+        """A model set in which ``names`` are computed once and checkpointed
+        to the cluster's checkpoint folder; every model downstream reads the
+        checkpoint instead of recomputing the enrichment joins."""
+        ensure_checkpoint_dir(next(iter(self.raw.values())).sparkSession)
+        frozen = dict(self._overrides)
+        for name in names:
+            frozen[name] = ModelSet(self.raw, frozen).model(name).checkpoint(eager=True)
+        return ModelSet(self.raw, frozen)
+
     def register_views(self, names: tuple[str, ...] = STAGING + INTERMEDIATE) -> None:
         """Expose models to SQL as temporary views, without storing them."""
         for name in names:

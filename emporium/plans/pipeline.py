@@ -1,8 +1,9 @@
 """The mart build and the end-to-end run.
 
-``build_marts`` writes the five dimensions and facts into a new run folder,
-reads them back, and builds the three reports from the written tables (so
-the reports never recompute the enrichment joins), then writes those too.
+``build_marts`` checkpoints the two enrichment joins (items and orders),
+writes the five dimensions and facts into a new run folder, reads them
+back, and builds the three reports from the written tables, so no join is
+computed twice in a run; staging and intermediate models stay views.
 ``run_elt`` loads the sources, builds the marts, runs all 110 tests against
 what was built, and publishes the marts only when every test passes.
 """
@@ -43,6 +44,9 @@ def build_marts(
     target = run_location(root, run_id)
     models = ModelSet(read_sources(spark, sources_location))
     models.register_views()
+    # The two enrichment joins feed both facts, all three reports and many
+    # tests; checkpointing them computes each exactly once per run.
+    models = models.materialized()
     written: dict[str, DataFrame] = {}
     for name in DIMENSIONS_AND_FACTS:
         write_table(models.model(name), target, name)
