@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions import calendar_days, is_delivered, is_late_delivery, month_start
+from emporium.operators.sequences import ordered_scan
 from emporium.schemas import ORDER_STATUSES
 
 EARTH_RADIUS_KM = 6371.0
@@ -213,21 +214,36 @@ def top_products_per_category(items: DataFrame, orders: DataFrame, products: Dat
     return ranked.select("product_category_name", "rank", "product_id", "revenue", "item_count")
 
 
-def customer_order_sequence(fct: DataFrame) -> DataFrame:
+def customer_order_sequence(fct: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Each person's orders in purchase order with order number, days since
-    the previous order and running delivered revenue."""
-    orders = fct.where(F.col("customer_unique_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
-    w = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    delivered_value = F.when(is_delivered(), F.col("total_payment_value")).otherwise(F.lit(0))
-    return orders.select(
+    the previous order and running delivered revenue.
+
+    Uses a range-partitioned ordered scan instead of a per-person window, so
+    a person with a large share of all orders is spread over several tasks."""
+    orders = fct.where(
+        F.col("customer_unique_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull()
+    ).select(
+        "order_id",
+        "customer_unique_id",
+        "order_purchase_timestamp",
+        "order_purchase_date",
+        # Running sums are kept in exact cents as a long.
+        (F.when(is_delivered(), F.col("total_payment_value")).otherwise(F.lit(0)) * 100).cast("long").alias("_cents"),
+    )
+    scanned = ordered_scan(
+        orders,
+        "customer_unique_id",
+        ["order_purchase_timestamp", "order_id"],
+        prev_cols=["order_purchase_date"],
+        sum_col="_cents",
+        num_partitions=num_partitions,
+    )
+    return scanned.select(
         "order_id",
         "customer_unique_id",
-        F.row_number().over(w).cast("int").alias("order_number"),
-        F.datediff(F.col("order_purchase_date"), F.lag("order_purchase_date").over(w)).alias(
-            "days_since_previous_order"
-        ),
-        F.sum(delivered_value).over(running).cast("decimal(32,2)").alias("cumulative_delivered_revenue"),
+        F.col("_seq").cast("int").alias("order_number"),
+        F.datediff(F.col("order_purchase_date"), F.col("_prev_order_purchase_date")).alias("days_since_previous_order"),
+        (F.col("_run").cast("decimal(38,0)") / F.lit(100)).cast("decimal(32,2)").alias("cumulative_delivered_revenue"),
     )
 
 
