@@ -193,73 +193,156 @@ def reconcile_payment_totals(payments: DataFrame, orders_fact: DataFrame, tolera
 
 # ---------------------------------------------------------------------------
 # Model test reports
+#
+# All models are checked together: each contributes a narrow projection
+# (model name, key as text, one null flag per not-null column), the union is
+# grouped once by (model, key) and once by model, so the whole report costs
+# two shuffles however many rules and models there are.  Relationship rules
+# likewise become one anti-join on (rule, value) after the child values are
+# counted per value, which collapses hot values before the shuffle.
+
+MAX_NOT_NULL = max(len(r.not_null) for r in MODEL_RULES)
+
+
+def _flags(df: DataFrame, r: ModelRules) -> DataFrame:
+    key = F.col(r.key).cast("string") if r.key else F.lit(None).cast("string")
+    flags = [F.col(c).isNull().cast("long") for c in r.not_null]
+    flags += [F.lit(0).cast("long")] * (MAX_NOT_NULL - len(flags))
+    return df.select(
+        F.lit(r.model).alias("model_name"),
+        key.alias("_key"),
+        F.array(*flags).alias("_nulls") if flags else F.array().cast("array<bigint>").alias("_nulls"),
+    )
 
 
-def _profile_model(df: DataFrame, rules: ModelRules) -> DataFrame:
-    """Not-null and unique failure counts of one model, from one grouping."""
-    nn_cols = rules.not_null_columns
-    if rules.key is None:
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in nn_cols])
-        rows = [(c, "not_null") for c in nn_cols]
-    else:
-        key = rules.key
-        per_key = df.groupBy(key).agg(
-            F.count(F.lit(1)).alias("_rows"),
-            *[F.count_if(F.col(c).isNull()).alias(f"_nulls_{c}") for c in rules.not_null],
-        )
-        aggs = [F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))), F.lit(0)).alias(key)]
-        aggs += [F.coalesce(F.sum(f"_nulls_{c}"), F.lit(0)).alias(c) for c in rules.not_null]
-        aggs.append(F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("_unique"))
-        counts = per_key.agg(*aggs)
-        rows = [(c, "not_null") for c in nn_cols] + [(key, "unique")]
-    stack = ", ".join(
-        f"'{col}', '{rule}', `{'_unique' if rule == 'unique' else col}`" for col, rule in rows
+def _model_profiles(models, rules: tuple[ModelRules, ...]) -> DataFrame:
+    """Per model: ``_key_nulls``, ``_duplicates`` (distinct non-null keys
+    seen more than once) and ``_nulls`` (null count per not-null column)."""
+    rows = _union([_flags(models.model(r.model), r) for r in rules])
+    slots = range(MAX_NOT_NULL)
+    per_key = rows.groupBy("model_name", "_key").agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.sum(F.col("_nulls")[i]).alias(f"_n{i}") for i in slots]
     )
-    return counts.selectExpr(
-        f"'{rules.model}' AS model_name",
-        f"stack({len(rows)}, {stack}) AS (column_name, rule, failures)",
-    ).select("model_name", "column_name", "rule", F.col("failures").cast("bigint"))
-
-
-def _accepted_counts(df: DataFrame, rules: ModelRules) -> list[DataFrame]:
-    out = []
-    for column, values in rules.accepted:
-        bad = F.when(F.col(column).isNotNull() & ~F.col(column).isin(list(values)), F.col(column))
-        out.append(
-            df.agg(F.count_distinct(bad).alias("failures")).select(
-                F.lit(rules.model).alias("model_name"),
-                F.lit(column).alias("column_name"),
-                F.lit("accepted_values").alias("rule"),
-                F.col("failures").cast("bigint"),
+    return per_key.groupBy("model_name").agg(
+        F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("_rows"))), F.lit(0)).alias("_key_nulls"),
+        F.count_if(F.col("_key").isNotNull() & (F.col("_rows") > 1)).alias("_duplicates"),
+        F.array(*[F.sum(f"_n{i}") for i in slots]).alias("_nulls"),
+    )
+
+
+def _rule_table(spark, rules: tuple[ModelRules, ...]) -> DataFrame:
+    """The declared not-null and unique rules as rows: model, column, rule,
+    and which profile count answers it (slot -1 is the key)."""
+    rows = []
+    for r in rules:
+        if r.key is not None:
+            rows.append((r.model, r.key, "not_null", -1))
+            rows.append((r.model, r.key, "unique", -2))
+        rows += [(r.model, c, "not_null", i) for i, c in enumerate(r.not_null)]
+    return spark.createDataFrame(rows, "model_name string, column_name string, rule string, _slot int")
+
+
+def _child_values(models, rules: tuple[ModelRules, ...]) -> DataFrame:
+    """Non-null child values of every relationship with their row counts."""
+    frames = []
+    for r in rules:
+        for column, parent, field in r.relationships:
+            frames.append(
+                models.model(r.model)
+                .where(F.col(column).isNotNull())
+                .select(F.lit(r.model).alias("model_name"), F.lit(column).alias("column_name"),
+                        F.col(column).cast("string").alias("value"))
             )
-        )
-    return out
-
-
-def _relationship_counts(models, rules: ModelRules) -> list[DataFrame]:
-    out = []
-    for column, parent, field in rules.relationships:
-        orphans = check_relationships(models.model(rules.model), column, models.model(parent), field)
-        out.append(
-            orphans.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(rules.model).alias("model_name"),
-                F.lit(column).alias("column_name"),
-                F.lit("relationships").alias("rule"),
-                F.col("failures").cast("bigint"),
+    return _union(frames).groupBy("model_name", "column_name", "value").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def _parent_values(models, rules: tuple[ModelRules, ...]) -> DataFrame:
+    frames = []
+    for r in rules:
+        for column, parent, field in r.relationships:
+            frames.append(
+                models.model(parent).select(
+                    F.lit(r.model).alias("_p_model"), F.lit(column).alias("_p_column"),
+                    F.col(field).cast("string").alias("_p_value"),
+                )
             )
-        )
-    return out
+    return _union(frames)
+
+
+def _dangling(models, rules: tuple[ModelRules, ...]) -> DataFrame:
+    children = _child_values(models, rules)
+    parents = _parent_values(models, rules)
+    cond = (
+        (children["model_name"] == parents["_p_model"])
+        & (children["column_name"] == parents["_p_column"])
+        & (children["value"] == parents["_p_value"])
+    )
+    return children.join(parents, cond, "left_anti")
+
+
+def _relationship_rules(spark, rules: tuple[ModelRules, ...]) -> DataFrame:
+    rows = [(r.model, column) for r in rules for column, _, _ in r.relationships]
+    return spark.createDataFrame(rows, "model_name string, column_name string")
+
+
+def _accepted_rows(models, rules: tuple[ModelRules, ...]) -> DataFrame | None:
+    frames = []
+    for r in rules:
+        for column, values in r.accepted:
+            col = F.col(column)
+            frames.append(
+                models.model(r.model)
+                .where(col.isNotNull() & ~col.isin(list(values)))
+                .select(F.lit(r.model).alias("model_name"), F.lit(column).alias("column_name"),
+                        col.cast("string").alias("value"))
+            )
+    if not frames:
+        return None
+    return _union(frames).groupBy("model_name", "column_name", "value").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def _accepted_rules(spark, rules: tuple[ModelRules, ...]) -> DataFrame:
+    rows = [(r.model, column) for r in rules for column, _ in r.accepted]
+    return spark.createDataFrame(rows, "model_name string, column_name string")
+
+
+def _spark(models):
+    return next(iter(models.raw.values())).sparkSession
 
 
 def quality_report(models, rules: tuple[ModelRules, ...] = MODEL_RULES) -> DataFrame:
     """One ``(model_name, column_name, rule, failures)`` row per declared test
     plus the payment reconciliation, zeros included."""
-    frames: list[DataFrame] = []
-    for r in rules:
-        df = models.model(r.model)
-        frames.append(_profile_model(df, r))
-        frames += _accepted_counts(df, r)
-        frames += _relationship_counts(models, r)
+    spark = _spark(models)
+    profiles = _model_profiles(models, rules)
+    rule_rows = _rule_table(spark, rules)
+    p = profiles.withColumnRenamed("model_name", "_m")
+    slot = F.col("_slot")
+    failures = (
+        F.when(slot == -1, F.col("_key_nulls"))
+        .when(slot == -2, F.col("_duplicates"))
+        .otherwise(F.element_at(F.col("_nulls"), slot + 1))
+    )
+    declared = rule_rows.join(p, rule_rows["model_name"] == p["_m"], "left").select(
+        "model_name", "column_name", "rule", F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures")
+    )
+    dangling = _dangling(models, rules).groupBy("model_name", "column_name").agg(
+        F.sum("occurrences").alias("_failed")
+    )
+    relationships = _relationship_rules(spark, rules).join(dangling, ["model_name", "column_name"], "left").select(
+        "model_name", "column_name", F.lit("relationships").alias("rule"),
+        F.coalesce(F.col("_failed"), F.lit(0)).cast("bigint").alias("failures"),
+    )
+    frames = [declared, relationships]
+    accepted = _accepted_rows(models, rules)
+    if accepted is not None:
+        bad = accepted.groupBy("model_name", "column_name").agg(F.count(F.lit(1)).alias("_failed"))
+        frames.append(
+            _accepted_rules(spark, rules).join(bad, ["model_name", "column_name"], "left").select(
+                "model_name", "column_name", F.lit("accepted_values").alias("rule"),
+                F.coalesce(F.col("_failed"), F.lit(0)).cast("bigint").alias("failures"),
+            )
+        )
     recon = reconcile_payment_totals(models.model("stg_order_payments"), models.model("fct_orders"))
     frames.append(
         recon.agg(F.count(F.lit(1)).alias("failures")).select(
@@ -273,73 +356,63 @@ def quality_report(models, rules: tuple[ModelRules, ...] = MODEL_RULES) -> DataF
 
 
 def not_null_violations(models, rules: tuple[ModelRules, ...] = MODEL_RULES) -> DataFrame:
-    """Every model row breaking a not-null rule, with the row's key value."""
+    """Every model row breaking a not-null rule, with the row's key value.
+    Each model is read once; its failing (column, key) pairs are exploded."""
     frames = []
     for r in rules:
         df = models.model(r.model)
-        for column in r.not_null_columns:
-            if r.key is None or column == r.key:
-                key = F.lit(None).cast("string")
-            else:
-                key = F.col(r.key).cast("string")
-            frames.append(
-                check_not_null(df, column).select(
-                    F.lit(r.model).alias("model_name"), F.lit(column).alias("column_name"), key.alias("row_key")
+        cols = r.not_null_columns
+        if not cols:
+            continue
+        failing = F.array(
+            *[
+                F.when(
+                    F.col(c).isNull(),
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        (F.lit(None).cast("string") if r.key is None or c == r.key else F.col(r.key).cast("string"))
+                        .alias("row_key"),
+                    ),
                 )
-            )
+                for c in cols
+            ]
+        )
+        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+        frames.append(
+            df.where(any_null)
+            .select(F.lit(r.model).alias("model_name"), F.explode(F.filter(failing, lambda x: x.isNotNull())).alias("_f"))
+            .select("model_name", "_f.column_name", "_f.row_key")
+        )
     return _union(frames)
 
 
 def unique_violations(models, rules: tuple[ModelRules, ...] = MODEL_RULES) -> DataFrame:
     """Every repeated non-null value of a declared unique column."""
-    frames = []
-    for r in rules:
-        if r.key is None:
-            continue
-        frames.append(
-            check_unique(models.model(r.model), r.key).select(
-                F.lit(r.model).alias("model_name"),
-                F.lit(r.key).alias("column_name"),
-                F.col(r.key).cast("string").alias("value"),
-                F.col("occurrences").cast("bigint"),
-            )
-        )
-    return _union(frames)
+    keyed = [r for r in rules if r.key is not None]
+    rows = _union(
+        [
+            models.model(r.model)
+            .where(F.col(r.key).isNotNull())
+            .select(F.lit(r.model).alias("model_name"), F.lit(r.key).alias("column_name"),
+                    F.col(r.key).cast("string").alias("value"))
+            for r in keyed
+        ]
+    )
+    return (
+        rows.groupBy("model_name", "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .where(F.col("occurrences") > 1)
+    )
 
 
 def accepted_values_violations(models, rules: tuple[ModelRules, ...] = MODEL_RULES) -> DataFrame:
     """Every non-null value outside its accepted list, with its row count."""
-    frames = []
-    for r in rules:
-        for column, values in r.accepted:
-            frames.append(
-                check_accepted_values(models.model(r.model), column, values).select(
-                    F.lit(r.model).alias("model_name"),
-                    F.lit(column).alias("column_name"),
-                    F.col(column).cast("string").alias("value"),
-                    F.col("occurrences").cast("bigint"),
-                )
-            )
-    return _union(frames)
+    return _accepted_rows(models, rules)
 
 
 def relationship_violations(models, rules: tuple[ModelRules, ...] = MODEL_RULES) -> DataFrame:
     """Every dangling non-null child value, with the number of child rows."""
-    frames = []
-    for r in rules:
-        for column, parent, field in r.relationships:
-            orphans = check_relationships(models.model(r.model), column, models.model(parent), field)
-            frames.append(
-                orphans.groupBy(column)
-                .agg(F.count(F.lit(1)).alias("occurrences"))
-                .select(
-                    F.lit(r.model).alias("model_name"),
-                    F.lit(column).alias("column_name"),
-                    F.col(column).cast("string").alias("value"),
-                    F.col("occurrences").cast("bigint"),
-                )
-            )
-    return _union(frames)
+    return _dangling(models, rules)
 
 
 # ---------------------------------------------------------------------------
