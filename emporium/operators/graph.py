@@ -19,12 +19,15 @@ from emporium.session import ensure_checkpoint_dir
 MAX_ROUNDS = 200
 
 
-def purchase_edges(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct (person, seller) pairs linked by an item of any status."""
+def purchase_edges(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Distinct (person, seller) pairs linked by an item of any status whose
+    order, customer record and seller all exist."""
     o = orders.select("order_id", "customer_id")
     c = customers.select("customer_id", "customer_unique_id")
+    s = sellers.select("seller_id")
     return (
         items.where(F.col("seller_id").isNotNull())
+        .join(s, "seller_id", "left_semi")
         .join(o, "order_id", "inner")
         .join(c, "customer_id", "inner")
         .where(F.col("customer_unique_id").isNotNull())
@@ -70,5 +73,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def customer_seller_components(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return connected_components(purchase_edges(items, orders, customers))
+def customer_seller_components(
+    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    return connected_components(purchase_edges(items, orders, customers, sellers))

@@ -261,7 +261,7 @@ def approx_top_sellers(spark: SparkSession, location: str) -> DataFrame:
 
 def customer_seller_components(spark: SparkSession, location: str) -> DataFrame:
     m = _models(spark, location)
-    return G.customer_seller_components(m.stg_order_items, m.stg_orders, m.stg_customers)
+    return G.customer_seller_components(m.stg_order_items, m.stg_orders, m.stg_customers, m.stg_sellers)
 
 
 def _order_features(spark: SparkSession, location: str) -> DataFrame:

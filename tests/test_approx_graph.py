@@ -119,7 +119,17 @@ def _union_find(edges):
 
 def test_components_match_union_find(spark, location):
     m = ModelSet.from_location(spark, location)
-    edges = [tuple(r) for r in G.purchase_edges(m.stg_order_items, m.stg_orders, m.stg_customers).collect()]
+    # Edges straight from the tables, kept only when order, customer record
+    # and seller all exist.
+    orders = {r[0]: r[1] for r in m.stg_orders.select("order_id", "customer_id").collect()}
+    persons = {r[0]: r[1] for r in m.stg_customers.select("customer_id", "customer_unique_id").collect()}
+    sellers = {r[0] for r in m.stg_sellers.select("seller_id").collect()}
+    edges = set()
+    for order_id, seller_id in m.stg_order_items.select("order_id", "seller_id").collect():
+        if seller_id in sellers and order_id in orders and orders[order_id] in persons:
+            person = persons[orders[order_id]]
+            if person is not None:
+                edges.add((person, seller_id))
     want = _union_find(edges)
     got = {(r["node_type"], r["node_id"]): r["component_id"] for r in catalog.customer_seller_components(spark, location).collect()}
     assert got == want
