@@ -446,3 +446,44 @@ def delivery_time_percentiles_by_state(orders: DataFrame, customers: DataFrame)
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delivery_days)").cast("int").alias("p50_days"),
         F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY delivery_days)").cast("int").alias("p90_days"),
     )
+
+
+def _hours(start: str, end: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(3.6e9)
+
+
+def order_lifecycle_durations(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Where delivery time is spent: mean hours from purchase to approval,
+    approval to carrier hand-over and hand-over to the customer, per purchase
+    month and customer state, over delivered orders (each mean over orders
+    with both timestamps; negative spans from inconsistent timestamps kept)."""
+    c = customers.select("customer_id", "customer_state")
+    d = (
+        orders.where(is_delivered() & F.col("order_purchase_timestamp").isNotNull())
+        .join(c, "customer_id", "left")
+    )
+    return d.groupBy(month_start("order_purchase_timestamp").alias("month"), "customer_state").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.avg(_hours("order_purchase_timestamp", "order_approved_at")).alias("approval_hours"),
+        F.avg(_hours("order_approved_at", "order_delivered_carrier_date")).alias("handover_hours"),
+        F.avg(_hours("order_delivered_carrier_date", "order_delivered_customer_date")).alias("transit_hours"),
+        F.avg(_hours("order_purchase_timestamp", "order_delivered_customer_date")).alias("total_hours"),
+    )
+
+
+def seller_shipping_compliance(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: delivered items, and the share handed to
+    the carrier by the item's shipping limit (over items where both times
+    are known)."""
+    o = orders.where(is_delivered() & F.col("order_purchase_timestamp").isNotNull()).select(
+        "order_id", "order_purchase_timestamp", F.col("order_delivered_carrier_date").alias("_handover")
+    )
+    d = items.where(F.col("seller_id").isNotNull()).join(o, "order_id", "inner")
+    known = F.col("_handover").isNotNull() & F.col("shipping_limit_date").isNotNull()
+    on_time = known & (F.col("_handover") <= F.col("shipping_limit_date"))
+    return d.groupBy(month_start("order_purchase_timestamp").alias("month"), "seller_id").agg(
+        F.count(F.lit(1)).alias("item_count"),
+        F.count_if(known).alias("items_with_times"),
+        F.count_if(on_time).alias("handed_over_on_time"),
+        _ratio(F.count_if(on_time), F.count_if(known)).alias("on_time_share"),
+    )

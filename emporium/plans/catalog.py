@@ -340,3 +340,13 @@ def _current_or_empty(spark: SparkSession, root: str, like: DataFrame) -> DataFr
 
     current = read_current(spark, root)
     return current if current is not None else spark.createDataFrame([], like.schema)
+
+
+def order_lifecycle_durations(spark: SparkSession, location: str) -> DataFrame:
+    m = _models(spark, location)
+    return A.order_lifecycle_durations(m.stg_orders, m.stg_customers)
+
+
+def seller_shipping_compliance(spark: SparkSession, location: str) -> DataFrame:
+    m = _models(spark, location)
+    return A.seller_shipping_compliance(m.stg_order_items, m.stg_orders)
