@@ -462,32 +462,70 @@ def _orphans(child: DataFrame, column: str, parent: DataFrame, field: str) -> Da
     return child.join(keys, child[column] == keys["_parent_key"], "left_anti")
 
 
+def _count(name: str, df: DataFrame) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("failed_rows")).select(
+        F.lit(name).alias("check_name"), F.col("failed_rows").cast("bigint")
+    )
+
+
+def _count_where(name: str, df: DataFrame, cond) -> DataFrame:
+    return df.agg(F.count_if(cond).alias("failed_rows")).select(
+        F.lit(name).alias("check_name"), F.col("failed_rows").cast("bigint")
+    )
+
+
+def orders_without_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    return _count("orders_without_customer", _orphans(orders, "customer_id", customers, "customer_id"))
+
+
+def items_without_order(items: DataFrame, orders: DataFrame) -> DataFrame:
+    return _count("items_without_order", _orphans(items, "order_id", orders, "order_id"))
+
+
+def items_without_product(items: DataFrame, products: DataFrame) -> DataFrame:
+    return _count("items_without_product", _orphans(items, "product_id", products, "product_id"))
+
+
+def items_without_seller(items: DataFrame, sellers: DataFrame) -> DataFrame:
+    return _count("items_without_seller", _orphans(items, "seller_id", sellers, "seller_id"))
+
+
+def payments_without_order(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    return _count("payments_without_order", _orphans(payments, "order_id", orders, "order_id"))
+
+
+def reviews_without_order(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    return _count("reviews_without_order", _orphans(reviews, "order_id", orders, "order_id"))
+
+
+def invalid_review_scores(reviews: DataFrame) -> DataFrame:
+    score = F.col("review_score")
+    return _count_where("invalid_review_scores", reviews, score.isNotNull() & ~score.between(1, 5))
+
+
+def negative_item_prices(items: DataFrame) -> DataFrame:
+    """Items whose price or freight is negative, each row once."""
+    return _count_where("negative_item_prices", items, (F.col("price") < 0) | (F.col("freight_value") < 0))
+
+
+def negative_payment_values(payments: DataFrame) -> DataFrame:
+    return _count_where("negative_payment_values", payments, F.col("payment_value") < 0)
+
+
 def source_validation_report(raw: dict[str, DataFrame]) -> DataFrame:
     """Nine advisory ``(check_name, failed_rows)`` rows on raw values, sorted by name."""
     orders, customers = raw["market_orders"], raw["customers"]
     items, products, sellers = raw["order_items"], raw["products"], raw["sellers"]
     payments, reviews = raw["order_payments"], raw["order_reviews"]
-
-    def count(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("failed_rows")).select(
-            F.lit(name).alias("check_name"), F.col("failed_rows").cast("bigint")
-        )
-
-    def count_where(name: str, df: DataFrame, cond) -> DataFrame:
-        return df.agg(F.count_if(cond).alias("failed_rows")).select(
-            F.lit(name).alias("check_name"), F.col("failed_rows").cast("bigint")
-        )
-
-    score = F.col("review_score")
     frames = [
-        count("orders_without_customer", _orphans(orders, "customer_id", customers, "customer_id")),
-        count("items_without_order", _orphans(items, "order_id", orders, "order_id")),
-        count("items_without_product", _orphans(items, "product_id", products, "product_id")),
-        count("items_without_seller", _orphans(items, "seller_id", sellers, "seller_id")),
-        count("payments_without_order", _orphans(payments, "order_id", orders, "order_id")),
-        count("reviews_without_order", _orphans(reviews, "order_id", orders, "order_id")),
-        count_where("invalid_review_scores", reviews, score.isNotNull() & ~score.between(1, 5)),
-        count_where("negative_item_prices", items, (F.col("price") < 0) | (F.col("freight_value") < 0)),
-        count_where("negative_payment_values", payments, F.col("payment_value") < 0),
+        orders_without_customer(orders, customers),
+        items_without_order(items, orders),
+        items_without_product(items, products),
+        items_without_seller(items, sellers),
+        payments_without_order(payments, orders),
+        reviews_without_order(reviews, orders),
+        invalid_review_scores(reviews),
+        negative_item_prices(items),
+        negative_payment_values(payments),
     ]
     return _union(frames).orderBy("check_name")

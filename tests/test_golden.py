@@ -232,3 +232,20 @@ def test_reconciliation_tolerance(models, bump, fails):
         ).cast("decimal(22,2)"),
     )
     assert Q.reconcile_payment_totals(models.stg_order_payments, fct).count() == fails
+
+
+def test_sales_overview_range_and_grain(models):
+    from emporium.operators.reports import customer_acquisition, sales_overview
+
+    daily = models.mart_daily_sales
+    jan = sales_overview(daily, end=dt.date(2018, 1, 31)).first()
+    assert (jan["order_count"], jan["total_revenue"]) == (3, D("177.50"))
+    assert jan["average_order_value"] == pytest.approx(177.5 / 3)
+    feb = sales_overview(daily, start=dt.date(2018, 2, 1)).first()
+    assert (feb["order_count"], feb["late_rate"], feb["average_delivery_days"]) == (1, 0.0, None)
+    months = {r["month"]: r["order_count"] for r in sales_overview(daily, grain="month").collect()}
+    assert months == {dt.date(2018, 1, 1): 3, dt.date(2018, 2, 1): 1}
+    quarters = {r["quarter"]: r["new_customers"] for r in customer_acquisition(models.mart_customer_summary, "quarter").collect()}
+    assert quarters == {dt.date(2018, 1, 1): 4}
+    with pytest.raises(ValueError):
+        sales_overview(daily, grain="fortnight")
