@@ -300,10 +300,10 @@ def stream_apply_order_changes(spark: SparkSession, location: str) -> DataFrame:
     root = scratch_location(spark, "stream-replica")
     orders = read_source(spark, location, "market_orders")
     query = SO.start_apply_order_changes(
-        spark, orders, stream_source_path(location, "order_changes"), f"{root}/state", f"{root}/checkpoint"
+        spark, orders, stream_source_path(location, "order_changes"), f"{root}/replica", f"{root}/checkpoint"
     )
     query.awaitTermination()
-    return SO.current_replica(spark, orders, f"{root}/state")
+    return SO.current_replica(spark, orders, f"{root}/replica")
 
 
 def stream_order_changes_dedup(spark: SparkSession, location: str) -> DataFrame:

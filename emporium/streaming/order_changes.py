@@ -3,8 +3,11 @@
 The replica's state keeps, per order, the version with the greatest
 ``synced_at`` together with deletions as tombstones, so a version arriving
 after a newer one — or after the order's deletion — never overwrites it.
-Progress lives in the stream checkpoint and the versioned sink, so a stop
-at any point followed by a restart yields the same final replica.
+The state is split into hash buckets of ``order_id``; a micro-batch
+rewrites only the buckets it touches, so its cost follows the batch, not
+the replica.  Progress lives in the stream checkpoint and the merge is
+idempotent, so a stop at any point followed by a restart yields the same
+final replica.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators.changes import latest_versions
 from emporium.schemas import ORDER_CHANGES_SCHEMA, ORDER_COLUMN_NAMES
-from emporium.streaming.sink import read_current, write_version
+from emporium.sources.publish import current_run, publish
 
 STATE_SCHEMA = ", ".join(
     [f"{f.name} {f.dataType.simpleString()}" for f in ORDER_CHANGES_SCHEMA.fields]
@@ -44,34 +47,94 @@ def replica_from_state(state: DataFrame) -> DataFrame:
     return state.where(~F.col("is_deleted")).select(*ORDER_COLUMN_NAMES)
 
 
+#: Hash buckets of the replica state; a micro-batch rewrites only the
+#: buckets its orders fall in.
+DEFAULT_BUCKETS = 256
+BUCKET = "_bucket"
+
+
+def bucket_of(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def state_path(root: str) -> str:
+    return f"{root.rstrip('/')}/state"
+
+
+def _state_schema() -> str:
+    return f"{STATE_SCHEMA}, {BUCKET} int"
+
+
+def read_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """The replica state (tombstones included), or None before it exists."""
+    if current_run(spark, root) is None:
+        return None
+    return spark.read.schema(_state_schema()).parquet(state_path(root))
+
+
+def _initialise(spark: SparkSession, orders: DataFrame, root: str, buckets: int) -> None:
+    """Seed the state from the snapshot once; the commit record marks it done,
+    so a seed interrupted part-way is simply redone."""
+    if current_run(spark, root) is not None:
+        return
+    seeded = snapshot_state(orders).withColumn(BUCKET, bucket_of("order_id", buckets))
+    seeded.write.mode("overwrite").partitionBy(BUCKET).parquet(state_path(root))
+    publish(spark, root, "seeded", "state")
+
+
+def apply_batch_to_state(spark: SparkSession, changes: DataFrame, root: str, buckets: int) -> None:
+    """Merge one batch of changes into the touched buckets of the state.
+
+    The merged buckets are staged first and then replace their partitions
+    with Spark's dynamic partition overwrite.  Replaying a batch (after a
+    crash anywhere in here) merges the same changes again, which changes
+    nothing, so every batch takes effect exactly once."""
+    batch = latest_versions(changes).withColumn(BUCKET, bucket_of("order_id", buckets))
+    # At most ``buckets`` small integers: safe to bring to the driver.
+    touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    current = read_state(spark, root).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    merged = merge_changes(current, batch.drop(BUCKET)).withColumn(BUCKET, bucket_of("order_id", buckets))
+    staging = f"{root.rstrip('/')}/staging"
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    (
+        spark.read.schema(_state_schema())
+        .parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(state_path(root))
+    )
+
+
 def start_apply_order_changes(
     spark: SparkSession,
     orders: DataFrame,
     changes_path: str,
-    state_root: str,
+    root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ):
-    """Start the stream that keeps the replica state under ``state_root``."""
+    """Start the stream that keeps the replica state under ``root``."""
+    _initialise(spark, orders, root, buckets)
     reader = spark.readStream.schema(ORDER_CHANGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(changes_path)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        state = read_current(spark, state_root, STATE_SCHEMA)
-        if state is None:
-            state = snapshot_state(orders)
-        write_version(merge_changes(state, batch), state_root, batch_id)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_batch_to_state(spark, batch, root, buckets)
 
-    return stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint).trigger(
+    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
     ).start()
 
 
-def current_replica(spark: SparkSession, orders: DataFrame, state_root: str) -> DataFrame:
-    state = read_current(spark, state_root, STATE_SCHEMA)
-    return replica_from_state(state if state is not None else snapshot_state(orders))
+def current_replica(spark: SparkSession, orders: DataFrame, root: str) -> DataFrame:
+    state = read_state(spark, root)
+    return replica_from_state(state.drop(BUCKET) if state is not None else snapshot_state(orders))
 
 
 def start_dedup_order_changes(

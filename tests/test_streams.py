@@ -54,7 +54,7 @@ def test_stream_apply_order_changes_with_restarts(spark, location, scratch_dir):
     landing, state, cp = f"{scratch_dir}/landing", f"{scratch_dir}/state", f"{scratch_dir}/cp"
     for upto in (2, 5, 6):
         _stage(f"{scratch_dir}/chunks", landing, upto)
-        q = SO.start_apply_order_changes(spark, orders, landing, state, cp, max_files_per_trigger=1)
+        q = SO.start_apply_order_changes(spark, orders, landing, state, cp, max_files_per_trigger=1, buckets=8)
         q.awaitTermination()
     _same(SO.current_replica(spark, orders, state), C.apply_order_changes(orders, feed))
 
@@ -72,9 +72,9 @@ def test_stream_apply_ignores_late_older_versions(spark, scratch_dir):
     landing = f"{scratch_dir}/landing"
     spark.createDataFrame(newer, ORDER_CHANGES_SCHEMA).coalesce(1).write.parquet(f"{landing}/a")
     state, cp = f"{scratch_dir}/state", f"{scratch_dir}/cp"
-    SO.start_apply_order_changes(spark, orders, f"{landing}/*", state, cp).awaitTermination()
+    SO.start_apply_order_changes(spark, orders, f"{landing}/*", state, cp, buckets=4).awaitTermination()
     spark.createDataFrame(older, ORDER_CHANGES_SCHEMA).coalesce(1).write.parquet(f"{landing}/b")
-    SO.start_apply_order_changes(spark, orders, f"{landing}/*", state, cp).awaitTermination()
+    SO.start_apply_order_changes(spark, orders, f"{landing}/*", state, cp, buckets=4).awaitTermination()
     rows = [(r["order_id"], r["order_status"]) for r in SO.current_replica(spark, orders, state).collect()]
     assert rows == [("o1", "delivered")]
 
@@ -122,3 +122,18 @@ def test_stream_low_review_alerts(spark, location, scratch_dir):
     from emporium.streaming.sink import read_current
 
     _same(read_current(spark, root), SA.low_review_alerts(reviews, items))
+
+
+def test_replayed_batch_changes_nothing(spark, odd, scratch_dir):
+    """A batch applied twice (as after a crash before the stream commits it)
+    leaves the same replica as applying it once."""
+    orders = read_source(spark, odd, "market_orders")
+    feed = read_order_changes(spark, odd)
+    root = f"{scratch_dir}/replica"
+    SO._initialise(spark, orders, root, 16)
+    first, second = feed.randomSplit([0.5, 0.5], seed=4)
+    SO.apply_batch_to_state(spark, first, root, 16)
+    SO.apply_batch_to_state(spark, second, root, 16)
+    SO.apply_batch_to_state(spark, second, root, 16)
+    SO.apply_batch_to_state(spark, first, root, 16)
+    _same(SO.current_replica(spark, orders, root), C.apply_order_changes(orders, feed))
