@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions import clean_lower
+from emporium.operators.sequences import ordered_scan
 from emporium.schemas import ORDER_COLUMN_NAMES
 
 
@@ -64,46 +65,55 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: list[str] | tuple[str, .
     return joined.select(*keys, change.alias("change_type")).where(F.col("change_type").isNotNull())
 
 
-def order_status_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
+def order_status_history(orders: DataFrame, changes: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Versioned status history per order with validity intervals.
 
     The snapshot row is the first version (valid from null); each distinct
     feed row follows in ``synced_at`` order; consecutive versions with the
-    same cleaned status and deletion flag merge into the earlier one."""
+    same cleaned status and deletion flag merge into the earlier one.
+
+    Versions are numbered with the range-partitioned ordered scan rather than
+    a per-order window, and each kept version finds its successor by an
+    equi-join on (order, position + 1), so an order with a huge number of
+    versions is still spread over many tasks."""
     snapshot = orders.select(
         "order_id",
         clean_lower("order_status").alias("order_status"),
         F.lit(None).cast("timestamp_ntz").alias("valid_from"),
         F.lit(False).alias("is_deleted"),
     )
-    feed = (
-        changes.dropDuplicates()
-        .select(
-            "order_id",
-            clean_lower("order_status").alias("order_status"),
-            F.col("synced_at").alias("valid_from"),
-            "is_deleted",
-        )
-        .dropDuplicates()
-    )
+    feed = changes.select(
+        "order_id",
+        clean_lower("order_status").alias("order_status"),
+        F.col("synced_at").alias("valid_from"),
+        "is_deleted",
+    ).dropDuplicates()
     versions = snapshot.unionByName(feed)
-    order = Window.partitionBy("order_id").orderBy(
-        F.col("valid_from").asc_nulls_first(), F.col("is_deleted"), F.col("order_status").asc_nulls_first()
+    order = ["valid_from", "is_deleted", "order_status"]
+    scanned = ordered_scan(
+        versions, "order_id", order, prev_cols=["order_status", "is_deleted"], num_partitions=num_partitions
+    )
+    same_as_previous = F.col("_prev_order_status").eqNullSafe(F.col("order_status")) & F.col(
+        "_prev_is_deleted"
+    ).eqNullSafe(F.col("is_deleted"))
+    kept = scanned.where((F.col("_seq") == 1) | ~same_as_previous).select("order_id", *order)
+    numbered = ordered_scan(kept, "order_id", order, num_partitions=num_partitions).select(
+        "order_id", *order, F.col("_seq").alias("_n")
+    )
+    successors = numbered.select(
+        F.col("order_id").alias("_s_order"), (F.col("_n") - 1).alias("_s_n"), F.col("valid_from").alias("valid_to"),
+        F.lit(True).alias("_has_next"),
+    )
+    joined = numbered.join(
+        successors, (numbered["order_id"] == successors["_s_order"]) & (numbered["_n"] == successors["_s_n"]), "left"
     )
-    prev_status = F.lag("order_status").over(order)
-    prev_deleted = F.lag("is_deleted").over(order)
-    first = F.row_number().over(order) == 1
-    changed = first | ~(prev_status.eqNullSafe(F.col("order_status")) & prev_deleted.eqNullSafe(F.col("is_deleted")))
-    kept = versions.withColumn("_keep", changed).where("_keep").drop("_keep")
-    nxt = F.lead("valid_from").over(order)
-    is_last = F.lead(F.lit(1)).over(order).isNull()
-    return kept.select(
+    return joined.select(
         "order_id",
         "order_status",
         "valid_from",
-        nxt.alias("valid_to"),
+        "valid_to",
         "is_deleted",
-        is_last.alias("is_current"),
+        F.col("_has_next").isNull().alias("is_current"),
     )
 
 

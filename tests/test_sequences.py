@@ -43,3 +43,32 @@ def test_customer_order_sequence_any_partitioning(spark, request, location_name)
     a = customer_order_sequence(fct, num_partitions=3)
     b = customer_order_sequence(fct, num_partitions=50)
     assert normalized(spark_rows(a)) == normalized(spark_rows(b))
+
+
+def test_status_history_with_a_hot_order(spark):
+    from emporium.operators.changes import order_status_history
+    from emporium.schemas import ORDER_CHANGES_SCHEMA, ORDERS
+
+    t = dt.datetime(2018, 12, 1)
+    orders = spark.createDataFrame(
+        [("hot", "c1", " Shipped", t, None, None, None, None), ("o2", "c2", "created", t, None, None, None, None)],
+        ORDERS.schema,
+    )
+    statuses = ["shipped", "Shipped ", "delivered", "delivered", "returned", "delivered"]
+    feed = [
+        ("hot", "c1", statuses[i % 6], t, None, None, None, None, i % 11 == 10, t + dt.timedelta(minutes=i))
+        for i in range(600)
+    ]
+    feed += [("o2", "c2", "approved", t, None, None, None, None, False, t + dt.timedelta(days=1))] * 3
+    changes = spark.createDataFrame(feed, ORDER_CHANGES_SCHEMA)
+    a = order_status_history(orders, changes, num_partitions=1)
+    b = order_status_history(orders, changes, num_partitions=29)
+    assert normalized(spark_rows(a)) == normalized(spark_rows(b))
+    rows = sorted((r for r in a.collect() if r["order_id"] == "hot"), key=lambda r: (r["valid_from"] is not None, r["valid_from"]))
+    assert rows[0]["valid_from"] is None and rows[0]["order_status"] == "shipped"
+    for prev, cur in zip(rows, rows[1:]):
+        assert prev["valid_to"] == cur["valid_from"]
+        assert (prev["order_status"], prev["is_deleted"]) != (cur["order_status"], cur["is_deleted"])
+    assert [r["is_current"] for r in rows] == [False] * (len(rows) - 1) + [True]
+    o2 = [(r["order_status"], r["valid_from"] is None, r["is_current"]) for r in a.collect() if r["order_id"] == "o2"]
+    assert sorted(o2) == [("approved", False, True), ("created", True, False)]
