@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.operators import intermediate as I
 from emporium.operators import marts as M
 from emporium.operators import staging as S
-from emporium.session import ensure_checkpoint_dir
+from emporium.session import ensure_checkpoint_dir, run_concurrently
 from emporium.sources import read_sources
 
 STAGING = (
@@ -185,10 +185,10 @@ class ModelSet:
         to the cluster's checkpoint folder; every model downstream reads the
         checkpoint instead of recomputing the enrichment joins."""
         ensure_checkpoint_dir(next(iter(self.raw.values())).sparkSession)
-        frozen = dict(self._overrides)
-        for name in names:
-            frozen[name] = ModelSet(self.raw, frozen).model(name).checkpoint(eager=True)
-        return ModelSet(self.raw, frozen)
+        base = ModelSet(self.raw, self._overrides)
+        frames = {name: base.model(name) for name in names}
+        done = run_concurrently({name: (lambda df=df: df.checkpoint(eager=True)) for name, df in frames.items()})
+        return ModelSet(self.raw, {**self._overrides, **done})
 
     def register_views(self, names: tuple[str, ...] = STAGING + INTERMEDIATE) -> None:
         """Expose models to SQL as temporary views, without storing them."""

@@ -11,12 +11,14 @@ what was built, and publishes the marts only when every test passes.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators.quality import quality_report, source_validation_report
 from emporium.plans.models import DIMENSIONS_AND_FACTS, MARTS, REPORTS, ModelSet
+from emporium.session import run_concurrently
 from emporium.sources.load import load_sources
 from emporium.sources.publish import new_run_id, publish, run_location, write_table
 from emporium.sources.tables import read_sources
@@ -48,15 +50,17 @@ def build_marts(
     # tests; checkpointing them computes each exactly once per run.
     models = models.materialized()
     written: dict[str, DataFrame] = {}
-    for name in DIMENSIONS_AND_FACTS:
-        write_table(models.model(name), target, name)
-        written[name] = _read_written(spark, target, name)
-    models = models.with_overrides(written)
-    for name in REPORTS:
-        write_table(models.model(name), target, name)
-        written[name] = _read_written(spark, target, name)
-    models = models.with_overrides(written)
-    counts = spark.createDataFrame([(name, written[name].count()) for name in MARTS], MART_COUNT_SCHEMA)
+    for stage in (DIMENSIONS_AND_FACTS, REPORTS):
+        # Tables of one stage are independent: write them concurrently.
+        run_concurrently({name: (lambda df=models.model(name), name=name: write_table(df, target, name)) for name in stage})
+        written.update({name: _read_written(spark, target, name) for name in stage})
+        models = models.with_overrides(written)
+    counted = [
+        written[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model_name"), "row_count")
+        for name in MARTS
+    ]
+    rows = [tuple(r) for r in reduce(DataFrame.unionByName, counted).collect()]
+    counts = spark.createDataFrame(rows, MART_COUNT_SCHEMA)
     if publish_run:
         publish(spark, root, run_id, "marts")
     return BuildResult(run_id, target, models, counts)
@@ -79,8 +83,13 @@ def run_elt(spark: SparkSession, input_location: str, root: str, fmt: str = "par
     written beside the marts and never decides success."""
     loaded = load_sources(spark, input_location, f"{root.rstrip('/')}/sources", fmt)
     built = build_marts(spark, loaded.location, f"{root.rstrip('/')}/marts", publish_run=False)
-    source_report = write_table(source_validation_report(built.models.raw), built.location, "source_validation_report")
-    report_path = write_table(quality_report(built.models), built.location, "quality_report")
+    paths = run_concurrently(
+        {
+            "source": lambda: write_table(source_validation_report(built.models.raw), built.location, "source_validation_report"),
+            "quality": lambda: write_table(quality_report(built.models), built.location, "quality_report"),
+        }
+    )
+    source_report, report_path = paths["source"], paths["quality"]
     report = spark.read.parquet(report_path)
     succeeded = report.where(F.col("failures") != 0).limit(1).count() == 0
     if succeeded:

@@ -22,6 +22,9 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    # Skip capturing the Python call site of every column expression; it
+    # only enriches error messages and costs a JVM round trip per call.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -71,3 +74,16 @@ def _next_id() -> str:
 
     _counter[0] += 1
     return f"{int(time.time() * 1000)}-{_counter[0]}"
+
+
+def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent Spark actions (such as table writes) from threads so
+    their jobs share the cluster; returns each task's result by name and
+    re-raises the first failure."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -9,13 +9,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.operators.quality import source_constraint_violations
 from emporium.schemas import SOURCES
+from emporium.session import run_concurrently
 from emporium.sources.csv_files import load_csv
 from emporium.sources.publish import new_run_id, publish, run_location, write_table
-from emporium.sources.tables import read_source, read_sources
+from emporium.sources.tables import read_sources
 
 
 class SourceLoadError(RuntimeError):
@@ -46,15 +50,17 @@ def load_sources(spark: SparkSession, location: str, root: str, fmt: str = "parq
     ``location``, all nine or none.  Returns the per-table row counts."""
     run_id = new_run_id()
     target = run_location(root, run_id)
-    for table, df in read_input(spark, location, fmt).items():
-        write_table(df, target, table)
+    inputs = read_input(spark, location, fmt)
+    run_concurrently({table: (lambda df=df, table=table: write_table(df, target, table)) for table, df in inputs.items()})
     written = read_sources(spark, target)
     bad = [tuple(r) for r in source_constraint_violations(written).where("failed_rows > 0").collect()]
     if bad:
         raise SourceLoadError(bad)
-    counts = spark.createDataFrame(
-        [(t.name, read_source(spark, target, t.name).count()) for t in SOURCES],
-        "table_name string, row_count bigint",
-    )
+    counted = [
+        written[t.name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t.name).alias("table_name"), "row_count")
+        for t in SOURCES
+    ]
+    rows = [tuple(r) for r in reduce(DataFrame.unionByName, counted).collect()]
+    counts = spark.createDataFrame(rows, "table_name string, row_count bigint")
     publish(spark, root, run_id, "sources")
     return LoadResult(run_id, target, counts)
