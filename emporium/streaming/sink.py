@@ -1,13 +1,16 @@
 """Versioned table sink for ``foreachBatch``.
 
-Batch ``n`` writes version ``n`` into its own folder and then appends a
-commit record; a batch replayed after a failure rewrites the same folder,
-so the table is exactly-once even though Parquet has no transactions.
-Readers take the latest committed version.
+Every attempt at batch ``n`` writes the batch's complete result into a
+fresh folder and then appends a commit record; a batch replayed after a
+failure simply commits an identical version again.  Readers take the latest
+committed version, so the table is exactly-once even though Parquet has no
+transactions, and no folder is ever overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.sources.publish import current_run, publish, run_location, write_table
@@ -16,12 +19,13 @@ TABLE = "table"
 
 
 def version_id(batch_id: int) -> str:
-    return f"{batch_id:012d}"
+    return f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    write_table(df, run_location(root, version_id(batch_id)), TABLE)
-    publish(df.sparkSession, root, version_id(batch_id), "version")
+    version = version_id(batch_id)
+    write_table(df, run_location(root, version), TABLE)
+    publish(df.sparkSession, root, version, "version")
 
 
 def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:

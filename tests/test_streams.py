@@ -132,8 +132,8 @@ def test_replayed_batch_changes_nothing(spark, odd, scratch_dir):
     root = f"{scratch_dir}/replica"
     SO._initialise(spark, orders, root, 16)
     first, second = feed.randomSplit([0.5, 0.5], seed=4)
-    SO.apply_batch_to_state(spark, first, root, 16)
-    SO.apply_batch_to_state(spark, second, root, 16)
-    SO.apply_batch_to_state(spark, second, root, 16)
-    SO.apply_batch_to_state(spark, first, root, 16)
+    SO.apply_batch_to_state(spark, first, root, 16, 0)
+    SO.apply_batch_to_state(spark, second, root, 16, 1)
+    SO.apply_batch_to_state(spark, second, root, 16, 1)
+    SO.apply_batch_to_state(spark, first, root, 16, 0)
     _same(SO.current_replica(spark, orders, root), C.apply_order_changes(orders, feed))
