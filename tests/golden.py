@@ -1,7 +1,8 @@
 """A small hand-worked marketplace, built row by row.
 
-Padding, case and nulls are deliberate: they exercise the cleaning rules.
-All dates are in 2018.
+All ids, cities and amounts are made up for the tests.  Padding, case and
+nulls are deliberate: they exercise the cleaning rules.  All dates are in
+2018.
 """
 
 from __future__ import annotations

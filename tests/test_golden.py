@@ -91,7 +91,7 @@ def test_mart_product_category_performance(models):
 def test_cleaning(models):
     c = rows_by(models.stg_customers, "customer_id")
     assert c["c1"]["customer_city"] == "sao paulo" and c["c1"]["customer_state"] == "SP"
-    p = rows_by(models.stg_payments if hasattr(models, "stg_payments") else models.stg_order_payments, "order_payment_key")
+    p = rows_by(models.stg_order_payments, "order_payment_key")
     assert p["o1-2"]["payment_type"] == "voucher" and p["o1-1"]["payment_type"] == "credit_card"
     t = models.stg_product_category_translation.collect()
     assert ("cama_mesa", "bed_table") in [tuple(r) for r in t]

@@ -17,6 +17,9 @@ from emporium.sources.publish import current_run
 from tests.compare import normalized, spark_rows
 from tests.golden import write_golden
 
+# Review rows made up for the test: a byte-order mark, an empty field beside a
+# quoted empty string, a quoted comma, a line break and doubled quotes inside
+# quotes, a trailing backslash, accents and padding.
 REVIEWS_CSV = (
     "﻿review_id,order_id,review_score,review_comment_title,review_comment_message,"
     "review_creation_date,review_answer_timestamp\n"
