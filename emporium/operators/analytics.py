@@ -37,9 +37,17 @@ def delivered_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def delivered_items(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Staged items whose order exists with status ``delivered``."""
-    return items.join(delivered_orders(orders), "order_id", "inner")
+def delivered_items(items: DataFrame, orders: DataFrame, customers: DataFrame | None = None,
+                    customer_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Staged items whose order exists with status ``delivered``.
+
+    Customer attributes, when asked for, are attached to the (smaller)
+    orders before they meet the items, so item rows are shuffled once, on
+    ``order_id``, rather than again on ``customer_id``."""
+    d = delivered_orders(orders)
+    if customers is not None:
+        d = d.join(customers.select("customer_id", *customer_cols), "customer_id", "left")
+    return items.join(d, "order_id", "inner")
 
 
 def seller_performance(items: DataFrame, orders: DataFrame, review_agg: DataFrame) -> DataFrame:
@@ -283,18 +291,18 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colu
 def seller_customer_distance(
     items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, centroids: DataFrame
 ) -> DataFrame:
-    """Seller-to-customer distance of every delivered item, with its freight."""
-    s = sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("_s_zip"))
-    c = customers.select("customer_id", F.col("customer_zip_code_prefix").alias("_c_zip"))
-    sc = centroids.select(F.col("zip_code_prefix").alias("_s_zip"), F.col("latitude").alias("_s_lat"), F.col("longitude").alias("_s_lng"))
-    cc = centroids.select(F.col("zip_code_prefix").alias("_c_zip"), F.col("latitude").alias("_c_lat"), F.col("longitude").alias("_c_lng"))
-    d = (
-        delivered_items(items, orders)
-        .join(s, "seller_id", "left")
-        .join(c, "customer_id", "left")
-        .join(sc, "_s_zip", "left")
-        .join(cc, "_c_zip", "left")
-    )
+    """Seller-to-customer distance of every delivered item, with its freight.
+
+    Orders get their customer's coordinate and sellers theirs before either
+    meets the items, so item rows are shuffled once, on ``order_id``."""
+    cen = centroids.select("zip_code_prefix", "latitude", "longitude")
+    c = customers.select("customer_id", F.col("customer_zip_code_prefix").alias("zip_code_prefix")).join(
+        cen, "zip_code_prefix", "left"
+    ).select("customer_id", F.col("latitude").alias("_c_lat"), F.col("longitude").alias("_c_lng"))
+    s = sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("zip_code_prefix")).join(
+        cen, "zip_code_prefix", "left"
+    ).select("seller_id", F.col("latitude").alias("_s_lat"), F.col("longitude").alias("_s_lng"))
+    d = delivered_items(items, orders, c, ("_c_lat", "_c_lng")).join(s, "seller_id", "left")
     return d.select(
         "order_id",
         "order_item_id",
@@ -322,11 +330,9 @@ def order_status_funnel(orders: DataFrame) -> DataFrame:
 def state_flow_matrix(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """Delivered item flows from seller state to customer state."""
     s = sellers.select("seller_id", "seller_state")
-    c = customers.select("customer_id", "customer_state")
     per_order = (
-        delivered_items(items, orders)
+        delivered_items(items, orders, customers, ("customer_state",))
         .join(s, "seller_id", "left")
-        .join(c, "customer_id", "left")
         .groupBy("seller_state", "customer_state", "order_id")
         .agg(
             F.count(F.lit(1)).alias("_items"),
@@ -395,10 +401,11 @@ def category_pairs_in_orders(items: DataFrame, products: DataFrame) -> DataFrame
 
 def freight_share_by_state(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Share of freight in delivered item value per customer state."""
-    c = customers.select("customer_id", "customer_state")
-    d = (
-        delivered_items(items.where(F.col("price").isNotNull() & F.col("freight_value").isNotNull()), orders)
-        .join(c, "customer_id", "left")
+    d = delivered_items(
+        items.where(F.col("price").isNotNull() & F.col("freight_value").isNotNull()),
+        orders,
+        customers,
+        ("customer_state",),
     )
     agg = d.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("item_count"),
