@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporium.session import ensure_checkpoint_dir
+
 PID, POS, SEQ, RUN = "_pid", "_pos", "_seq", "_run"
 
 
@@ -85,11 +87,12 @@ def ordered_scan(
     be null and ``order`` must make rows of a key distinct."""
     prev_cols = list(prev_cols)
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit partition count keeps adaptive execution from coalescing
-    # these partitions, so partition ids are stable between the two reads
-    # of ``local`` below (range bounds come from deterministic sampling).
-    ranged = df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order]).sortWithinPartitions(key, *order)
+    ensure_checkpoint_dir(spark)
+    range_cols = [F.col(key), *[F.col(c) for c in order]]
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions (coalescing keeps them contiguous and in order).
+    ranged = (df.repartitionByRange(num_partitions, *range_cols) if num_partitions else df.repartitionByRange(*range_cols))
+    ranged = ranged.sortWithinPartitions(key, *order)
     fields = list(ranged.schema.fields) + [
         T.StructField(PID, T.IntegerType()),
         T.StructField(POS, T.LongType()),
@@ -98,7 +101,9 @@ def ordered_scan(
     fields += [T.StructField(f"_prev_{c}", ranged.schema[c].dataType) for c in prev_cols]
     if sum_col is not None:
         fields.append(T.StructField(RUN, T.LongType()))
-    local = ranged.mapInPandas(_local_pass(key, prev_cols, sum_col), T.StructType(fields))
+    # Checkpointed once, so the summary and the final join read the same
+    # partition ids, and a lost executor does not force a recomputation.
+    local = ranged.mapInPandas(_local_pass(key, prev_cols, sum_col), T.StructType(fields)).checkpoint(eager=True)
 
     last_row = F.struct(*[F.col(c) for c in [key, SEQ, *([RUN] if sum_col else []), *prev_cols]])
     summary = local.groupBy(PID).agg(
