@@ -494,3 +494,22 @@ def seller_shipping_compliance(items: DataFrame, orders: DataFrame) -> DataFrame
         F.count_if(on_time).alias("handed_over_on_time"),
         _ratio(F.count_if(on_time), F.count_if(known)).alias("on_time_share"),
     )
+
+
+def repeat_purchase_interval(fct: DataFrame) -> DataFrame:
+    """Days between a person's consecutive orders, per cohort (the month of
+    the person's first order): repeat orders, and the nearest-rank median,
+    90th percentile and mean of the days since the previous order."""
+    seq = customer_order_sequence(fct)
+    first = (
+        fct.where(F.col("customer_unique_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
+        .groupBy("customer_unique_id")
+        .agg(month_start(F.min("order_purchase_date")).alias("cohort_month"))
+    )
+    repeats = seq.where(F.col("order_number") > 1).join(first, "customer_unique_id", "inner")
+    return repeats.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("repeat_orders"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days_since_previous_order)").cast("int").alias("p50_days"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY days_since_previous_order)").cast("int").alias("p90_days"),
+        F.avg("days_since_previous_order").alias("average_days"),
+    )

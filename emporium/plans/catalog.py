@@ -350,3 +350,7 @@ def order_lifecycle_durations(spark: SparkSession, location: str) -> DataFrame:
 def seller_shipping_compliance(spark: SparkSession, location: str) -> DataFrame:
     m = _models(spark, location)
     return A.seller_shipping_compliance(m.stg_order_items, m.stg_orders)
+
+
+def repeat_purchase_interval(spark: SparkSession, location: str) -> DataFrame:
+    return A.repeat_purchase_interval(_models(spark, location).fct_orders)
