@@ -180,15 +180,24 @@ class ModelSet:
     def mart_product_category_performance(self) -> DataFrame:
         return M.mart_product_category_performance(self.model("fct_order_items"), self.model("dim_products"))
 
-    def materialized(self, names: tuple[str, ...] = ("int_order_items_enriched", "int_orders_enriched")) -> "ModelSet":
-        """A model set in which ``names`` are computed once and checkpointed
-        to the cluster's checkpoint folder; every model downstream reads the
-        checkpoint instead of recomputing the enrichment joins."""
+    def materialized(
+        self,
+        stages: tuple[tuple[str, ...], ...] = (
+            ("int_order_items_aggregated", "int_order_payments_aggregated", "int_order_reviews_aggregated"),
+            ("int_order_items_enriched", "int_orders_enriched"),
+        ),
+    ) -> "ModelSet":
+        """A model set in which the models of ``stages`` are computed once and
+        checkpointed to the cluster's checkpoint folder, stage by stage (a
+        stage may read the previous ones); every model downstream reads the
+        checkpoints instead of recomputing the rollups and enrichment joins."""
         ensure_checkpoint_dir(next(iter(self.raw.values())).sparkSession)
-        base = ModelSet(self.raw, self._overrides)
-        frames = {name: base.model(name) for name in names}
-        done = run_concurrently({name: (lambda df=df: df.checkpoint(eager=True)) for name, df in frames.items()})
-        return ModelSet(self.raw, {**self._overrides, **done})
+        overrides = dict(self._overrides)
+        for names in stages:
+            base = ModelSet(self.raw, overrides)
+            frames = {name: base.model(name) for name in names}
+            overrides.update(run_concurrently({n: (lambda df=df: df.checkpoint(eager=True)) for n, df in frames.items()}))
+        return ModelSet(self.raw, overrides)
 
     def register_views(self, names: tuple[str, ...] = STAGING + INTERMEDIATE) -> None:
         """Expose models to SQL as temporary views, without storing them."""
