@@ -5,8 +5,10 @@ from emporium.functions.columns import (
     calendar_days,
     clean_lower,
     clean_upper,
+    hours_between,
     is_delivered,
     is_late_delivery,
+    micros_between,
     month_start,
     text_key,
     trim_spaces,
@@ -16,8 +18,10 @@ __all__ = [
     "calendar_days",
     "clean_lower",
     "clean_upper",
+    "hours_between",
     "is_delivered",
     "is_late_delivery",
+    "micros_between",
     "month_start",
     "text_key",
     "trim_spaces",

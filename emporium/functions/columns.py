@@ -56,3 +56,25 @@ def month_start(c: str | Column) -> Column:
 def is_delivered(status: str | Column = "order_status") -> Column:
     """Delivered means the cleaned status is exactly ``delivered``."""
     return _col(status) == F.lit("delivered")
+
+
+def _micros_of_day(c: Column) -> Column:
+    return (
+        F.hour(c).cast("long") * F.lit(3_600_000_000)
+        + F.minute(c).cast("long") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    )
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (negative if earlier), computed
+    from calendar days and time of day so that wall-clock timestamps without
+    a zone never pass through the session time zone."""
+    s, e = _col(start), _col(end)
+    days = F.datediff(e.cast("date"), s.cast("date")).cast("long")
+    return days * F.lit(86_400_000_000) + _micros_of_day(e) - _micros_of_day(s)
+
+
+def hours_between(start: str | Column, end: str | Column) -> Column:
+    """Elapsed hours as a double (fractions kept, negatives kept)."""
+    return micros_between(start, end) / F.lit(3.6e9)

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions import calendar_days, is_delivered, is_late_delivery, month_start
+from emporium.functions import calendar_days, hours_between, is_delivered, is_late_delivery, month_start
 from emporium.operators.sequences import ordered_scan
 from emporium.schemas import ORDER_STATUSES
 
@@ -351,9 +351,7 @@ def state_flow_matrix(items: DataFrame, orders: DataFrame, customers: DataFrame,
 def review_response_times(reviews: DataFrame) -> DataFrame:
     """Review counts and hours to answer per review score."""
     answered = F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull()
-    hours = F.timestamp_diff("MICROSECOND", F.col("review_creation_date"), F.col("review_answer_timestamp")) / F.lit(
-        3.6e9
-    )
+    hours = hours_between("review_creation_date", "review_answer_timestamp")
     return reviews.groupBy("review_score").agg(
         F.count(F.lit(1)).alias("review_count"),
         F.count_if(answered).alias("answered_count"),
@@ -455,10 +453,6 @@ def delivery_time_percentiles_by_state(orders: DataFrame, customers: DataFrame)
     )
 
 
-def _hours(start: str, end: str) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(3.6e9)
-
-
 def order_lifecycle_durations(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Where delivery time is spent: mean hours from purchase to approval,
     approval to carrier hand-over and hand-over to the customer, per purchase
@@ -471,10 +465,10 @@ def order_lifecycle_durations(orders: DataFrame, customers: DataFrame) -> DataFr
     )
     return d.groupBy(month_start("order_purchase_timestamp").alias("month"), "customer_state").agg(
         F.count(F.lit(1)).alias("order_count"),
-        F.avg(_hours("order_purchase_timestamp", "order_approved_at")).alias("approval_hours"),
-        F.avg(_hours("order_approved_at", "order_delivered_carrier_date")).alias("handover_hours"),
-        F.avg(_hours("order_delivered_carrier_date", "order_delivered_customer_date")).alias("transit_hours"),
-        F.avg(_hours("order_purchase_timestamp", "order_delivered_customer_date")).alias("total_hours"),
+        F.avg(hours_between("order_purchase_timestamp", "order_approved_at")).alias("approval_hours"),
+        F.avg(hours_between("order_approved_at", "order_delivered_carrier_date")).alias("handover_hours"),
+        F.avg(hours_between("order_delivered_carrier_date", "order_delivered_customer_date")).alias("transit_hours"),
+        F.avg(hours_between("order_purchase_timestamp", "order_delivered_customer_date")).alias("total_hours"),
     )
 
 
