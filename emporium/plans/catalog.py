@@ -321,7 +321,7 @@ def stream_hourly_order_counts(spark: SparkSession, location: str) -> DataFrame:
         spark, stream_source_path(location, "market_orders"), f"{root}/table", f"{root}/checkpoint"
     )
     query.awaitTermination()
-    return _current_or_empty(spark, f"{root}/table", SA.hourly_order_counts(read_source(spark, location, "market_orders")))
+    return _current_or_empty(spark, SA.read_hourly_order_counts(spark, f"{root}/table"), SA.HOURLY_SCHEMA)
 
 
 def stream_low_review_alerts(spark: SparkSession, location: str) -> DataFrame:
@@ -331,15 +331,11 @@ def stream_low_review_alerts(spark: SparkSession, location: str) -> DataFrame:
         spark, stream_source_path(location, "order_reviews"), items, f"{root}/table", f"{root}/checkpoint"
     )
     query.awaitTermination()
-    empty = SA.low_review_alerts(read_source(spark, location, "order_reviews"), items)
-    return _current_or_empty(spark, f"{root}/table", empty)
+    return _current_or_empty(spark, SA.read_low_review_alerts(spark, f"{root}/table"), SA.ALERT_SCHEMA)
 
 
-def _current_or_empty(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
-    from emporium.streaming.sink import read_current
-
-    current = read_current(spark, root)
-    return current if current is not None else spark.createDataFrame([], like.schema)
+def _current_or_empty(spark: SparkSession, current: DataFrame | None, schema: str) -> DataFrame:
+    return current if current is not None else spark.createDataFrame([], schema)
 
 
 def order_lifecycle_durations(spark: SparkSession, location: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Neither uses a watermark, because no late row may be dropped: window state
 is kept in the checkpointed state store (one small row per hour, or per day
-and seller), and each batch publishes the complete result as a new version.
+and seller).  Each micro-batch emits only the groups it changed (update
+mode) and upserts them by key into a bucketed table, so a batch costs what
+it touches rather than the whole history.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions import clean_lower
 from emporium.schemas import ORDER_REVIEWS, ORDERS
-from emporium.streaming.sink import write_version
+from emporium.streaming.keyed_table import read_keyed, replace_by_key, upsert
 
 
 def hourly_order_counts(orders: DataFrame) -> DataFrame:
@@ -47,26 +49,47 @@ def low_review_alerts(reviews: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _complete_to_versions(agg: DataFrame, root: str, checkpoint: str):
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, root, batch_id)
+HOURLY_SCHEMA = "window_start timestamp_ntz, order_count bigint, delivered_count bigint"
+ALERT_SCHEMA = "review_date date, seller_id string, poor_reviews bigint"
+
+
+def _upsert_changed_groups(agg: DataFrame, root: str, checkpoint: str, keys: list[str], schema: str):
+    spark = agg.sparkSession
+    merge = replace_by_key(keys)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        upsert(spark, batch, root, keys, schema, merge, batch_id)
 
     return (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(publish_batch)
+        agg.writeStream.outputMode("update")
+        .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def read_hourly_order_counts(spark: SparkSession, root: str) -> DataFrame | None:
+    return read_keyed(spark, root, HOURLY_SCHEMA)
+
+
+def read_low_review_alerts(spark: SparkSession, root: str) -> DataFrame | None:
+    return read_keyed(spark, root, ALERT_SCHEMA)
+
+
 def start_hourly_order_counts(
-    spark: SparkSession, orders_path: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    orders_path: str,
+    root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
 ):
     reader = spark.readStream.schema(ORDERS.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _complete_to_versions(hourly_order_counts(reader.parquet(orders_path)), root, checkpoint)
+    return _upsert_changed_groups(
+        hourly_order_counts(reader.parquet(orders_path)), root, checkpoint, ["window_start"], HOURLY_SCHEMA
+    )
 
 
 def start_low_review_alerts(
@@ -80,4 +103,10 @@ def start_low_review_alerts(
     reader = spark.readStream.schema(ORDER_REVIEWS.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _complete_to_versions(low_review_alerts(reader.parquet(reviews_path), items), root, checkpoint)
+    return _upsert_changed_groups(
+        low_review_alerts(reader.parquet(reviews_path), items),
+        root,
+        checkpoint,
+        ["review_date", "seller_id"],
+        ALERT_SCHEMA,
+    )

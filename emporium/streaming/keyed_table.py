@@ -1,0 +1,163 @@
+"""A keyed table that micro-batches update in place of whole rewrites.
+
+Rows live in hash buckets of their key.  A batch writes new copies of only
+the buckets it touches into a fresh folder and then appends one commit
+record naming the folder and its buckets; readers take, per bucket, the
+latest committed copy.  So a batch costs what it touches, becomes visible
+entirely or not at all, and nothing is ever overwritten or deleted.  A batch
+replayed after a failure recomputes the same buckets from the committed
+state, so with an idempotent merge every batch takes effect exactly once.
+
+The bucket count is fixed when the table is first written, from the size of
+that first data (about ``ROWS_PER_BUCKET`` rows per bucket), and recorded in
+the commit log, since every later batch must hash keys the same way.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+BUCKET = "_bucket"
+LOG_SCHEMA = "folder string, buckets array<int>, bucket_count int, batch_id bigint, committed_at timestamp_ntz"
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 1024
+
+
+@dataclass
+class Layout:
+    bucket_count: int
+    folders: dict[int, str]
+
+
+def bucket_of(keys: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _log_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_bucket_log"
+
+
+def layout(spark: SparkSession, root: str) -> Layout | None:
+    """The bucket count and, per bucket, the folder of the latest committed
+    batch that wrote it; None before the first commit.  The result has one
+    row per bucket at most, so it is bounded by the bucket count."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
+    except AnalysisException:
+        return None
+    rows = (
+        log.select("folder", "bucket_count", "batch_id", "committed_at", F.explode_outer("buckets").alias("bucket"))
+        .groupBy("bucket")
+        .agg(
+            F.max_by("folder", F.struct("batch_id", "committed_at")).alias("folder"),
+            F.max("bucket_count").alias("bucket_count"),
+        )
+        .collect()
+    )
+    if not rows:
+        return None
+    return Layout(
+        max(r["bucket_count"] for r in rows),
+        {r["bucket"]: f"{r['folder']}/{BUCKET}={r['bucket']}" for r in rows if r["bucket"] is not None},
+    )
+
+
+def read_keyed(
+    spark: SparkSession, root: str, schema: str, buckets: list[int] | None = None, known: Layout | None = None
+) -> DataFrame | None:
+    """The table's rows (optionally only some buckets); None before any commit."""
+    current = known or layout(spark, root)
+    if current is None:
+        return None
+    folders = [f for b, f in sorted(current.folders.items()) if buckets is None or b in set(buckets)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def choose_bucket_count(df: DataFrame) -> int:
+    return max(1, min(MAX_BUCKETS, math.ceil(df.count() / ROWS_PER_BUCKET)))
+
+
+def write_buckets(df: DataFrame, root: str, batch_id: int, buckets: list[int], bucket_count: int) -> None:
+    """Write ``df`` (with a bucket column holding exactly ``buckets``) into a
+    fresh folder, then commit one record naming the folder and its buckets."""
+    spark = df.sparkSession
+    folder = f"{root.rstrip('/')}/batches/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    # One task per bucket, so each touched bucket is written as one file.
+    df.repartition(max(1, len(buckets)), F.col(BUCKET)).write.partitionBy(BUCKET).parquet(folder)
+    record = spark.createDataFrame(
+        [(folder, sorted(buckets), bucket_count, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+        LOG_SCHEMA,
+    )
+    record.coalesce(1).write.mode("append").parquet(_log_path(root))
+
+
+def seed(df: DataFrame, root: str, keys: list[str], batch_id: int = -1, bucket_count: int | None = None) -> None:
+    """First write of a table; the bucket count follows the data's size.
+    The data is read three times (size, buckets, write), so it is persisted
+    meanwhile."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        count = bucket_count or choose_bucket_count(df)
+        tagged = df.withColumn(BUCKET, bucket_of(keys, count))
+        held = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+        write_buckets(tagged, root, batch_id, held, count)
+    finally:
+        df.unpersist()
+
+
+def replace_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge that lets a batch row replace the current row with the same key
+    (nulls in keys compare equal)."""
+
+    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
+        incoming = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+        same = reduce(lambda a, b: a & b, [current[k].eqNullSafe(incoming[f"_k_{k}"]) for k in keys])
+        return current.join(incoming, same, "left_anti").unionByName(batch)
+
+    return merge
+
+
+def upsert(
+    spark: SparkSession,
+    batch: DataFrame,
+    root: str,
+    keys: list[str],
+    schema: str,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    batch_id: int,
+) -> None:
+    """Merge a batch into the buckets it touches and commit them; the first
+    batch of a new table seeds it.
+
+    The batch is read several times (its buckets, then the merge), so it is
+    persisted for the duration of the call; a lost cached block is simply
+    recomputed from the batch's lineage."""
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        current_layout = layout(spark, root)
+        if current_layout is None:
+            seed(merge(spark.createDataFrame([], schema), batch), root, keys, batch_id)
+            return
+        count = current_layout.bucket_count
+        tagged = batch.withColumn(BUCKET, bucket_of(keys, count))
+        # At most one small integer per bucket: safe to bring to the driver.
+        touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
+        if not touched:
+            return
+        current = read_keyed(spark, root, schema, touched, current_layout)
+        merged = merge(current, tagged.drop(BUCKET)).withColumn(BUCKET, bucket_of(keys, count))
+        write_buckets(merged, root, batch_id, touched, count)
+    finally:
+        batch.unpersist()

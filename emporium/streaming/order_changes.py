@@ -13,15 +13,12 @@ final replica.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from emporium.operators.changes import latest_versions
 from emporium.schemas import ORDER_CHANGES_SCHEMA, ORDER_COLUMN_NAMES
+from emporium.streaming.keyed_table import layout, read_keyed, seed, upsert
 
 STATE_SCHEMA = ", ".join(
     [f"{f.name} {f.dataType.simpleString()}" for f in ORDER_CHANGES_SCHEMA.fields]
@@ -51,89 +48,23 @@ def replica_from_state(state: DataFrame) -> DataFrame:
     return state.where(~F.col("is_deleted")).select(*ORDER_COLUMN_NAMES)
 
 
-#: Hash buckets of the replica state; a micro-batch rewrites only the
-#: buckets its orders fall in.
-DEFAULT_BUCKETS = 256
-BUCKET = "_bucket"
-BUCKET_LOG_SCHEMA = "folder string, buckets array<int>, batch_id bigint, committed_at timestamp_ntz"
-
-
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def read_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """The replica state (tombstones included), or None before it is seeded."""
+    return read_keyed(spark, root, STATE_SCHEMA)
 
 
-def _log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_bucket_log"
-
-
-def _bucket_folders(spark: SparkSession, root: str) -> list[str] | None:
-    """Per bucket, the folder of the latest committed batch that wrote it
-    (at most one path per bucket, so the list is bounded by the bucket count)."""
-    try:
-        log = spark.read.schema(BUCKET_LOG_SCHEMA).parquet(_log_path(root))
-    except AnalysisException:
-        return None
-    if log.limit(1).count() == 0:
-        return None
-    latest = (
-        log.select("folder", "batch_id", "committed_at", F.explode("buckets").alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.max_by("folder", F.struct("batch_id", "committed_at")).alias("folder"))
-    )
-    return [f"{r['folder']}/{BUCKET}={r['bucket']}" for r in latest.collect()]
-
-
-def read_state(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame | None:
-    """The replica state (tombstones included), optionally only some buckets;
-    None before the state is seeded."""
-    folders = _bucket_folders(spark, root)
-    if folders is None:
-        return None
-    if buckets is not None:
-        wanted = {f"{BUCKET}={b}" for b in buckets}
-        folders = [f for f in folders if f.rsplit("/", 1)[1] in wanted]
-    if not folders:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(*folders)
-
-
-def _write_buckets(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> None:
-    """Write buckets into a fresh folder, then commit one record naming the
-    folder and the buckets it holds; a crash before the record leaves the
-    folder unused."""
-    folder = f"{root.rstrip('/')}/batches/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-    df.write.partitionBy(BUCKET).parquet(folder)
-    # At most one small integer per bucket.
-    buckets = sorted(r[0] for r in spark.read.parquet(folder).select(BUCKET).distinct().collect())
-    record = spark.createDataFrame(
-        [(folder, buckets, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], BUCKET_LOG_SCHEMA
-    )
-    record.coalesce(1).write.mode("append").parquet(_log_path(root))
-
-
-def _initialise(spark: SparkSession, orders: DataFrame, root: str, buckets: int) -> None:
-    """Seed the state from the snapshot once (recorded as batch -1)."""
-    if _bucket_folders(spark, root) is not None:
+def _initialise(spark: SparkSession, orders: DataFrame, root: str, buckets: int | None = None) -> None:
+    """Seed the state from the snapshot once (recorded as batch -1); the
+    bucket count follows the snapshot's size unless given."""
+    if layout(spark, root) is not None:
         return
-    seeded = snapshot_state(orders).withColumn(BUCKET, bucket_of("order_id", buckets))
-    _write_buckets(spark, seeded, root, -1)
+    seed(snapshot_state(orders), root, ["order_id"], -1, buckets)
 
 
-def apply_batch_to_state(spark: SparkSession, changes: DataFrame, root: str, buckets: int, batch_id: int = 0) -> None:
-    """Merge one batch of changes into the touched buckets of the state.
-
-    The merged buckets go to a new folder and become current with one
-    appended commit record, so readers see a batch entirely or not at all
-    and nothing is ever overwritten.  Replaying a batch merges the same
-    changes again, which changes nothing, so each batch takes effect once."""
-    batch = latest_versions(changes).withColumn(BUCKET, bucket_of("order_id", buckets))
-    # At most ``buckets`` small integers: safe to bring to the driver.
-    touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
-    if not touched:
-        return
-    current = read_state(spark, root, touched)
-    merged = merge_changes(current, batch.drop(BUCKET)).withColumn(BUCKET, bucket_of("order_id", buckets))
-    _write_buckets(spark, merged, root, batch_id)
+def apply_batch_to_state(spark: SparkSession, changes: DataFrame, root: str, batch_id: int = 0) -> None:
+    """Merge one batch of changes into the touched buckets of the state;
+    replaying a batch merges the same changes again, which changes nothing."""
+    upsert(spark, latest_versions(changes), root, ["order_id"], STATE_SCHEMA, merge_changes, batch_id)
 
 
 def start_apply_order_changes(
@@ -143,7 +74,7 @@ def start_apply_order_changes(
     root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ):
     """Start the stream that keeps the replica state under ``root``."""
     _initialise(spark, orders, root, buckets)
@@ -153,7 +84,7 @@ def start_apply_order_changes(
     stream = reader.parquet(changes_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_batch_to_state(spark, batch, root, buckets, batch_id)
+        apply_batch_to_state(spark, batch, root, batch_id)
 
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(
         availableNow=True

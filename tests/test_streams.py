@@ -97,9 +97,7 @@ def test_stream_hourly_order_counts(spark, location, scratch_dir):
     for upto in (1, 4):
         _stage(f"{scratch_dir}/chunks", landing, upto)
         SA.start_hourly_order_counts(spark, landing, root, cp, max_files_per_trigger=1).awaitTermination()
-    from emporium.streaming.sink import read_current
-
-    got = read_current(spark, root)
+    got = SA.read_hourly_order_counts(spark, root)
     brute = (
         orders.where(F.col("order_purchase_timestamp").isNotNull())
         .groupBy(F.date_trunc("hour", "order_purchase_timestamp").cast("timestamp_ntz").alias("window_start"))
@@ -119,9 +117,7 @@ def test_stream_low_review_alerts(spark, location, scratch_dir):
     for upto in (2, 3):
         _stage(f"{scratch_dir}/chunks", landing, upto)
         SA.start_low_review_alerts(spark, landing, items, root, cp, max_files_per_trigger=1).awaitTermination()
-    from emporium.streaming.sink import read_current
-
-    _same(read_current(spark, root), SA.low_review_alerts(reviews, items))
+    _same(SA.read_low_review_alerts(spark, root), SA.low_review_alerts(reviews, items))
 
 
 def test_replayed_batch_changes_nothing(spark, odd, scratch_dir):
@@ -132,8 +128,8 @@ def test_replayed_batch_changes_nothing(spark, odd, scratch_dir):
     root = f"{scratch_dir}/replica"
     SO._initialise(spark, orders, root, 16)
     first, second = feed.randomSplit([0.5, 0.5], seed=4)
-    SO.apply_batch_to_state(spark, first, root, 16, 0)
-    SO.apply_batch_to_state(spark, second, root, 16, 1)
-    SO.apply_batch_to_state(spark, second, root, 16, 1)
-    SO.apply_batch_to_state(spark, first, root, 16, 0)
+    SO.apply_batch_to_state(spark, first, root, 0)
+    SO.apply_batch_to_state(spark, second, root, 1)
+    SO.apply_batch_to_state(spark, second, root, 1)
+    SO.apply_batch_to_state(spark, first, root, 0)
     _same(SO.current_replica(spark, orders, root), C.apply_order_changes(orders, feed))
