@@ -249,3 +249,21 @@ def test_sales_overview_range_and_grain(models):
     assert quarters == {dt.date(2018, 1, 1): 4}
     with pytest.raises(ValueError):
         sales_overview(daily, grain="fortnight")
+
+
+def test_violation_listings_agree_with_report(spark, odd):
+    m = ModelSet.from_location(spark, odd).materialized()
+    report = {(r["model_name"], r["column_name"], r["rule"]): r["failures"] for r in Q.quality_report(m).collect()}
+    listed = {}
+    for r in Q.not_null_violations(m).groupBy("model_name", "column_name").count().collect():
+        listed[(r[0], r[1], "not_null")] = r[2]
+    for r in Q.unique_violations(m).groupBy("model_name", "column_name").count().collect():
+        listed[(r[0], r[1], "unique")] = r[2]
+    for r in Q.accepted_values_violations(m).groupBy("model_name", "column_name").count().collect():
+        listed[(r[0], r[1], "accepted_values")] = r[2]
+    for r in Q.relationship_violations(m).groupBy("model_name", "column_name").agg(F.sum("occurrences")).collect():
+        listed[(r[0], r[1], "relationships")] = r[2]
+    for key, failures in report.items():
+        if key[2] != "reconciliation":
+            assert listed.get(key, 0) == failures, key
+    assert all(key in report for key in listed)
