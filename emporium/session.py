@@ -8,7 +8,7 @@ and a large cluster.
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -61,19 +61,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_location(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's intermediate tables under the checkpoint folder."""
+    """A fresh folder for a job's tables under the checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{os.getpid()}-{_next_id()}"
-
-
-_counter = [0]
-
-
-def _next_id() -> str:
-    import time
-
-    _counter[0] += 1
-    return f"{int(time.time() * 1000)}-{_counter[0]}"
+    return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
 def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
