@@ -39,6 +39,9 @@ def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         escape='"',
         nullValue=NULL_MARKER,
         emptyValue="",
+        # Padding is data here; the staging models decide what to trim.
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
         encoding="UTF-8",
     )
     if spec.identity:

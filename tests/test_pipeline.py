@@ -131,3 +131,29 @@ def test_sources_read_with_declared_types(spark, sf001):
     raw = read_sources(spark, sf001)
     for t in SOURCES:
         assert raw[t.name].schema == t.schema
+
+
+def test_load_sources_from_csv_files(spark, scratch_dir):
+    from emporium.schemas import SOURCES_BY_NAME
+    from tests.golden import TABLES, golden_raw
+
+    raw = golden_raw(spark)
+    csv_dir = f"{scratch_dir}/csv"
+    for name, df in raw.items():
+        spec = SOURCES_BY_NAME[name]
+        body = df.drop(spec.identity) if spec.identity else df
+        body.coalesce(1).write.csv(
+            f"{csv_dir}/{name}.csv", header=True, quote='"', escape='"',
+            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        )
+    loaded = load_sources(spark, csv_dir, f"{scratch_dir}/sources", fmt="csv")
+    counts = {r["table_name"]: r["row_count"] for r in loaded.counts.collect()}
+    assert counts == {name: len(rows) for name, rows in TABLES.items()}
+    for name, df in raw.items():
+        spec = SOURCES_BY_NAME[name]
+        got = read_source(spark, loaded.location, name)
+        assert got.schema == spec.schema
+        if spec.identity:
+            assert got.select(spec.identity).distinct().count() == got.count()
+            got, df = got.drop(spec.identity), df.drop(spec.identity)
+        assert normalized(spark_rows(got)) == normalized(spark_rows(df)), name
