@@ -39,7 +39,9 @@ def _auc(df, score, label):
     return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label).evaluate(df)
 
 
-def test_late_delivery_classifier_auc(spark, sf01):
+@pytest.mark.parametrize("location_name", ["sf01", "odd"])
+def test_late_delivery_classifier_auc(spark, request, location_name):
+    sf01 = request.getfixturevalue(location_name)
     fct = ModelSet.from_location(spark, sf01).fct_orders
     labelled = fct.where("is_late_delivery IS NOT NULL")
     test = labelled.where(F.col("order_purchase_date") >= F.lit(L.SPLIT_DATE)).select(
@@ -52,7 +54,9 @@ def test_late_delivery_classifier_auc(spark, sf01):
     assert _auc(joined, "late_probability", "label") >= 0.65
 
 
-def test_review_sentiment_classifier_auc(spark, sf01):
+@pytest.mark.parametrize("location_name", ["sf01", "odd"])
+def test_review_sentiment_classifier_auc(spark, request, location_name):
+    sf01 = request.getfixturevalue(location_name)
     scores = catalog.review_sentiment_classifier(spark, sf01)
     reviews = read_source(spark, sf01, "order_reviews").select(
         "review_row_id", F.col("review_score").isin(1, 2).cast("double").alias("label")
