@@ -507,3 +507,21 @@ def repeat_purchase_interval(fct: DataFrame) -> DataFrame:
         F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY days_since_previous_order)").cast("int").alias("p90_days"),
         F.avg("days_since_previous_order").alias("average_days"),
     )
+
+
+def seller_review_trend(items: DataFrame, orders: DataFrame, review_agg: DataFrame) -> DataFrame:
+    """Per seller and purchase month: delivered orders with a review, their
+    mean order review score and the share of poor ones (mean 2 or less), to
+    spot sellers whose customers are getting less satisfied.  Each order
+    counts once per seller."""
+    o = orders.where(is_delivered() & F.col("order_purchase_timestamp").isNotNull()).select(
+        "order_id", month_start("order_purchase_timestamp").alias("month")
+    )
+    scored = review_agg.where(F.col("average_review_score").isNotNull()).select("order_id", "average_review_score")
+    seller_orders = items.where(F.col("seller_id").isNotNull()).select("seller_id", "order_id").distinct()
+    joined = seller_orders.join(o, "order_id", "inner").join(scored, "order_id", "inner")
+    return joined.groupBy("seller_id", "month").agg(
+        F.count(F.lit(1)).alias("reviewed_orders"),
+        F.avg("average_review_score").alias("average_score"),
+        F.avg(F.when(F.col("average_review_score") <= 2, F.lit(1.0)).otherwise(F.lit(0.0))).alias("poor_share"),
+    )

@@ -350,3 +350,8 @@ def seller_shipping_compliance(spark: SparkSession, location: str) -> DataFrame:
 
 def repeat_purchase_interval(spark: SparkSession, location: str) -> DataFrame:
     return A.repeat_purchase_interval(_models(spark, location).fct_orders)
+
+
+def seller_review_trend(spark: SparkSession, location: str) -> DataFrame:
+    m = _models(spark, location)
+    return A.seller_review_trend(m.stg_order_items, m.stg_orders, m.int_order_reviews_aggregated)
