@@ -131,13 +131,13 @@ def payment_type_mix(payments: DataFrame) -> DataFrame:
         F.sum("payment_value").alias("total_value"),
         F.avg("payment_installments").alias("average_installments"),
     )
-    grand = F.sum("total_value").over(Window.partitionBy())
-    return per_type.select(
+    grand = per_type.agg(F.sum("total_value").alias("_grand")).withColumn("_one", F.lit(1))
+    return per_type.withColumn("_one", F.lit(1)).join(grand, "_one").select(
         "payment_type",
         "payment_count",
         "order_count",
         "total_value",
-        _ratio(F.col("total_value"), grand).alias("value_share"),
+        _ratio(F.col("total_value"), F.col("_grand")).alias("value_share"),
         "average_installments",
     )
 
