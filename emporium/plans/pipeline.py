@@ -38,6 +38,20 @@ def _read_written(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
+def write_marts(models: ModelSet, location: str) -> tuple[ModelSet, dict[str, DataFrame]]:
+    """Write the eight marts into ``location``: dimensions and facts first
+    (concurrently), then the three reports built from the written facts.
+    Returns the model set reading the written marts, and the marts."""
+    spark = next(iter(models.raw.values())).sparkSession
+    written: dict[str, DataFrame] = {}
+    for stage in (DIMENSIONS_AND_FACTS, REPORTS):
+        # Tables of one stage are independent: write them concurrently.
+        run_concurrently({name: (lambda df=models.model(name), name=name: write_table(df, location, name)) for name in stage})
+        written.update({name: _read_written(spark, location, name) for name in stage})
+        models = models.with_overrides(written)
+    return models, written
+
+
 def build_marts(
     spark: SparkSession, sources_location: str, root: str, publish_run: bool = True
 ) -> BuildResult:
@@ -46,15 +60,10 @@ def build_marts(
     target = run_location(root, run_id)
     models = ModelSet(read_sources(spark, sources_location))
     models.register_views()
-    # The two enrichment joins feed both facts, all three reports and many
-    # tests; checkpointing them computes each exactly once per run.
+    # The per-order rollups and the two enrichment joins feed both facts, all
+    # three reports and many tests; checkpointing them computes each once.
     models = models.materialized()
-    written: dict[str, DataFrame] = {}
-    for stage in (DIMENSIONS_AND_FACTS, REPORTS):
-        # Tables of one stage are independent: write them concurrently.
-        run_concurrently({name: (lambda df=models.model(name), name=name: write_table(df, target, name)) for name in stage})
-        written.update({name: _read_written(spark, target, name) for name in stage})
-        models = models.with_overrides(written)
+    models, written = write_marts(models, target)
     counted = [
         written[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model_name"), "row_count")
         for name in MARTS
