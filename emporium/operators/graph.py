@@ -1,12 +1,12 @@
-"""Connected components of the person-seller purchase graph.
+"""Connected components, and the person-seller network of purchases.
 
-Labels propagate by alternating minimum steps on the bipartite graph: each
-person takes the smallest label among its sellers, then each seller the
-smallest label among its persons.  Each step is a join plus a grouped
-minimum (combined inside tasks, so a seller with a third of all edges is
-fine).  The per-seller labels are checkpointed to the cluster's checkpoint
-folder every round, which cuts lineage and survives lost executors, and
-the loop stops when no label changes.
+Components are found by alternating star steps: every node first hands its
+larger neighbours to its smallest neighbour, then its smaller ones.  Each round
+at least halves long chains, so the number of rounds grows with the logarithm
+of the longest path and needs no limit.  A round is two grouped minima
+(combined inside tasks) with joins that adaptive execution splits where a node
+is hot.  Every round is stored in the cluster's checkpoint folder, which cuts
+lineage and survives lost executors.
 """
 
 from __future__ import annotations
@@ -14,20 +14,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.session import ensure_checkpoint_dir
+from emporium.session import store
 
-MAX_ROUNDS = 200
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for both ends of every edge, given as the first two
+    columns of ``edges``; the component is its smallest node.
+
+    Edges with a null end are ignored; a node linked only to itself is a
+    component of its own.
+    """
+    a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
+    edges = store(edges.where(a.isNotNull() & b.isNotNull()).select(a.alias("a"), b.alias("b")).distinct(), "edges")
+    links = edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low")).distinct()
+    before = None
+    while True:
+        links = store(_small_star(_large_star(links)), "links")
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).first()
+        if now == before:
+            break
+        before = now
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return nodes.join(links, "node", "left").select("node", F.coalesce("low", "node").alias("component"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node around it."""
+    both = links.select("node", F.col("low").alias("other")).unionByName(
+        links.select(F.col("low").alias("node"), F.col("node").alias("other"))
+    )
+    smallest = both.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("low"))
+    return both.where("other > node").join(smallest, "node").select(F.col("other").alias("node"), "low").distinct()
 
 
-def purchase_edges(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("node").agg(F.min("low").alias("least"))
+    others = links.join(smallest, "node").where("low != least").select(F.col("low").alias("node"), F.col("least").alias("low"))
+    return others.unionByName(smallest.withColumnRenamed("least", "low")).distinct()
+
+
+def purchase_edges(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct (person, seller) pairs linked by an item of any status whose
-    order, customer record and seller all exist."""
+    order and customer record exist."""
     o = orders.select("order_id", "customer_id")
     c = customers.select("customer_id", "customer_unique_id")
-    s = sellers.select("seller_id")
     return (
         items.where(F.col("seller_id").isNotNull())
-        .join(s, "seller_id", "left_semi")
         .join(o, "order_id", "inner")
         .join(c, "customer_id", "inner")
         .where(F.col("customer_unique_id").isNotNull())
@@ -36,44 +69,14 @@ def purchase_edges(items: DataFrame, orders: DataFrame, customers: DataFrame, se
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node_type, node_id, component_id)`` where the component id is the
-    smallest seller id of the component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    seller_label = edges.select("seller").distinct().select("seller", F.col("seller").alias("label"))
-    rounds = 0
-    while True:
-        rounds += 1
-        person_label = (
-            edges.join(seller_label, "seller").groupBy("person").agg(F.min("label").alias("label"))
-        )
-        new_seller_label = (
-            edges.join(person_label, "person").groupBy("seller").agg(F.min("label").alias("label"))
-        )
-        new_seller_label = new_seller_label.checkpoint()
-        changed = (
-            new_seller_label.alias("n")
-            .join(seller_label.alias("o"), "seller")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        seller_label = new_seller_label
-        if changed == 0 or rounds >= MAX_ROUNDS:
-            break
-    person_label = edges.join(seller_label, "seller").groupBy("person").agg(F.min("label").alias("label"))
-    return person_label.select(
-        F.lit("person").alias("node_type"), F.col("person").alias("node_id"), F.col("label").alias("component_id")
-    ).unionByName(
-        seller_label.select(
-            F.lit("seller").alias("node_type"), F.col("seller").alias("node_id"), F.col("label").alias("component_id")
-        )
+def customer_seller_components(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """``(node_type, node_id, component_id)`` of every person and seller; the
+    component id is the smallest seller id of the component."""
+    # Sellers sort before persons, so the smallest node is always a seller.
+    seller, person = F.concat(F.lit("0"), "seller"), F.concat(F.lit("1"), "person")
+    found = connected_components(purchase_edges(items, orders, customers).select(seller, person))
+    return found.select(
+        F.when(F.col("node").startswith("0"), "seller").otherwise("person").alias("node_type"),
+        F.substring("node", 2, 1 << 30).alias("node_id"),
+        F.substring("component", 2, 1 << 30).alias("component_id"),
     )
-
-
-def customer_seller_components(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame
-) -> DataFrame:
-    return connected_components(purchase_edges(items, orders, customers, sellers))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -66,6 +66,15 @@ def scratch_location(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint folder and read
+    it back: this cuts the lineage, survives lost executors, and keeps columns
+    prunable."""
+    path = scratch_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
     """Run independent Spark actions (such as table writes) from threads so
     their jobs share the cluster; returns each task's result by name and

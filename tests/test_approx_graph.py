@@ -119,14 +119,13 @@ def _union_find(edges):
 
 def test_components_match_union_find(spark, location):
     m = ModelSet.from_location(spark, location)
-    # Edges straight from the tables, kept only when order, customer record
-    # and seller all exist.
+    # Edges straight from the tables, kept only when order and customer record
+    # exist and the item names a seller (who need not be in the seller table).
     orders = {r[0]: r[1] for r in m.stg_orders.select("order_id", "customer_id").collect()}
     persons = {r[0]: r[1] for r in m.stg_customers.select("customer_id", "customer_unique_id").collect()}
-    sellers = {r[0] for r in m.stg_sellers.select("seller_id").collect()}
     edges = set()
     for order_id, seller_id in m.stg_order_items.select("order_id", "seller_id").collect():
-        if seller_id in sellers and order_id in orders and orders[order_id] in persons:
+        if seller_id is not None and order_id in orders and orders[order_id] in persons:
             person = persons[orders[order_id]]
             if person is not None:
                 edges.add((person, seller_id))
@@ -135,9 +134,18 @@ def test_components_match_union_find(spark, location):
     assert got == want
 
 
-def test_components_on_a_chain(spark):
-    # A long path person-seller-person-... needs many propagation rounds.
-    edges = [(f"p{i:03d}", f"s{i:03d}") for i in range(40)] + [(f"p{i + 1:03d}", f"s{i:03d}") for i in range(39)]
-    df = spark.createDataFrame(edges, "person string, seller string")
-    got = {r["component_id"] for r in G.connected_components(df).collect()}
-    assert got == {"s000"}
+def test_components_on_a_chain(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(G, "store", lambda df, name, keep=G.store: rounds.append(name) or keep(df, name))
+    chain = [(i, i + 1) for i in range(1000)] + [(2000, 2001), (3000, 3000), (None, 1)]
+    got = {r["node"]: r["component"] for r in G.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
+    assert got == {**{i: 0 for i in range(1001)}, 2000: 2000, 2001: 2000, 3000: 3000}
+    assert rounds.count("links") <= 15
+
+
+def test_components_keep_sellers_without_a_seller_record(spark):
+    items = spark.createDataFrame([("o1", "s2"), ("o1", "s1"), ("o2", "s9"), ("o3", None), ("gone", "s1")], "order_id string, seller_id string")
+    orders = spark.createDataFrame([("o1", "c1"), ("o2", "c2"), ("o3", "c1")], "order_id string, customer_id string")
+    customers = spark.createDataFrame([("c1", "p1"), ("c2", "p2")], "customer_id string, customer_unique_id string")
+    got = {tuple(r) for r in G.customer_seller_components(items, orders, customers).collect()}
+    assert got == {("person", "p1", "s1"), ("seller", "s1", "s1"), ("seller", "s2", "s1"), ("person", "p2", "s9"), ("seller", "s9", "s9")}
