@@ -22,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 NO_RANK = 1 << 60
 #: Words with more symbols than this take a heap instead of repeated scans.
@@ -177,6 +178,7 @@ def map_encoded(docs: DataFrame, columns: dict[str, tuple[str, callable]], vocab
     shipped = spark.sparkContext.broadcast(vocabulary_text(vocabulary_path))
     source = docs.select(F.col(key), F.col(text).cast("string").alias("__text"))
     schema = source.select(key, *[F.lit(None).cast(kind).alias(n) for n, (kind, _) in columns.items()]).schema
+    kinds = {f.name: to_arrow_type(f.dataType) for f in schema.fields[1:]}
     makers = {name: make for name, (_, make) in columns.items()}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +191,7 @@ def map_encoded(docs: DataFrame, columns: dict[str, tuple[str, callable]], vocab
                     ids = codec.encode(value.as_py())
                     for name, make in makers.items():
                         made[name].append(make(codec, ids))
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, made.values())], [key, *made])
+                yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(v, kinds[n]) for n, v in made.items()]], [key, *made])
 
     return source.mapInArrow(encode, schema)
 

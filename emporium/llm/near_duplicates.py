@@ -192,3 +192,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         members.join(found.select(F.col("node").alias("first_id"), "component"), "first_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
     )
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents, all columns, without those similar to one with a smaller
+    id; documents with a null id stay."""
+    copies = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import bpe, near_duplicates, token_shards, toxicity
+from emporium.llm import backoff, bpe, conversations, decontamination, line_templates, near_duplicates, quality, token_shards, toxicity, warc
 from emporium.session import scratch_location
 
 
@@ -59,3 +59,47 @@ def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
     with the smallest id is kept."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, location, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_overlap(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each document lies inside passages of the benchmark, from how
+    many items, with a digest of the items' ids."""
+    found = decontamination.benchmark_overlap(read_table(spark, location, "documents"), read_table(spark, location, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def documents_without_templates(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's text without the lines that recur across documents."""
+    return line_templates.drop_recurring_lines(read_table(spark, location, "documents")).select("doc_id", "n_dropped", "text")
+
+
+def maximal_conversations(spark: SparkSession, location: str) -> DataFrame:
+    """All logged conversations that no longer one continues, as chat text."""
+    return conversations.format_conversations(read_table(spark, location, "conversations"))
+
+
+def warc_round_trip(spark: SparkSession, location: str) -> DataFrame:
+    """Archive all pages, read the archives back, and return what each page's
+    record says of its payload."""
+    folder = scratch_location(spark, "archives")
+    warc.write_archives(read_table(spark, location, "pages"), folder)
+    page = lambda c: F.try_to_number(F.regexp_replace(c, "^urn:page:", ""), F.lit("S9999999999999999999")).cast("long")
+    return warc.read_archives(spark, folder, payloads=False).where("record_type != 'gap'").select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "url"
+    )
+
+
+def quality_ratio(spark: SparkSession, location: str) -> DataFrame:
+    """Quality counts and verdicts of every document; documents labelled as good
+    are the trusted ones."""
+    docs = read_table(spark, location, "documents")
+    trusted = read_table(spark, location, "labels").where("quality = 1")
+    return quality.score_quality(docs, quality.fit_ratio(docs, trusted))
+
+
+def backoff_scores(spark: SparkSession, location: str) -> DataFrame:
+    """How predictable each document is to a language model of the corpus."""
+    return backoff.backoff_scores(read_table(spark, location, "documents"))

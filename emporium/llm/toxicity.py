@@ -37,6 +37,8 @@ CLASSES = 64
 OFFSETS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
 #: Words far outside the margin count as if they had this one.
 LEAST = -0.5
+#: Texts that score this or more are toxic.
+TOXIC_FROM = 0.7
 #: Letters of texts that are handled at once.
 BLOCK_LETTERS = 1 << 19
 
@@ -284,7 +286,21 @@ def train_on_tables(docs: DataFrame, labels: DataFrame, documents: int = TRAININ
     return train([r["__text"] for r in rows], [int(r["__toxic"]) for r in rows])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+def score_batch(model: ToxicityModel, column: pa.Array) -> np.ndarray:
+    """The scores of a column of texts, a bounded number of letters at a time."""
+    texts = [t or "" for t in column.to_pylist()]
+    scores, start = [np.zeros(0)], 0
+    while start < len(texts):
+        end, size = start + 1, len(texts[start])
+        while end < len(texts) and size + len(texts[end]) <= BLOCK_LETTERS:
+            size += len(texts[end])
+            end += 1
+        scores.append(model.score(texts[start:end]))
+        start = end
+    return np.concatenate(scores)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1 and ``predicted`` (1 from ``threshold``
     on) for every whole text; null and empty texts score as texts without any
     toxic word."""
@@ -292,17 +308,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            scores, start = [], 0
-            while start < len(texts):
-                end, size = start + 1, len(texts[start])
-                while end < len(texts) and size + len(texts[end]) <= BLOCK_LETTERS:
-                    size += len(texts[end])
-                    end += 1
-                scores.append(shipped.value.score(texts[start:end]))
-                start = end
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score_batch(shipped.value, batch.column(1)))], ["doc_id", "score"])
 
     source = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     schema = source.select("doc_id", F.lit(0.0).alias("score")).schema
     return source.mapInArrow(score, schema).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
+    """The documents, all columns, that score below ``threshold``."""
+    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    text = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(score_batch(shipped.value, batch.column(text)) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
