@@ -9,9 +9,9 @@ depth than in a sparse one, and no region is ever compared as a whole.  A
 sketch of all MinHash values discards hopeless candidates, and the remaining
 pairs are decided on their full shingle sets.
 
-The search runs twice.  The first pass links each document to its next similar
-neighbour, which joins large groups of copies into few components; the second
-searches all trees for links between different components only.
+The search runs three times.  The first two passes link each document to its
+next similar neighbour, which joins large groups of copies into few components;
+the last searches all trees for any links between different components.
 """
 
 from __future__ import annotations
@@ -38,11 +38,12 @@ HASHES = 128
 #: the least similarity shares a region in 13 of 24 trees on average, so it is
 #: lost only if the region is more crowded than this in all of them.
 NEIGHBOURS = 64
-FIRST_PASS_TREES = 6
 #: Estimated similarity from which a pair is compared: five standard errors
-#: below the least similarity, and in the first pass just above it.
+#: below the least similarity.
 LEAST_ESTIMATE = 0.52
-FIRST_PASS_ESTIMATE = 0.8
+#: Trees, least estimate, and whether documents only meet their next similar
+#: neighbour in another component.
+PASSES = [(6, 0.8, True), (TREES, LEAST_ESTIMATE, True), (TREES, LEAST_ESTIMATE, False)]
 
 MULTIPLIERS = (scramble(np.arange(1, HASHES + 1, dtype=np.uint64) * BASE) | np.uint64(1)).astype(np.uint32)
 #: For each byte of two sketches' exclusive or: how many of its four values are equal.
@@ -180,14 +181,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         at = rows.withColumn("at", F.explode(F.array(*prefixes[:trees])))
         return at.select(F.col("at.tree").alias("tree"), F.col("at.prefix").alias("prefix"), F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("long").alias("label"), "sketch")
 
-    pairs = neighbour_pairs(forest(single.withColumn("label", F.col("doc_id")), FIRST_PASS_TREES), FIRST_PASS_ESTIMATE, True)
-    links = store(confirm_links(pairs, docs), "first-links")
-    labels = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
-    labelled = single.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    pairs = neighbour_pairs(forest(labelled, TREES), LEAST_ESTIMATE, False)
-    more = confirm_links(pairs, docs)
+    links, labelled = None, single.withColumn("label", F.col("doc_id"))
+    for trees, estimate, next_only in PASSES:
+        found = store(confirm_links(neighbour_pairs(forest(labelled, trees), estimate, next_only), docs), "links")
+        links = found if links is None else links.unionByName(found)
+        if (trees, estimate, next_only) != PASSES[-1]:
+            labels = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
+            labelled = single.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     shared = members.where("doc_id != first_id").join(members.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi")
-    found = connected_components(links.unionByName(more).unionByName(shared.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))))
+    found = connected_components(links.unionByName(shared.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))))
     return (
         members.join(found.select(F.col("node").alias("first_id"), "component"), "first_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
