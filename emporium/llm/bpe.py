@@ -28,7 +28,7 @@ NO_RANK = 1 << 60
 #: Words with more symbols than this take a heap instead of repeated scans.
 LONG_WORD = 200
 #: Pieces that a worker remembers before it starts anew; about 250 bytes each.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 1_200_000
 REMEMBERED_LENGTH = 64
 
 #: Unicode white space; str.split() also cuts at the four separators below.
@@ -50,6 +50,12 @@ def split_white_space(text: str) -> list[str]:
     return text.split()
 
 
+def normalise(piece: str) -> str:
+    """NFC and lower case, letter by letter: str.lower() on the whole would
+    write a final sigma differently."""
+    return piece.lower() if piece.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", piece)))
+
+
 def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in the vocabulary."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -127,11 +133,8 @@ class WordCodec:
         self.pieces = PieceIds(self)
 
     def encode_piece(self, piece: str) -> list[int]:
-        piece = unicodedata.normalize("NFC", piece)
-        # Letter by letter: str.lower() would write a final sigma differently.
-        piece = piece.lower() if piece.isascii() else "".join(map(str.lower, piece))
         out: list[int] = []
-        for word in self.words.findall(piece):
+        for word in self.words.findall(normalise(piece)):
             raw = word.encode()
             ids = [self.inner[b] for b in raw[:-1]] + [self.last[raw[-1]]]
             out += (merge_by_scan if len(ids) <= LONG_WORD else merge_by_heap)(ids, self.merges)

@@ -19,6 +19,7 @@ task left behind is never read.
 from __future__ import annotations
 
 import os
+import string
 import uuid
 from collections.abc import Iterator
 from itertools import chain, islice
@@ -30,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.bpe import REMEMBERED_PIECES, split_white_space, vocabulary_text
+from emporium.llm.bpe import REMEMBERED_PIECES, byte_symbols, normalise, split_white_space, vocabulary_text
 
 MAGIC = 0x5348415244303031
 NULL_KEY = np.iinfo(np.int64).min
@@ -53,8 +54,24 @@ class LibraryEncoder:
         self.tokenizer.no_padding()
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.symbols = byte_symbols()
         self.known: dict[str, bytes] = {}
 
+    def encode_word(self, piece: str) -> bool:
+        """Encode a word of letters, with or without signs behind it, by the
+        library's model alone; False if the piece is anything else."""
+        core = piece.rstrip(string.punctuation)
+        word = normalise(core)
+        if not (core.isalpha() and word.isalpha()):
+            return False
+        signs = piece[len(core) :]
+        for part in (word, signs):
+            if part and part not in self.known:
+                symbols = part if part.isascii() else "".join(map(self.symbols.__getitem__, part.encode()))
+                self.known[part] = np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], self.dtype).tobytes()
+        self.known[piece] = self.known[word] + (self.known[signs] if signs else b"")
+        return True
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as raw bytes."""
         plain = [None if any(s in t for s in self.special) else split_white_space(t) for t in texts]
@@ -62,6 +79,7 @@ class LibraryEncoder:
         if len(self.known) + len(new) > REMEMBERED_PIECES:
             self.known.clear()
             new = list(set(chain.from_iterable(p for p in plain if p)))
+        new = [p for p in new if not self.encode_word(p)]
         if new:
             mark, mark_id = next(iter(self.special.items()))
             ids = np.array(self.tokenizer.encode(mark.join(new), add_special_tokens=False).ids, np.int64)
