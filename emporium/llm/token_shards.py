@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import string
 import uuid
+from array import array
 from collections.abc import Iterator
 from itertools import chain, islice
 
@@ -54,7 +55,7 @@ class LibraryEncoder:
         self.tokenizer.no_padding()
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.symbols = byte_symbols()
+        self.symbols, self.code = byte_symbols(), "H" if self.dtype.itemsize == 2 else "I"
         self.known: dict[str, bytes] = {}
 
     def encode_word(self, piece: str) -> bool:
@@ -68,7 +69,7 @@ class LibraryEncoder:
         for part in (word, signs):
             if part and part not in self.known:
                 symbols = part if part.isascii() else "".join(map(self.symbols.__getitem__, part.encode()))
-                self.known[part] = np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], self.dtype).tobytes()
+                self.known[part] = array(self.code, [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
         self.known[piece] = self.known[word] + (self.known[signs] if signs else b"")
         return True
 
