@@ -15,7 +15,7 @@ lines, which copies mostly share and unrelated documents do not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.session import store
@@ -35,15 +35,20 @@ LINES_PER_FAMILY = 3
 FAMILY_CHARACTERS = 12
 
 
-def template_keys(tokens: Column, size: Column) -> Column:
-    """The hashes of a line's templates: the whole line, and the line without
-    each of its quarters."""
-    lead = F.xxhash64(size, F.slice(tokens, 1, LEADING_TOKENS))
-    quarter = F.greatest(F.ceil(size / 4).cast("int"), F.lit(1))
-    parts = [F.xxhash64(F.slice(tokens, quarter * k + 1, quarter)) for k in range(4)]
-    whole = F.xxhash64(F.lit(4), lead, *parts)
-    opened = [F.xxhash64(F.lit(k), lead, *[p for i, p in enumerate(parts) if i != k]) for k in range(4)]
-    return F.when(size >= OPEN_FROM_TOKENS, F.array(whole, *opened)).otherwise(F.array(whole))
+def with_template_keys(lines: DataFrame) -> DataFrame:
+    """Add ``size``, the number of tokens of ``line``, and ``keys``, the hashes of
+    its templates: the whole line, and the line without each of its quarters.
+    Lines of too few tokens have no keys."""
+    digits = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"[^\s0-9]*+[0-9]\S*+", "<*>")).otherwise(F.col("line"))
+    kept = [c for c in lines.columns if c != "line"]
+    tokens = lines.select(*kept, F.array_remove(F.split(digits, " "), "").alias("tokens")).select("*", F.size("tokens").alias("size"))
+    quarter = F.greatest(F.ceil(F.col("size") / 4).cast("int"), F.lit(1))
+    parts = [F.xxhash64(F.slice("tokens", quarter * k + 1, quarter)).alias(f"part{k}") for k in range(4)]
+    hashed = tokens.select(*kept, "size", F.xxhash64("size", F.slice("tokens", 1, LEADING_TOKENS)).alias("lead"), *parts)
+    whole = F.xxhash64(F.lit(4), "lead", *[f"part{k}" for k in range(4)])
+    opened = [F.xxhash64(F.lit(k), "lead", *[f"part{i}" for i in range(4) if i != k]) for k in range(4)]
+    keys = F.when(F.col("size") >= OPEN_FROM_TOKENS, F.array(whole, *opened)).when(F.col("size") >= MIN_TOKENS, F.array(whole))
+    return hashed.select(*kept, "size", keys.alias("keys"))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -51,14 +56,8 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     every document that has some."""
     lines = F.split("text", "\n")
     family = F.array_min(F.transform(lines, lambda x: F.xxhash64(F.substring(x, 1, FAMILY_CHARACTERS))))
-    parsed = (
-        docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
-        .select("doc_id", family.alias("family"), F.posexplode(lines).alias("at", "line"))
-        .withColumn("tokens", F.split(F.regexp_replace(F.trim("line"), r"[^\s]*[0-9][^\s]*", "<*>"), r"\s+"))
-        .withColumn("size", F.size("tokens")).where(F.col("size") >= MIN_TOKENS)
-        .select("doc_id", "family", "at", "size", template_keys(F.col("tokens"), F.col("size")).alias("keys"))
-    )
-    parsed = store(parsed, "line-templates")
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
+    parsed = store(with_template_keys(texts.select("doc_id", family.alias("family"), F.posexplode(lines).alias("at", "line"))), "line-templates")
     keyed = parsed.withColumn("key", F.explode("keys"))
     # Two steps, so that one template with a third of all lines is spread out.
     recurring = (
