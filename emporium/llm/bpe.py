@@ -28,7 +28,7 @@ NO_RANK = 1 << 60
 #: Words with more symbols than this take a heap instead of repeated scans.
 LONG_WORD = 200
 #: Pieces that a worker remembers before it starts anew; about 250 bytes each.
-REMEMBERED_PIECES = 1_200_000
+REMEMBERED_PIECES = 1_600_000
 REMEMBERED_LENGTH = 64
 
 #: Unicode white space; str.split() also cuts at the four separators below.

@@ -23,7 +23,7 @@ import string
 import uuid
 from array import array
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.bpe import REMEMBERED_PIECES, byte_symbols, normalise, split_white_space, vocabulary_text
+from emporium.llm.bpe import REMEMBERED_LENGTH, REMEMBERED_PIECES, byte_symbols, normalise, split_white_space, vocabulary_text
 
 MAGIC = 0x5348415244303031
 NULL_KEY = np.iinfo(np.int64).min
@@ -42,8 +42,8 @@ KEYS_PER_BUCKET = 4
 MANIFEST_SCHEMA = "part int, sequence int, file string, documents long, ids long, first_key long, last_key long"
 
 
-class LibraryEncoder:
-    """The tokenizers library with a bounded table of pieces it has encoded.
+class LibraryEncoder(dict):
+    """The tokenizers library, with the raw ids of the pieces it has encoded.
 
     No merge crosses white space, so equal pieces always have equal ids."""
 
@@ -53,48 +53,40 @@ class LibraryEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.model = self.tokenizer.model
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.symbols, self.code = byte_symbols(), "H" if self.dtype.itemsize == 2 else "I"
-        self.known: dict[str, bytes] = {}
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
+        self.symbols = byte_symbols()
 
-    def encode_word(self, piece: str) -> bool:
-        """Encode a word of letters, with or without signs behind it, by the
-        library's model alone; False if the piece is anything else."""
+    def __missing__(self, piece: str) -> bytes:
+        """A word of letters, with or without signs behind it, needs the
+        library's model alone; other pieces take the whole library."""
         core = piece.rstrip(string.punctuation)
         word = normalise(core)
-        if not (core.isalpha() and word.isalpha()):
-            return False
-        signs = piece[len(core) :]
-        for part in (word, signs):
-            if part and part not in self.known:
-                symbols = part if part.isascii() else "".join(map(self.symbols.__getitem__, part.encode()))
-                self.known[part] = array(self.code, [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
-        self.known[piece] = self.known[word] + (self.known[signs] if signs else b"")
-        return True
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as raw bytes."""
-        plain = [None if any(s in t for s in self.special) else split_white_space(t) for t in texts]
-        new = list(set(chain.from_iterable(p for p in plain if p)).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known.clear()
-            new = list(set(chain.from_iterable(p for p in plain if p)))
-        new = [p for p in new if not self.encode_word(p)]
-        if new:
-            mark, mark_id = next(iter(self.special.items()))
-            ids = np.array(self.tokenizer.encode(mark.join(new), add_special_tokens=False).ids, np.int64)
-            ends = [*np.flatnonzero(ids == mark_id).tolist(), len(ids)]
-            raw, width, start = ids.astype(self.dtype).tobytes(), self.dtype.itemsize, 0
-            for piece, end in zip(new, ends):
-                self.known[piece] = raw[start * width : end * width]
-                start = end + 1
-        get = self.known.__getitem__
-        return [
-            np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, self.dtype).tobytes()
-            if p is None else b"".join(map(get, p))
-            for t, p in zip(texts, plain)
-        ]
+        if core != piece and core:
+            found = self[core] + self[piece[len(core) :]] if core.isalpha() and word.isalpha() else self.encode_fully(piece)
+        elif word != piece and word.isalpha() and core.isalpha():
+            found = self[word]
+        elif not core or word.isalpha() and core.isalpha():
+            symbols = piece if piece.isascii() else "".join(map(self.symbols.__getitem__, piece.encode()))
+            found = array(self.code, [t.id for t in self.model.tokenize(symbols)]).tobytes()
+        else:
+            found = self.encode_fully(piece)
+        if len(piece) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_PIECES:
+                self.clear()
+            self[piece] = found
+        return found
+
+    def encode_fully(self, text: str) -> bytes:
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as raw bytes."""
+        if any(s in text for s in self.special):
+            return self.encode_fully(text)
+        return b"".join(map(self.__getitem__, split_white_space(text)))
 
 
 _encoders: dict[str, LibraryEncoder] = {}
@@ -243,9 +235,9 @@ def write_token_shards(docs: DataFrame, folder: str, end_id: int | None = 1, voc
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 keys, texts = (c.to_pylist() for c in whole.slice(at, 500).columns)
-                for key, ids in zip(keys, encoder.encode([t or "" for t in texts])):
+                for key, text in zip(keys, texts):
                     shard = shard or ShardWriter(folder, encoder.dtype.itemsize)
-                    shard.add(key, ids + end)
+                    shard.add(key, encoder.encode(text or "") + end)
                     if shard.size >= SHARD_BYTES:
                         done.append(shard.close(part, len(done)))
                         shard = None
