@@ -27,6 +27,8 @@ BACKOFF = np.log(0.4)
 ENTRIES = 1 << 19
 CHUNKS = 32
 HOT_SHARE = 1e-4
+#: Pairs that occur less often are no burden for a partition.
+HOT_COUNT = 10_000
 LEAST_COUNT = 2
 #: Pairs in a partition, on average; a pair takes ten bytes.
 PAIRS_PER_PART = 2_000_000
@@ -74,7 +76,7 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     words, pairs = count_entries(texts)
     total = max(1, int(words.sum()))
     parts = max(1, -(-int(pairs.sum()) // PAIRS_PER_PART))
-    hot = np.where(pairs > HOT_SHARE * total, np.log(np.maximum(pairs, 1)), 0).astype(np.float32)
+    hot = np.where(pairs > max(HOT_COUNT, HOT_SHARE * total), np.log(np.maximum(pairs, 1)), 0).astype(np.float32)
     shipped = docs.sparkSession.sparkContext.broadcast((np.log(np.maximum(words, 1)).astype(np.float32), hot))
     null_id = np.iinfo(np.int64).min
 

@@ -41,7 +41,7 @@ def with_template_keys(lines: DataFrame) -> DataFrame:
     Lines of too few tokens have no keys."""
     digits = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"[^\s0-9]*+[0-9]\S*+", "<*>")).otherwise(F.col("line"))
     kept = [c for c in lines.columns if c != "line"]
-    tokens = lines.select(*kept, F.array_remove(F.split(digits, " "), "").alias("tokens")).select("*", F.size("tokens").alias("size"))
+    tokens = lines.select(*kept, F.split(digits, " ").alias("tokens")).select("*", F.size("tokens").alias("size"))
     quarter = F.greatest(F.ceil(F.col("size") / 4).cast("int"), F.lit(1))
     parts = [F.xxhash64(F.slice("tokens", quarter * k + 1, quarter)).alias(f"part{k}") for k in range(4)]
     hashed = tokens.select(*kept, "size", F.xxhash64("size", F.slice("tokens", 1, LEADING_TOKENS)).alias("lead"), *parts)
@@ -54,10 +54,9 @@ def with_template_keys(lines: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``dropped``, the sorted positions of the lines to drop, of
     every document that has some."""
-    lines = F.split("text", "\n")
-    family = F.array_min(F.transform(lines, lambda x: F.xxhash64(F.substring(x, 1, FAMILY_CHARACTERS))))
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
-    parsed = store(with_template_keys(texts.select("doc_id", family.alias("family"), F.posexplode(lines).alias("at", "line"))), "line-templates")
+    family = F.array_min(F.transform("lines", lambda x: F.xxhash64(F.substring(x, 1, FAMILY_CHARACTERS))))
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.split(F.col("text").cast("string"), "\n").alias("lines"))
+    parsed = store(with_template_keys(texts.select("doc_id", family.alias("family"), F.posexplode("lines").alias("at", "line"))), "line-templates")
     keyed = parsed.withColumn("key", F.explode("keys"))
     # Two steps, so that one template with a third of all lines is spread out.
     recurring = (

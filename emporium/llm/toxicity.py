@@ -69,7 +69,7 @@ def letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     and the text that each word is from.  Runs of three or more single letters
     ("i d i o t") count as one word."""
     units = LETTER_CLASS[np.frombuffer("\n".join(texts).encode("utf-16-le", "surrogatepass"), np.uint16)]
-    lengths = np.array([len(t.encode("utf-16-le", "surrogatepass")) // 2 + 1 for t in texts])
+    lengths = np.array([len(t.encode("utf-16-le", "surrogatepass")) // 2 + 1 for t in texts], np.int64)
     text_of = np.repeat(np.arange(len(texts)), lengths)[: len(units)]
     word_of = np.cumsum(units == 0)
     kept = units > 1
