@@ -131,13 +131,14 @@ def payment_type_mix(payments: DataFrame) -> DataFrame:
         F.sum("payment_value").alias("total_value"),
         F.avg("payment_installments").alias("average_installments"),
     )
-    grand = per_type.agg(F.sum("total_value").alias("_grand")).withColumn("_one", F.lit(1))
-    return per_type.withColumn("_one", F.lit(1)).join(grand, "_one").select(
+    # One row per payment type is left here, so a window over all of them is small.
+    everything = F.sum("total_value").over(Window.partitionBy())
+    return per_type.select(
         "payment_type",
         "payment_count",
         "order_count",
         "total_value",
-        _ratio(F.col("total_value"), F.col("_grand")).alias("value_share"),
+        _ratio(F.col("total_value"), everything).alias("value_share"),
         "average_installments",
     )
 
@@ -377,7 +378,7 @@ def category_pairs_in_orders(items: DataFrame, products: DataFrame) -> DataFrame
     singles = sets.select(F.explode("cats").alias("category"), "orders").groupBy("category").agg(
         F.sum("orders").alias("category_orders")
     )
-    total = sets.agg(F.sum("orders").alias("_n")).withColumn("_one", F.lit(1))
+    total = sets.agg(F.sum("orders").alias("_n"))
     pairs = (
         sets.select(F.posexplode("cats").alias("_i", "category_a"), "cats", "orders")
         .select("category_a", F.explode(F.slice("cats", F.col("_i") + 2, F.size("cats"))).alias("category_b"), "orders")
@@ -386,14 +387,17 @@ def category_pairs_in_orders(items: DataFrame, products: DataFrame) -> DataFrame
     )
     a = singles.select(F.col("category").alias("category_a"), F.col("category_orders").alias("orders_a"))
     b = singles.select(F.col("category").alias("category_b"), F.col("category_orders").alias("orders_b"))
-    joined = pairs.join(a, "category_a").join(b, "category_b").withColumn("_one", F.lit(1)).join(total, "_one")
+    joined = pairs.join(a, "category_a").join(b, "category_b").crossJoin(F.broadcast(total))  # one row
     return joined.select(
         "category_a",
         "category_b",
         "pair_orders",
         "orders_a",
         "orders_b",
-        _ratio(F.col("pair_orders") * F.col("_n"), F.col("orders_a") * F.col("orders_b")).alias("lift"),
+        # As doubles: the products of counts outgrow 64 bits.
+        _ratio(
+            F.col("pair_orders").cast("double") * F.col("_n"), F.col("orders_a").cast("double") * F.col("orders_b")
+        ).alias("lift"),
     )
 
 

@@ -110,41 +110,20 @@ def ordered_scan(
         F.min_by(F.col(key), F.col(POS)).alias("_first_key"),
         F.max_by(last_row, F.col(POS)).alias("_last"),
     )
-    ordered = Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
-    previous = Window.orderBy(PID)
-    # Offsets for the first key of each partition: everything its key
-    # accumulated in earlier partitions (they hold that key as their last).
-    carried = summary.select(
-        PID,
-        "_first_key",
-        F.lag("_last").over(previous).alias("_before"),
-        F.collect_list(F.struct(F.col("_last")[key].alias("k"), F.col("_last")[SEQ].alias("s"),
-                                *([F.col("_last")[RUN].alias("r")] if sum_col else [])))
-        .over(ordered).alias("_history"),
-    )
+    # What a partition's last key has accumulated so far: a running sum over the
+    # partitions that end with the same key.
+    same_last = Window.partitionBy(F.col("_last")[key]).orderBy(PID).rowsBetween(Window.unboundedPreceding, 0)
+    running = {"_seq_offset": SEQ, **({"_run_offset": RUN} if sum_col else {})}
+    totals = summary.select("*", *[F.sum(F.col("_last")[c]).over(same_last).alias(name) for name, c in running.items()])
+    # A first key that began earlier is the last key of the partition before.
+    before = F.lag(F.struct("_last", *running)).over(Window.orderBy(PID))
+    carried = totals.select(PID, "_first_key", before.alias("_before"))
+    continues = F.col("_before._last")[key] == F.col("_first_key")
     fixups = carried.select(
         F.col(PID).alias("_f_pid"),
         F.col("_first_key").alias("_f_key"),
-        F.aggregate(
-            F.filter("_history", lambda h: h["k"] == F.col("_first_key")),
-            F.lit(0).cast("long"),
-            lambda acc, h: acc + h["s"],
-        ).alias("_seq_offset"),
-        *(
-            [
-                F.aggregate(
-                    F.filter("_history", lambda h: h["k"] == F.col("_first_key")),
-                    F.lit(0).cast("long"),
-                    lambda acc, h: acc + h["r"],
-                ).alias("_run_offset")
-            ]
-            if sum_col
-            else []
-        ),
-        *[
-            F.when(F.col("_before")[key] == F.col("_first_key"), F.col("_before")[c]).alias(f"_carry_{c}")
-            for c in prev_cols
-        ],
+        *[F.when(continues, F.col("_before")[name]).otherwise(0).alias(name) for name in running],
+        *[F.when(continues, F.col("_before._last")[c]).alias(f"_carry_{c}") for c in prev_cols],
     )
     # One row per partition: safe to broadcast whatever the data size.
     joined = local.join(

@@ -272,7 +272,6 @@ def _order_features(spark: SparkSession, location: str) -> DataFrame:
         m.stg_order_items,
         m.stg_products,
         m.stg_sellers,
-        A.zip_code_centroids(m.stg_geolocation),
     )
 
 

@@ -30,7 +30,6 @@ from pyspark.sql.utils import AnalysisException
 BUCKET = "_bucket"
 LOG_SCHEMA = "folder string, buckets array<int>, bucket_count int, batch_id bigint, committed_at timestamp_ntz"
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 1024
 
 
 @dataclass
@@ -49,27 +48,27 @@ def _log_path(root: str) -> str:
 
 def layout(spark: SparkSession, root: str) -> Layout | None:
     """The bucket count and, per bucket, the folder of the latest committed
-    batch that wrote it; None before the first commit.  The result has one
+    batch that wrote it; None before the first commit.  Counts only grow, and
+    the batch that raises the count writes the whole table anew, so records
+    with a smaller count are superseded.  The result has one
     row per bucket at most, so it is bounded by the bucket count."""
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     rows = (
         log.select("folder", "bucket_count", "batch_id", "committed_at", F.explode_outer("buckets").alias("bucket"))
-        .groupBy("bucket")
-        .agg(
-            F.max_by("folder", F.struct("batch_id", "committed_at")).alias("folder"),
-            F.max("bucket_count").alias("bucket_count"),
-        )
+        .groupBy("bucket_count", "bucket")
+        .agg(F.max_by("folder", F.struct("batch_id", "committed_at")).alias("folder"))
         .collect()
     )
     if not rows:
         return None
-    return Layout(
-        max(r["bucket_count"] for r in rows),
-        {r["bucket"]: f"{r['folder']}/{BUCKET}={r['bucket']}" for r in rows if r["bucket"] is not None},
-    )
+    count = max(r["bucket_count"] for r in rows)
+    held = [r for r in rows if r["bucket_count"] == count and r["bucket"] is not None]
+    return Layout(count, {r["bucket"]: f"{r['folder']}/{BUCKET}={r['bucket']}" for r in held})
 
 
 def read_keyed(
@@ -85,8 +84,8 @@ def read_keyed(
     return spark.read.schema(schema).parquet(*folders)
 
 
-def choose_bucket_count(df: DataFrame) -> int:
-    return max(1, min(MAX_BUCKETS, math.ceil(df.count() / ROWS_PER_BUCKET)))
+def choose_bucket_count(rows: int) -> int:
+    return max(1, math.ceil(rows / ROWS_PER_BUCKET))
 
 
 def write_buckets(df: DataFrame, root: str, batch_id: int, buckets: list[int], bucket_count: int) -> None:
@@ -109,7 +108,7 @@ def seed(df: DataFrame, root: str, keys: list[str], batch_id: int = -1, bucket_c
     meanwhile."""
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        count = bucket_count or choose_bucket_count(df)
+        count = bucket_count or choose_bucket_count(df.count())
         tagged = df.withColumn(BUCKET, bucket_of(keys, count))
         held = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
         write_buckets(tagged, root, batch_id, held, count)
@@ -151,6 +150,13 @@ def upsert(
             seed(merge(spark.createDataFrame([], schema), batch), root, keys, batch_id)
             return
         count = current_layout.bucket_count
+        everything = read_keyed(spark, root, schema, known=current_layout)
+        wanted = choose_bucket_count(everything.count() + batch.count())  # Parquet footers hold the count
+        if wanted >= 2 * count:
+            # Doubling at least, so that all such rewrites together cost no
+            # more than writing the table twice.
+            seed(merge(everything, batch), root, keys, batch_id, wanted)
+            return
         tagged = batch.withColumn(BUCKET, bucket_of(keys, count))
         # At most one small integer per bucket: safe to bring to the driver.
         touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())

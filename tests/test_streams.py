@@ -133,3 +133,15 @@ def test_replayed_batch_changes_nothing(spark, odd, scratch_dir):
     SO.apply_batch_to_state(spark, second, root, 1)
     SO.apply_batch_to_state(spark, first, root, 0)
     _same(SO.current_replica(spark, orders, root), C.apply_order_changes(orders, feed))
+
+
+def test_keyed_table_grows_its_buckets(spark, scratch_dir, monkeypatch):
+    from emporium.streaming import keyed_table as K
+
+    monkeypatch.setattr(K, "ROWS_PER_BUCKET", 100)
+    root, schema, merge = f"{scratch_dir}/table", "k long, v long", K.replace_by_key(["k"])
+    for batch_id, (first, end, v) in enumerate([(0, 3, 0), (2, 1000, 1), (990, 1010, 2)]):
+        K.upsert(spark, spark.range(first, end).selectExpr("id AS k", f"CAST({v} AS bigint) AS v"), root, ["k"], schema, merge, batch_id)
+    assert K.layout(spark, root).bucket_count == 11  # the second batch saw 3 and 998 rows
+    got = {r["k"]: r["v"] for r in K.read_keyed(spark, root, schema).collect()}
+    assert got == {k: 0 if k < 2 else 1 if k < 990 else 2 for k in range(1010)}
