@@ -157,14 +157,19 @@ def weight_table(landmarks: list[str], weights: np.ndarray) -> np.ndarray:
 def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float) -> np.ndarray:
     """A linear support vector machine with squared hinge loss, by Newton steps
     on the examples inside the margin; the last coefficient is the bias."""
-    x = np.c_[x, np.ones(len(x))]
-    ridge = np.eye(x.shape[1]) * penalty
+    ridge = np.eye(x.shape[1] + 1) * penalty
     ridge[-1, -1] = 1e-6
-    w, inside = np.zeros(x.shape[1]), np.ones(len(x), bool)
+    w, inside = np.zeros(x.shape[1] + 1), np.ones(len(x), bool)
     for _ in range(30):
-        xi, ci = x[inside], weight[inside, None]
-        w = np.linalg.solve(ridge + xi.T @ (xi * ci), xi.T @ (ci[:, 0] * y[inside]))
-        now = y * (x @ w) < 1
+        square, right = ridge.copy(), np.zeros(len(w))
+        for k in range(0, len(x), 2000):  # in blocks, so that no copy of x is made
+            own = inside[k : k + 2000]
+            xi, ci = x[k : k + 2000][own], weight[k : k + 2000][own]
+            xi = np.c_[xi, np.ones(len(xi))]
+            square += xi.T @ (xi * ci[:, None])
+            right += xi.T @ (ci * y[k : k + 2000][own])
+        w = np.linalg.solve(square, right)
+        now = y * (x @ w[:-1].astype(x.dtype) + w[-1]) < 1
         if (now == inside).all():
             break
         inside = now
@@ -231,6 +236,7 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     witnesses = Counter()
     for b in bad_bags:
         witnesses.update(sorted(b, key=lambda w: (-guess(w), w))[:4])
+    del in_bad, in_clean
 
     common = [w for w, _ in clean.most_common(4000)]
     rare = single_words(sorted(clean.keys() - set(common)))
@@ -246,7 +252,7 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
         is_bad = np.array([w in witnesses for w in words])
         counts = np.array([witnesses[w] if bad else min(clean[w], 20) for w, bad in zip(words, is_bad)], float)
         counts[is_bad] *= 0.5 * counts[~is_bad].sum() / counts[is_bad].sum()
-        w = fit_svm(kernel_rows(words, landmarks) @ root, np.where(is_bad, 1.0, -1.0), counts / counts.mean(), 1.0)
+        w = fit_svm(kernel_rows(words, landmarks) @ root.astype(np.float32), np.where(is_bad, 1.0, -1.0), counts / counts.mean(), 1.0)
         model = ToxicityModel(weight_table(landmarks, root @ w[:-1]), float(w[-1]), constant)
         # Next: the words by which the machine would tell the toxic documents.
         witnesses = Counter()
