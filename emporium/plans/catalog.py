@@ -147,6 +147,11 @@ def customer_segments(spark: SparkSession, location: str) -> DataFrame:
     return R.customer_segments(_models(spark, location).mart_customer_summary)
 
 
+def lapsed_customers(spark: SparkSession, location: str) -> DataFrame:
+    m = _models(spark, location)
+    return R.lapsed_customers(m.mart_customer_summary, m.stg_orders)
+
+
 def top_customers(spark: SparkSession, location: str) -> DataFrame:
     return R.top_customers(_models(spark, location).mart_customer_summary, 10)
 
