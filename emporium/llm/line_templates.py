@@ -15,7 +15,9 @@ lines, which copies mostly share and unrelated documents do not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.session import store
@@ -41,13 +43,24 @@ def with_template_keys(lines: DataFrame) -> DataFrame:
     Lines of too few tokens have no keys."""
     digits = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"[^\s0-9]*+[0-9]\S*+", "<*>")).otherwise(F.col("line"))
     kept = [c for c in lines.columns if c != "line"]
-    tokens = lines.select(*kept, F.split(digits, " ").alias("tokens")).select("*", F.size("tokens").alias("size"))
-    quarter = F.greatest(F.ceil(F.col("size") / 4).cast("int"), F.lit(1))
-    parts = [F.xxhash64(F.slice("tokens", quarter * k + 1, quarter)).alias(f"part{k}") for k in range(4)]
-    hashed = tokens.select(*kept, "size", F.xxhash64("size", F.slice("tokens", 1, LEADING_TOKENS)).alias("lead"), *parts)
-    whole = F.xxhash64(F.lit(4), "lead", *[f"part{k}" for k in range(4)])
-    opened = [F.xxhash64(F.lit(k), "lead", *[f"part{i}" for i in range(4) if i != k]) for k in range(4)]
-    keys = F.when(F.col("size") >= OPEN_FROM_TOKENS, F.array(whole, *opened)).when(F.col("size") >= MIN_TOKENS, F.array(whole))
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    sized = lines.select(*kept, digits.alias("line")).select("*", (spaces + 1).alias("size"))
+    # The parts are cut out of the line as text, which spares an array of tokens.
+    first = lambda text, n: F.call_function("substring_index", text, F.lit(" "), n)
+    quarter = F.ceil(F.col("size") / 4).cast("int")
+    halves = sized.select(
+        *kept, "size", "line", quarter.alias("quarter"),
+        first(F.col("line"), 2 * quarter).alias("left"), first(F.col("line"), 2 * quarter - F.col("size")).alias("right"),
+    )
+    parts = [first(F.col("left"), F.col("quarter")), first(F.col("left"), -F.col("quarter")),
+             first(F.col("right"), F.col("quarter")), first(F.col("right"), 3 * F.col("quarter") - F.col("size"))]
+    # A template's key is the exclusive or of its parts' hashes, each with its place.
+    hashed = halves.select(
+        *kept, "size", F.xxhash64("size", "line").alias("whole"), F.xxhash64("size", F.substring_index("left", " ", LEADING_TOKENS)).alias("lead"),
+        *[F.xxhash64(p, F.lit(k)).alias(f"part{k}") for k, p in enumerate(parts)],
+    )
+    without = [reduce(Column.bitwiseXOR, [F.col(f"part{i}") for i in range(4) if i != k], F.col("lead")) for k in range(4)]
+    keys = F.when(F.col("size") >= OPEN_FROM_TOKENS, F.array("whole", *without)).when(F.col("size") >= MIN_TOKENS, F.array("whole"))
     return hashed.select(*kept, "size", keys.alias("keys"))
 
 
@@ -56,7 +69,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     every document that has some."""
     family = F.array_min(F.transform("lines", lambda x: F.xxhash64(F.substring(x, 1, FAMILY_CHARACTERS))))
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.split(F.col("text").cast("string"), "\n").alias("lines"))
-    parsed = store(with_template_keys(texts.select("doc_id", family.alias("family"), F.posexplode("lines").alias("at", "line"))), "line-templates")
+    parsed = store(with_template_keys(texts.select("doc_id", family.alias("family"), F.posexplode_outer("lines").alias("at", "line"))), "line-templates")
     keyed = parsed.withColumn("key", F.explode("keys"))
     # Two steps, so that one template with a third of all lines is spread out.
     recurring = (
