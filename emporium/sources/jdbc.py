@@ -25,6 +25,13 @@ def hex_key_predicates(column: str) -> list[str]:
     return preds
 
 
+def key_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict) -> tuple[int, int]:
+    """The smallest and largest value of a numeric key; zeros for an empty table."""
+    query = f"(SELECT min({column}) AS low, max({column}) AS high FROM {table}) bounds"
+    low, high = spark.read.jdbc(url, query, properties=properties).first()
+    return (0, 0) if low is None else (int(low), int(high))
+
+
 def extract_jdbc(
     spark: SparkSession,
     url: str,
@@ -33,10 +40,14 @@ def extract_jdbc(
     num_partitions: int = 16,
     bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Read one source table in parallel partitions with its declared columns."""
+    """Read one source table in parallel partitions with its declared columns.
+
+    Without ``bounds``, those of a numeric key are read from the table first.
+    """
     spec = SOURCES_BY_NAME[table]
     props = dict(properties or {})
-    if spec.identity and bounds is not None:
+    if spec.identity:
+        bounds = bounds or key_bounds(spark, url, table, spec.identity, props)
         df = spark.read.jdbc(
             url,
             table,
