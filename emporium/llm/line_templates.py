@@ -8,9 +8,11 @@ recurs across unrelated documents is boilerplate or a copied passage: its lines
 are dropped everywhere but in the document with the smallest id, so no text is
 lost altogether.
 
-Copies of one document repeat its lines too, but that is no boilerplate.
-Documents therefore count by family, the least hash among the openings of their
-lines, which copies mostly share and unrelated documents do not.
+Copies of one document repeat its lines too, but that is no boilerplate.  A
+document counts as copied if less than a seventh of it is its own, for two such
+documents share three quarters of their text.  Each of n copies counts as one
+nth of a source, so a group of copies counts once, however large it is, and a
+page with text of its own counts fully, however many lines it shares.
 """
 
 from __future__ import annotations
@@ -26,15 +28,14 @@ from emporium.session import store
 LEADING_TOKENS = 2
 #: Shorter lines are only compared as a whole.
 OPEN_FROM_TOKENS = 12
-#: Families in which a long line's template recurs before it is dropped.  Short
+#: Sources in which a long line's template recurs before it is dropped.  Short
 #: lines may agree by chance and need more; shorter ones than MIN_TOKENS stay.
 LONG_LINE_TOKENS = 20
-LONG_LINE_FAMILIES = 3
-SHORT_LINE_FAMILIES = 50
+LONG_LINE_SOURCES = 3
+SHORT_LINE_SOURCES = 50
 MIN_TOKENS = 3
-#: Lines of a template for each family at most; more mean copied documents.
-LINES_PER_FAMILY = 3
-FAMILY_CHARACTERS = 12
+#: A document with a smaller share of text of its own is a copy.
+OWN_SHARE = 1 / 7
 
 
 def with_template_keys(lines: DataFrame) -> DataFrame:
@@ -64,22 +65,37 @@ def with_template_keys(lines: DataFrame) -> DataFrame:
     return hashed.select(*kept, "size", keys.alias("keys"))
 
 
+def copied_documents(parsed: DataFrame, shared: DataFrame) -> DataFrame:
+    """``doc_id`` of copied documents, and ``surplus``, what each of them counts
+    less than one source.  Its copies are as many as the documents that have the
+    rarest seventh of its shared text."""
+    lines = shared.groupBy("doc_id", "at").agg(F.max("size").alias("size"), F.max("documents").alias("documents"))
+    common = lines.groupBy("doc_id").agg(F.sum("size").alias("common"), F.percentile("documents", F.lit(OWN_SHARE), F.col("size")).alias("copies"))
+    whole = parsed.where("keys IS NOT NULL").groupBy("doc_id").agg(F.sum("size").alias("tokens"))
+    return common.join(whole, "doc_id").where(F.col("tokens") - F.col("common") < OWN_SHARE * F.col("tokens")).select("doc_id", (1 - 1 / F.col("copies")).alias("surplus"))
+
+
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``dropped``, the sorted positions of the lines to drop, of
     every document that has some."""
-    family = F.array_min(F.transform("lines", lambda x: F.xxhash64(F.substring(x, 1, FAMILY_CHARACTERS))))
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.split(F.col("text").cast("string"), "\n").alias("lines"))
-    parsed = store(with_template_keys(texts.select("doc_id", family.alias("family"), F.posexplode_outer("lines").alias("at", "line"))), "line-templates")
+    parsed = store(with_template_keys(texts.select("doc_id", F.posexplode_outer("lines").alias("at", "line"))), "line-templates")
     keyed = parsed.withColumn("key", F.explode("keys"))
     # Two steps, so that one template with a third of all lines is spread out.
-    recurring = (
-        keyed.groupBy("key", "family").agg(F.count("*").alias("lines"), F.max("size").alias("size"), F.min("doc_id").alias("first_id"))
-        .groupBy("key").agg(F.count("*").alias("families"), F.sum("lines").alias("lines"), F.max("size").alias("size"), F.min("first_id").alias("first_id"))
-        .where(F.col("families") >= F.when(F.col("size") >= LONG_LINE_TOKENS, LONG_LINE_FAMILIES).otherwise(SHORT_LINE_FAMILIES))
-        .where(F.col("lines") <= LINES_PER_FAMILY * F.col("families"))
+    templates = (
+        keyed.groupBy("key", "doc_id").agg(F.max("size").alias("size"))
+        .groupBy("key").agg(F.count("*").alias("documents"), F.max("size").alias("size"), F.min("doc_id").alias("first_id"))
+        .where("documents > 1")
+    )
+    shared = store(keyed.select("doc_id", "at", "key").join(templates, "key"), "shared-lines")
+    needed = F.when(F.col("size") >= LONG_LINE_TOKENS, LONG_LINE_SOURCES).otherwise(SHORT_LINE_SOURCES)
+    frequent = shared.where(F.col("documents") >= needed)
+    surplus = (
+        frequent.select("key", "doc_id").distinct().join(copied_documents(parsed, shared), "doc_id")
+        .groupBy("key").agg(F.round(F.sum("surplus"), 3).alias("surplus"))
     )
     return (
-        keyed.select("doc_id", "at", "key").join(recurring.select("key", "first_id"), "key")
+        frequent.join(surplus, "key", "left").where(F.col("documents") - F.coalesce("surplus", F.lit(0)) >= needed)
         .where("NOT doc_id <=> first_id").groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("dropped"))
     )
 

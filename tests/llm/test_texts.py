@@ -121,6 +121,20 @@ def test_recurring_lines(spark):
     assert (got[21]["text"], got[22]["text"], got[22]["n_dropped"]) == (None, "", 0)
 
 
+def test_recurring_lines_of_crowded_sources(spark):
+    """Pages made up for the test: most lines of a source are shared, and one
+    template stands many times on each page.  Copies of a page keep their lines."""
+    line = lambda seed: " ".join(prose(seed, 25).split())
+    menu, entry = [line(500 + i) for i in range(8)], "entry {} of the list that every page of this source repeats for each of its many readers who may want to look at it"
+    texts = {i: "\n".join([*menu, *[entry.format(k) for k in range(6)], *[line(1000 + 10 * i + k) for k in range(4)]]) for i in range(12)}
+    article = [line(5000 + i) for i in range(20)]
+    texts |= {100 + i: "\n".join([*article[:i], line(6000 + i), *article[i + 1 :]]) for i in range(20)}
+    got = by_id(line_templates.drop_recurring_lines(spark.createDataFrame([(i, t, None, None) for i, t in texts.items()], SCHEMA)))
+    assert got[0]["text"] == texts[0]
+    assert all(got[i]["text"] == "\n".join(texts[i].split("\n")[-4:]) for i in range(1, 12))
+    assert all(got[i]["text"] == texts[i] for i in range(100, 120))
+
+
 def test_backoff_scores(docs):
     import math
 
