@@ -6,10 +6,13 @@ partitioned by hash: every document sends its pairs to their partitions, each
 partition counts what arrives, looks the pairs up, and returns a sum for each
 document.  The sums are added up by document.
 
-Single words are counted first, in a table of fixed size in which rare words
-may share an entry, so a word never counts less than it should.  A second such
-table finds the few pairs that make up more than HOT_SHARE of the corpus; they
-are scored from it at once, as one partition would have to hold them all.
+Single words are counted exactly, too.  The counts of frequent words, which are
+few at any corpus size, go to every task.  A rare word's count is added last, by
+a join: each partition of pairs says how often a document's score needs it.
+
+A small table in which pairs share entries names the pairs that may make up more
+than HOT_SHARE of the corpus.  These are counted exactly and scored at once, as
+one partition would have to hold them all.
 """
 
 from __future__ import annotations
@@ -22,29 +25,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.words import FOLDED_CODES, blocks, find_words, window_hashes, windows_within, word_hashes
+from emporium.session import store
 
 BACKOFF = np.log(0.4)
+#: Entries of the table that names hot pairs.
 ENTRIES = 1 << 19
+#: Words whose counts go to every task, at most.
+FREQUENT_WORDS = 1 << 20
 CHUNKS = 32
 HOT_SHARE = 1e-4
 #: Pairs that occur less often are no burden for a partition.
 HOT_COUNT = 10_000
 LEAST_COUNT = 2
-#: Pairs in a partition, on average; a pair takes ten bytes.
+#: Pairs in a partition, on average; a pair takes 26 bytes.
 PAIRS_PER_PART = 2_000_000
 
 
-def count_entries(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The corpus counts of words and of pairs, by table entry."""
+def count_entries(texts: DataFrame) -> np.ndarray:
+    """The corpus counts of pairs, by table entry."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, ENTRIES), np.uint32)
+        total = np.zeros(ENTRIES, np.int64)
         for batch in batches:
             for block in blocks(batch.column(1)):
                 words = find_words(block)
                 hashes = word_hashes(block, words, FOLDED_CODES)
-                for k, found in enumerate((hashes, window_hashes(hashes, 2)[windows_within(words, 2)])):
-                    np.add.at(total[k], (found % np.uint64(ENTRIES)).astype(np.int64), 1)
+                pairs = window_hashes(hashes, 2)[windows_within(words, 2)]
+                np.add.at(total, (pairs % np.uint64(ENTRIES)).astype(np.int64), 1)
         parts = total.reshape(CHUNKS, -1)
         yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["chunk", "counts"])
 
@@ -52,17 +59,68 @@ def count_entries(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts.as_py(), np.uint32).astype(np.int64)
+                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts.as_py(), np.int64)
         if sums:
             yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["chunk", "counts"])
 
     schema = "chunk int, counts binary"
     rows = texts.mapInArrow(count, schema).repartition(CHUNKS, "chunk").mapInArrow(add, schema).collect()
-    total = np.zeros((CHUNKS, 2 * ENTRIES // CHUNKS), np.int64)
+    total = np.zeros((CHUNKS, ENTRIES // CHUNKS), np.int64)
     for r in rows:
         total[r["chunk"]] = np.frombuffer(r["counts"], np.int64)
-    words, pairs = total.reshape(2, ENTRIES)
-    return words, pairs
+    return total.ravel()
+
+
+def count_exactly(texts: DataFrame, named: np.ndarray) -> DataFrame:
+    """``hash`` and ``n`` of every word, and, where ``is_pair``, of the pairs in
+    the ``named`` table entries."""
+    shipped = texts.sparkSession.sparkContext.broadcast(named)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gathered = ([], [])
+            for block in blocks(batch.column(1)):
+                words = find_words(block)
+                hashes = word_hashes(block, words, FOLDED_CODES)
+                pairs = window_hashes(hashes, 2)[windows_within(words, 2)]
+                gathered[0].append(hashes)
+                gathered[1].append(pairs[shipped.value[(pairs % np.uint64(ENTRIES)).astype(np.int64)]])
+            for is_pair, found in enumerate(gathered):
+                if found:
+                    values, counts = np.unique(np.concatenate(found), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), is_pair, bool)), pa.array(values.view(np.int64)), pa.array(counts)], ["is_pair", "hash", "n"])
+
+    return texts.mapInArrow(count, "is_pair boolean, hash long, n long").groupBy("is_pair", "hash").agg(F.sum("n").alias("n"))
+
+
+def rare_count(words: DataFrame, total: int) -> int:
+    """The least count that at most FREQUENT_WORDS words exceed."""
+    limit = total // FREQUENT_WORDS  # so few words exceed this in any corpus
+    sizes = dict(words.where(F.col("n") <= limit + 1).groupBy("n").count().collect())
+    room = FREQUENT_WORDS - words.where(F.col("n") > limit + 1).count()
+    for n in range(limit + 1, 0, -1):
+        room -= sizes.get(n, 0)
+        if room < 0:
+            return n
+    return 0
+
+
+def collect_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes, and the logarithms of their counts."""
+    table = counts.select("hash", "n").toArrow()
+    hashes, n = table.column(0).to_numpy().view(np.uint64), table.column(1).to_numpy()
+    order = np.argsort(hashes)
+    return hashes[order], np.log(n[order])
+
+
+def find_logs(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes are in the table, and their values, zero for the others."""
+    known, logs = table
+    if not len(known):
+        return np.zeros(len(hashes), bool), np.zeros(len(hashes))
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    found = known[at] == hashes
+    return found, np.where(found, logs[at], 0)
 
 
 def backoff_scores(docs: DataFrame) -> DataFrame:
@@ -73,73 +131,96 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     ``doc_id`` are scored together; null ids are taken as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    words, pairs = count_entries(texts)
-    total = max(1, int(words.sum()))
-    parts = max(1, -(-int(pairs.sum()) // PAIRS_PER_PART))
-    hot = np.where(pairs > max(HOT_COUNT, HOT_SHARE * total), np.log(np.maximum(pairs, 1)), 0).astype(np.float32)
-    shipped = docs.sparkSession.sparkContext.broadcast((np.log(np.maximum(words, 1)).astype(np.float32), hot))
+    entries = count_entries(texts)
+    n_pairs = int(entries.sum())
+    parts = max(1, -(-n_pairs // PAIRS_PER_PART))
+    least_hot = max(HOT_COUNT, int(HOT_SHARE * n_pairs))
+    counts = store(count_exactly(texts, entries > least_hot), "word-counts")
+    words = counts.where("NOT is_pair")
+    total = words.agg(F.sum("n")).first()[0] or 1
+    is_frequent = F.col("n") > rare_count(words, total)
+    shipped = docs.sparkSession.sparkContext.broadcast((collect_counts(words.where(is_frequent)), collect_counts(counts.where("is_pair").where(F.col("n") > least_hot))))
     null_id = np.iinfo(np.int64).min
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of a part, its documents, how many pairs each has, the pairs'
-        hashes, and what a seen pair adds beside its count.  Parts below zero
-        hold what is known without pair counts: word numbers and sums."""
-        logs, hot_logs = shipped.value
+        hashes, what a seen pair adds beside its count, and the pairs' first and
+        second words where these are rare, else zero.  Parts below zero hold what
+        is known without pair counts: word numbers, sums, and rare first words."""
+        frequent, hot = shipped.value
         for batch in batches:
             ids = batch.column(0).fill_null(null_id).to_numpy(zero_copy_only=False)
             gathered = []
-            sums, sizes = np.zeros(len(ids)), np.zeros(len(ids), np.int64)
+            sums, sizes, opening = np.zeros(len(ids)), np.zeros(len(ids), np.int64), np.zeros(len(ids), np.uint64)
             for block in blocks(batch.column(1)):
                 found = find_words(block)
                 hashes = word_hashes(block, found, FOLDED_CODES)
-                own = logs[(hashes % np.uint64(ENTRIES)).astype(np.int64)]
+                is_known, own = find_logs(frequent, hashes)
+                rare = np.where(is_known, np.uint64(0), hashes)
                 at = windows_within(found, 2)
                 pair = window_hashes(hashes, 2)[at]
                 score = own - np.log(total)
                 score[at + 1] += BACKOFF
                 gain = -own[at] - score[at + 1]
-                known = hot_logs[(pair % np.uint64(ENTRIES)).astype(np.int64)]
-                is_hot = known > 0
+                is_hot, known = find_logs(hot, pair)
+                is_hot &= is_known[at] & is_known[at + 1]
                 score[at[is_hot] + 1] += (known + gain)[is_hot]
                 rows = slice(block.first_row, block.first_row + block.size)
                 sums[rows] = np.bincount(found.text, score, block.size)
                 sizes[rows] = np.diff(found.first)
+                filled = np.flatnonzero(np.diff(found.first))
+                opening[block.first_row + filled] = rare[found.first[filled]]
                 rest = ~is_hot
-                gathered.append((found.text[at[rest]] + block.first_row, pair[rest], gain[rest].astype(np.float16)))
-            yield make_batch([-1 - int(ids[0]) % parts] if len(ids) else [], [(ids, sizes, sums, sizes[:0])])
+                gathered.append((found.text[at[rest]] + block.first_row, pair[rest], gain[rest].astype(np.float16), rare[at[rest]], rare[at[rest] + 1]))
+            yield make_batch([-1 - int(ids[0]) % parts] if len(ids) else [], [(ids, sizes, sums, sizes[:0], sizes[:0], opening)])
             if not gathered:
                 continue
-            text, pair, gain = (np.concatenate(x) for x in zip(*gathered))
+            text, pair, gain, first_word, second_word = (np.concatenate(x) for x in zip(*gathered))
             part = ((pair >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
-            text, pair, gain, part = text[order], pair[order], gain[order], part[order]
+            text, pair, gain, first_word, second_word, part = (x[order] for x in (text, pair, gain, first_word, second_word, part))
             edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else np.zeros(1, np.int64)
             for k in range(0, len(edges) - 1, 16):
                 rows = []
                 for a, b in zip(edges[k : k + 16], edges[k + 1 : k + 17]):
                     first = np.flatnonzero(np.r_[True, text[a + 1 : b] != text[a : b - 1]])
-                    rows.append((ids[text[a + first]], np.diff(np.r_[first, b - a]), pair[a:b], gain[a:b]))
+                    rows.append((ids[text[a + first]], np.diff(np.r_[first, b - a]), pair[a:b], gain[a:b], first_word[a:b], second_word[a:b]))
                 yield make_batch(part[edges[k : k + 16][: len(rows)]].tolist(), rows)
 
     def look_up(key: tuple, table: pa.Table) -> pa.Table:
-        """Count a part's pairs and sum each document's seen ones."""
+        """Count a part's pairs and sum each document's seen ones.  Rows with a
+        ``word`` say how many times the logarithm of its count is to be added."""
+        is_known = key[0].as_py() < 0
         columns = [[np.frombuffer(v.as_py(), kind) for v in table.column(i + 1)] for i, kind in
-                   enumerate((np.int64, np.int64, np.float64 if key[0].as_py() < 0 else np.uint64, np.float16))]
-        ids, sizes, pair, gain = (np.concatenate(c) for c in columns)
-        if key[0].as_py() < 0:
-            return pa.table({"doc_id": ids, "n_words": sizes, "score": pair})
-        _, index, counts = np.unique(pair, return_inverse=True, return_counts=True)
-        counts = counts[index]
-        value = np.where(counts >= LEAST_COUNT, np.log(counts) + gain, 0)
-        documents, row = np.unique(ids, return_inverse=True)
-        return pa.table({"doc_id": documents, "n_words": np.zeros(len(documents), np.int64), "score": np.bincount(np.repeat(row, sizes), value, len(documents))})
-
-    sent = texts.mapInArrow(send, "part long, ids binary, sizes binary, pairs binary, gains binary")
-    sums = sent.groupBy("part").applyInArrow(look_up, "doc_id long, n_words long, score double")
-    by_doc = sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("score"))
+                   enumerate((np.int64, np.int64, np.float64 if is_known else np.uint64, np.float16, np.int64, np.int64))]
+        ids, sizes, pair, gain, first_word, second_word = (np.concatenate(c) for c in columns)
+        if is_known:
+            documents, n_words, score = ids, sizes, pair
+            owed = [(ids, second_word, 1)]
+        else:
+            _, index, counts = np.unique(pair, return_inverse=True, return_counts=True)
+            counts = counts[index]
+            seen = counts >= LEAST_COUNT
+            value = np.where(seen, np.log(counts) + gain, 0)
+            documents, row = np.unique(ids, return_inverse=True)
+            n_words, score = np.zeros(len(documents), np.int64), np.bincount(np.repeat(row, sizes), value, len(documents))
+            of_pair = np.repeat(ids, sizes)
+            owed = [(of_pair[seen], first_word[seen], -1), (of_pair[~seen], second_word[~seen], 1)]
+        made = [pa.table({"doc_id": documents, "n_words": n_words, "score": score, "word": np.zeros(len(documents), np.int64), "times": np.zeros(len(documents), np.int64)})]
+        for of, word, times in owed:
+            of, word = of[word != 0], word[word != 0]
+            made.append(pa.table({"doc_id": of, "n_words": np.zeros(len(of), np.int64), "score": np.zeros(len(of)), "word": word, "times": np.full(len(of), times, np.int64)}))
+        return pa.concat_tables(made)
+
+    sent = texts.mapInArrow(send, "part long, ids binary, sizes binary, pairs binary, gains binary, firsts binary, seconds binary")
+    found = sent.groupBy("part").applyInArrow(look_up, "doc_id long, n_words long, score double, word long, times long")
+    sums = store(found.groupBy("doc_id", "word").agg(*[F.sum(c).alias(c) for c in ("n_words", "score", "times")]), "backoff-sums")
+    rare = sums.where("word != 0 AND times != 0").join(words.where(~is_frequent).select(F.col("hash").alias("word"), "n"), "word")
+    every = sums.where("word = 0").select("doc_id", "n_words", "score").unionByName(rare.select("doc_id", "n_words", (F.col("times") * F.log("n")).alias("score")))
+    by_doc = every.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("score"))
     return by_doc.select(F.when(F.col("doc_id") != null_id, F.col("doc_id")).alias("doc_id"), "n_words", (F.col("score") / F.nullif("n_words", F.lit(0))).alias("score"))
 
 
 def make_batch(parts: list[int], rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    columns = [pa.array([r[i].tobytes() for r in rows[: len(parts)]], pa.binary()) for i in range(4)]
-    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), *columns], ["part", "ids", "sizes", "pairs", "gains"])
+    columns = [pa.array([r[i].tobytes() for r in rows[: len(parts)]], pa.binary()) for i in range(6)]
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), *columns], ["part", "ids", "sizes", "pairs", "gains", "firsts", "seconds"])

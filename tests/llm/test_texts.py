@@ -154,6 +154,13 @@ def test_backoff_scores(docs):
         assert got[i]["score"] == pytest.approx(sum(logs) / len(logs), abs=0.01)
 
 
+def test_backoff_scores_with_more_words_than_entries(docs, monkeypatch):
+    monkeypatch.setattr(backoff, "ENTRIES", 64)
+    monkeypatch.setattr(backoff, "FREQUENT_WORDS", 64)
+    monkeypatch.setattr(backoff, "HOT_COUNT", 3)
+    test_backoff_scores(docs)
+
+
 def test_quality(spark, docs):
     df, texts = docs
     shouting = spark.createDataFrame([(100 + i, " ".join(f"{w.upper()}!!" for w in prose(i, 80).split()), None, None) for i in range(10)], SCHEMA)
