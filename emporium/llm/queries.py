@@ -12,7 +12,9 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import backoff, bpe, conversations, decontamination, line_templates, near_duplicates, quality, token_shards, toxicity, warc
+from emporium.llm import (
+    backoff, bpe, conversations, decontamination, lexical_search, line_templates, near_duplicates, neighbours, quality, token_shards, toxicity, warc,
+)
 from emporium.session import scratch_location
 
 
@@ -103,3 +105,13 @@ def quality_ratio(spark: SparkSession, location: str) -> DataFrame:
 def backoff_scores(spark: SparkSession, location: str) -> DataFrame:
     """How predictable each document is to a language model of the corpus."""
     return backoff.backoff_scores(read_table(spark, location, "documents"))
+
+
+def ranked_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, by its terms."""
+    return lexical_search.search(read_table(spark, location, "documents"), read_table(spark, location, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    return neighbours.nearest_neighbours(read_table(spark, location, "embeddings"), F.col("vec_id") % 100 == 0)

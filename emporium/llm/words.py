@@ -90,8 +90,9 @@ class Words:
     first: np.ndarray
 
 
-def find_words(block: Block) -> Words:
-    inside = ~IS_SPACE[block.data]
+def find_words(block: Block, separators: np.ndarray = IS_SPACE) -> Words:
+    """The runs of bytes that are no separators, which are given by byte value."""
+    inside = ~separators[block.data]
     n = len(inside)
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
