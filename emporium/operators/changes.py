@@ -1,15 +1,14 @@
-"""Replication change feed: latest versions, apply, diff and status history.
+"""Replication change feeds: latest versions, apply, diff and status history.
 
-The latest version of each order is picked with ``max_by`` over
-``(synced_at, is_deleted)``, an aggregate Spark combines inside each task
-before shuffling, so an order with very many versions never lands whole in
-one place; ties on ``synced_at`` resolve to the deletion.
+The latest version of each key is picked with ``max_by`` over ``synced_at``, an
+aggregate Spark combines inside each task before shuffling, so a key with very
+many versions never lands whole in one place; ties resolve to the deletion.  One
+full outer join with the table then says, for each key, what its row was and what
+it becomes; the updated table and the list of differences are both read off it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,52 +16,85 @@ from emporium.functions import clean_lower
 from emporium.operators.sequences import ordered_scan
 from emporium.schemas import ORDER_COLUMN_NAMES
 
+ORDER_KEY = ("order_id",)
+
 
-def latest_versions(changes: DataFrame, key: str = "order_id") -> DataFrame:
+def latest_versions(changes: DataFrame, keys: tuple[str, ...] = ORDER_KEY) -> DataFrame:
     """One row per key: its version with the greatest ``synced_at``, a
     deletion winning ties; exact repeats are harmless.
 
     Remaining ties between different versions go to the greatest row
     content (nulls lowest), so the pick never depends on how the feed was
     split into files or batches."""
-    cols = [c for c in changes.columns if c != key]
+    cols = [c for c in changes.columns if c not in keys]
     rest = [c for c in cols if c not in ("synced_at", "is_deleted")]
-    picked = changes.groupBy(key).agg(
+    picked = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*cols), F.struct("synced_at", "is_deleted", *rest)).alias("_v")
     )
-    return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in cols])
+    return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
+
+
+def _matched(old: DataFrame, new: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``keys``, ``before`` and ``version``: the rows of both tables as structs,
+    null where a table lacks the key."""
+    o = old.select(*keys, F.struct(*old.columns).alias("before"))
+    n = new.select(*keys, F.struct(*new.columns).alias("version"))
+    return o.join(n, list(keys), "full_outer")
+
+
+def match_changes(target: DataFrame, changes: DataFrame, keys: tuple[str, ...] = ORDER_KEY) -> DataFrame:
+    """For each key of a table or its change feed: the keys, its row ``before``
+    and its row ``after`` the feed, as structs that are null where there is none."""
+    matched = _matched(target, latest_versions(changes, keys), keys)
+    version = F.struct(*[F.col(f"version.{c}").alias(c) for c in target.columns])
+    after = F.when(F.col("version").isNull(), F.col("before")).when(~F.col("version.is_deleted"), version)
+    return matched.select(*keys, "before", after.alias("after"))
+
+
+def rows_after(matched: DataFrame) -> DataFrame:
+    """The updated table."""
+    return matched.where(F.col("after").isNotNull()).select("after.*")
 
 
-def apply_changes(target: DataFrame, changes: DataFrame, key: str = "order_id") -> DataFrame:
+def differing(matched: DataFrame) -> DataFrame:
+    """The keys whose row changes; nulls compare equal, values exactly."""
+    return matched.where(~F.col("before").eqNullSafe(F.col("after")))
+
+
+def change_types(matched: DataFrame) -> DataFrame:
+    """The keys whose row changes, with ``change_type`` insert, delete or update."""
+    kind = F.when(F.col("before").isNull(), "insert").when(F.col("after").isNull(), "delete").otherwise("update")
+    return differing(matched).withColumn("change_type", kind).drop("before", "after")
+
+
+def apply_changes(target: DataFrame, changes: DataFrame, keys: tuple[str, ...] = ORDER_KEY) -> DataFrame:
     """The target with each changed key replaced by its latest version and
     deleted keys removed; keys absent from the feed keep their row.
     Applying the same feed twice gives the same rows."""
-    latest = latest_versions(changes, key)
-    columns = target.columns
-    kept = target.join(latest.select(key), key, "left_anti")
-    upserts = latest.where(~F.col("is_deleted")).select(*columns)
-    return kept.unionByName(upserts)
+    return rows_after(match_changes(target, changes, keys))
+
+
+def merge_versions(versions: DataFrame, changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The newest known version of every key: ``versions`` holds one for each key,
+    deletions included, and ``changes`` any number.  A null ``synced_at`` is older
+    than any other.  The result does not depend on the order in which changes are
+    merged, and merging some of them again has no effect."""
+    first = ("synced_at", "is_deleted")
+    ranked = F.struct(*first, *[c for c in versions.columns if c not in (*first, *keys)])
+    old = versions.select(*keys, ranked.alias("_old"))
+    new = latest_versions(changes.select(*versions.columns), keys).select(*keys, ranked.alias("_new"))
+    newest = old.join(new, list(keys), "full_outer").select(*keys, F.greatest("_old", "_new").alias("_v"))
+    return newest.select(*keys, "_v.*").select(*versions.columns)
 
 
 def apply_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_changes(orders.select(*ORDER_COLUMN_NAMES), changes)
 
 
-def snapshot_diff(old: DataFrame, new: DataFrame, keys: list[str] | tuple[str, ...] = ("order_id",)) -> DataFrame:
-    """``(keys..., change_type)`` for every key whose row differs: insert,
-    delete or update (nulls compare equal, values exactly)."""
-    keys = list(keys)
-    others = [c for c in old.columns if c not in keys]
-    o = old.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in others], F.lit(True).alias("_in_old"))
-    n = new.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in others], F.lit(True).alias("_in_new"))
-    joined = o.join(n, keys, "full_outer")
-    same = reduce(lambda a, b: a & b, [F.col(f"_old_{c}").eqNullSafe(F.col(f"_new_{c}")) for c in others], F.lit(True))
-    change = (
-        F.when(F.col("_in_old").isNull(), F.lit("insert"))
-        .when(F.col("_in_new").isNull(), F.lit("delete"))
-        .when(~same, F.lit("update"))
-    )
-    return joined.select(*keys, change.alias("change_type")).where(F.col("change_type").isNotNull())
+def snapshot_diff(old: DataFrame, new: DataFrame, keys: tuple[str, ...] = ORDER_KEY) -> DataFrame:
+    """``(keys..., change_type)`` for every key whose row differs between two
+    tables with the same columns."""
+    return change_types(_matched(old, new.select(*old.columns), keys).withColumnRenamed("version", "after"))
 
 
 def order_status_history(orders: DataFrame, changes: DataFrame, num_partitions: int | None = None) -> DataFrame:

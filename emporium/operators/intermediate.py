@@ -134,11 +134,12 @@ def items_with_product_rows(items: DataFrame, products_enriched: DataFrame) -> D
 
 
 def int_order_items_aggregated(items_enriched: DataFrame) -> DataFrame:
-    """Per order: item rows, distinct products and sellers, summed money."""
+    """Per order: item rows, distinct products and sellers, summed money.  Sets
+    count the distinct ones, as several distinct counts would multiply the rows."""
     return items_enriched.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
-        F.count_distinct("product_id").alias("distinct_product_count"),
-        F.count_distinct("seller_id").alias("distinct_seller_count"),
+        F.size(F.collect_set("product_id")).cast("long").alias("distinct_product_count"),
+        F.size(F.collect_set("seller_id")).cast("long").alias("distinct_seller_count"),
         F.sum("price").alias("total_product_value"),
         F.sum("freight_value").alias("total_freight_value"),
         F.sum("total_item_value").alias("total_order_item_value"),

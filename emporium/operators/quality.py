@@ -137,42 +137,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-# ---------------------------------------------------------------------------
-# Generic checks (each returns the failing rows)
-
-
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` is null."""
-    return df.where(F.col(column).isNull())
-
-
-def check_unique(df: DataFrame, column: str) -> DataFrame:
-    """Each non-null value of ``column`` occurring more than once, with its count."""
-    return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
-
-
-def check_accepted_values(df: DataFrame, column: str, values) -> DataFrame:
-    """Each non-null value outside ``values``, with its row count."""
-    return (
-        df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-
-
-def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-null ``column`` has no equal ``field`` in the parent."""
-    keys = parent.select(F.col(field).alias("_parent_key"))
-    return child.where(F.col(column).isNotNull()).join(
-        keys, child[column] == keys["_parent_key"], "left_anti"
-    )
-
-
 def reconcile_payment_totals(payments: DataFrame, orders_fact: DataFrame, tolerance=PAYMENT_TOLERANCE) -> DataFrame:
     """Payment orders whose fact total is missing or off by more than ``tolerance``.
 

@@ -10,6 +10,8 @@ back.  Model queries live in :mod:`emporium.plans.model_queries`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import analytics as A
@@ -17,12 +19,14 @@ from emporium.operators import approx as X
 from emporium.operators import changes as C
 from emporium.operators import graph as G
 from emporium.operators import ml as L
+from emporium.operators import planning as N
 from emporium.operators import quality as Q
 from emporium.operators import reports as R
 from emporium.operators import text as W
 from emporium.plans.models import ModelSet
 from emporium.plans.pipeline import build_marts as _build_marts
 from emporium.plans.pipeline import run_elt as _run_elt
+from emporium.plans.refresh import refresh_marts
 from emporium.session import scratch_location
 from emporium.sources import read_order_changes, read_sources
 from emporium.sources.load import load_sources as _load_sources
@@ -49,6 +53,14 @@ def build_marts(spark: SparkSession, location: str) -> DataFrame:
     return _build_marts(spark, location, scratch_location(spark, "marts")).counts
 
 
+def refresh_marts_after_sync(spark: SparkSession, location: str) -> DataFrame:
+    """Build the marts, apply the change feed of orders, and bring the marts up to
+    date by recomputing what the changes touch; the days whose sales change."""
+    root = scratch_location(spark, "marts")
+    _build_marts(spark, location, root)
+    return refresh_marts(spark, read_sources(spark, location), read_order_changes(spark, location), root)
+
+
 def run_elt(spark: SparkSession, location: str) -> DataFrame:
     """Load, build, test, publish on success; the 110 test results."""
     return _run_elt(spark, location, scratch_location(spark, "elt")).report
@@ -68,16 +80,21 @@ def source_validation_report(spark: SparkSession, location: str) -> DataFrame:
 # --- model tests ---------------------------------------------------------------
 
 
+def _tested_models(spark: SparkSession, location: str) -> ModelSet:
+    """The models with their marts written, but not published."""
+    return _build_marts(spark, location, scratch_location(spark, "marts"), publish_run=False).models.tested()
+
+
 def quality_report(spark: SparkSession, location: str) -> DataFrame:
-    return Q.quality_report(_models(spark, location).materialized())
+    return Q.quality_report(_tested_models(spark, location))
 
 
 def not_null_violations(spark: SparkSession, location: str) -> DataFrame:
-    return Q.not_null_violations(_models(spark, location).materialized())
+    return Q.not_null_violations(_tested_models(spark, location))
 
 
 def unique_violations(spark: SparkSession, location: str) -> DataFrame:
-    return Q.unique_violations(_models(spark, location).materialized())
+    return Q.unique_violations(_tested_models(spark, location))
 
 
 def accepted_values_violations(spark: SparkSession, location: str) -> DataFrame:
@@ -85,7 +102,7 @@ def accepted_values_violations(spark: SparkSession, location: str) -> DataFrame:
 
 
 def relationship_violations(spark: SparkSession, location: str) -> DataFrame:
-    return Q.relationship_violations(_models(spark, location).materialized())
+    return Q.relationship_violations(_tested_models(spark, location))
 
 
 def reconcile_payment_totals(spark: SparkSession, location: str) -> DataFrame:
@@ -108,8 +125,7 @@ def apply_order_changes(spark: SparkSession, location: str) -> DataFrame:
 
 def snapshot_diff_orders(spark: SparkSession, location: str) -> DataFrame:
     orders = read_source(spark, location, "market_orders")
-    new = C.apply_order_changes(orders, read_order_changes(spark, location))
-    return C.snapshot_diff(orders, new, ["order_id"])
+    return C.change_types(C.match_changes(orders, read_order_changes(spark, location)))
 
 
 def order_status_history(spark: SparkSession, location: str) -> DataFrame:
@@ -156,6 +172,20 @@ def top_customers(spark: SparkSession, location: str) -> DataFrame:
     return R.top_customers(_models(spark, location).mart_customer_summary, 10)
 
 
+def sales_by_city(spark: SparkSession, location: str) -> DataFrame:
+    return R.sales_by_city(_models(spark, location).int_orders_enriched)
+
+
+def daily_order_backlog(spark: SparkSession, location: str) -> DataFrame:
+    return N.daily_order_backlog(_models(spark, location).stg_orders)
+
+
+def category_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Items ordered per category in each week of the quarter from July 2018."""
+    m = _models(spark, location)
+    return N.demand_forecast(N.weekly_demand(m.stg_order_items, m.stg_orders, m.stg_products), dt.date(2018, 7, 2))
+
+
 # --- analyses ------------------------------------------------------------------------
 
 
@@ -300,14 +330,14 @@ def geo_kmeans_clusters(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_apply_order_changes(spark: SparkSession, location: str) -> DataFrame:
-    """Consume the change feed as a stream into the versioned replica."""
+    """Consume the change feed as a stream into the replica."""
     root = scratch_location(spark, "stream-replica")
     orders = read_source(spark, location, "market_orders")
     query = SO.start_apply_order_changes(
         spark, orders, stream_source_path(location, "order_changes"), f"{root}/replica", f"{root}/checkpoint"
     )
     query.awaitTermination()
-    return SO.current_replica(spark, orders, f"{root}/replica")
+    return SO.current_replica(spark, f"{root}/replica")
 
 
 def stream_order_changes_dedup(spark: SparkSession, location: str) -> DataFrame:
@@ -325,7 +355,7 @@ def stream_hourly_order_counts(spark: SparkSession, location: str) -> DataFrame:
         spark, stream_source_path(location, "market_orders"), f"{root}/table", f"{root}/checkpoint"
     )
     query.awaitTermination()
-    return _current_or_empty(spark, SA.read_hourly_order_counts(spark, f"{root}/table"), SA.HOURLY_SCHEMA)
+    return SA.read_hourly_order_counts(spark, f"{root}/table")
 
 
 def stream_low_review_alerts(spark: SparkSession, location: str) -> DataFrame:
@@ -335,11 +365,7 @@ def stream_low_review_alerts(spark: SparkSession, location: str) -> DataFrame:
         spark, stream_source_path(location, "order_reviews"), items, f"{root}/table", f"{root}/checkpoint"
     )
     query.awaitTermination()
-    return _current_or_empty(spark, SA.read_low_review_alerts(spark, f"{root}/table"), SA.ALERT_SCHEMA)
-
-
-def _current_or_empty(spark: SparkSession, current: DataFrame | None, schema: str) -> DataFrame:
-    return current if current is not None else spark.createDataFrame([], schema)
+    return SA.read_low_review_alerts(spark, f"{root}/table")
 
 
 def order_lifecycle_durations(spark: SparkSession, location: str) -> DataFrame:

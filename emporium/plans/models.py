@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.operators import intermediate as I
 from emporium.operators import marts as M
 from emporium.operators import staging as S
-from emporium.session import ensure_checkpoint_dir, run_concurrently
 from emporium.sources import read_sources
 
 STAGING = (
@@ -180,24 +179,12 @@ class ModelSet:
     def mart_product_category_performance(self) -> DataFrame:
         return M.mart_product_category_performance(self.model("fct_order_items"), self.model("dim_products"))
 
-    def materialized(
-        self,
-        stages: tuple[tuple[str, ...], ...] = (
-            ("int_order_items_aggregated", "int_order_payments_aggregated", "int_order_reviews_aggregated"),
-            ("int_order_items_enriched", "int_orders_enriched"),
-        ),
-    ) -> "ModelSet":
-        """A model set in which the models of ``stages`` are computed once and
-        checkpointed to the cluster's checkpoint folder, stage by stage (a
-        stage may read the previous ones); every model downstream reads the
-        checkpoints instead of recomputing the rollups and enrichment joins."""
-        ensure_checkpoint_dir(next(iter(self.raw.values())).sparkSession)
-        overrides = dict(self._overrides)
-        for names in stages:
-            base = ModelSet(self.raw, overrides)
-            frames = {name: base.model(name) for name in names}
-            overrides.update(run_concurrently({n: (lambda df=df: df.checkpoint(eager=True)) for n, df in frames.items()}))
-        return ModelSet(self.raw, overrides)
+    def tested(self) -> "ModelSet":
+        """The models as the data tests read them, once the facts are written: a
+        fact has the rows of the enriched model it is made from and all of its
+        tested columns, so it stands in for that model."""
+        facts = {"int_orders_enriched": "fct_orders", "int_order_items_enriched": "fct_order_items"}
+        return self.with_overrides({model: self._overrides[fact] for model, fact in facts.items()})
 
     def register_views(self, names: tuple[str, ...] = STAGING + INTERMEDIATE) -> None:
         """Expose models to SQL as temporary views, without storing them."""

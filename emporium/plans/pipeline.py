@@ -1,9 +1,8 @@
 """The mart build and the end-to-end run.
 
-``build_marts`` checkpoints the two enrichment joins (items and orders),
-writes the five dimensions and facts into a new run folder, reads them
-back, and builds the three reports from the written tables, so no join is
-computed twice in a run; staging and intermediate models stay views.
+``build_marts`` writes the five dimensions and facts into a new run folder, reads
+them back, and builds the three reports from the written tables; staging and
+intermediate models stay views and are never stored.
 ``run_elt`` loads the sources, builds the marts, runs all 110 tests against
 what was built, and publishes the marts only when every test passes.
 """
@@ -60,9 +59,6 @@ def build_marts(
     target = run_location(root, run_id)
     models = ModelSet(read_sources(spark, sources_location))
     models.register_views()
-    # The per-order rollups and the two enrichment joins feed both facts, all
-    # three reports and many tests; checkpointing them computes each once.
-    models = models.materialized()
     models, written = write_marts(models, target)
     counted = [
         written[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model_name"), "row_count")
@@ -95,7 +91,7 @@ def run_elt(spark: SparkSession, input_location: str, root: str, fmt: str = "par
     paths = run_concurrently(
         {
             "source": lambda: write_table(source_validation_report(built.models.raw), built.location, "source_validation_report"),
-            "quality": lambda: write_table(quality_report(built.models), built.location, "quality_report"),
+            "quality": lambda: write_table(quality_report(built.models.tested()), built.location, "quality_report"),
         }
     )
     source_report, report_path = paths["source"], paths["quality"]

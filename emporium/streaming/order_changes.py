@@ -1,14 +1,11 @@
 """Streaming application and deduplication of the orders change feed.
 
-The replica's state keeps, per order, the version with the greatest
-``synced_at`` together with deletions as tombstones, so a version arriving
-after a newer one — or after the order's deletion — never overwrites it.
-The state is split into hash buckets of ``order_id``; a micro-batch
-writes new copies of only the buckets it touches (into a fresh folder,
-made current by one appended commit record), so its cost follows the
-batch, not the replica, and nothing is ever overwritten.  Progress lives in the stream checkpoint and the merge is
-idempotent, so a stop at any point followed by a restart yields the same
-final replica.
+The replica is a table of versions.  It starts with the snapshot, whose versions are
+older than any change, and every micro-batch appends the latest versions that it
+brought, deletions included.  Readers take the newest version of each order.  So a
+version that arrives after a newer one, or after the order's deletion, has no effect,
+and neither has a batch that is repeated after a failure.  Progress lives in the
+stream checkpoint.
 """
 
 from __future__ import annotations
@@ -18,53 +15,25 @@ from pyspark.sql import functions as F
 
 from emporium.operators.changes import latest_versions
 from emporium.schemas import ORDER_CHANGES_SCHEMA, ORDER_COLUMN_NAMES
-from emporium.streaming.keyed_table import layout, read_keyed, seed, upsert
+from emporium.sources.publish import current_run, publish
 
-STATE_SCHEMA = ", ".join(
-    [f"{f.name} {f.dataType.simpleString()}" for f in ORDER_CHANGES_SCHEMA.fields]
-)
 
+def append_versions(versions: DataFrame, root: str) -> None:
+    versions.select(*ORDER_CHANGES_SCHEMA.names).write.mode("append").parquet(f"{root}/versions")
 
-def snapshot_state(orders: DataFrame) -> DataFrame:
-    """The starting replica as state rows: never deleted, older than any change."""
-    return orders.select(
-        *ORDER_COLUMN_NAMES,
-        F.lit(False).alias("is_deleted"),
-        F.lit(None).cast("timestamp_ntz").alias("synced_at"),
-    )
-
-
-def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """State with a batch of changes applied: per order the version with the
-    greatest ``(synced_at, is_deleted)`` wins; snapshot rows are oldest."""
-    batch = latest_versions(changes)
-    touched = batch.select("order_id")
-    untouched = state.join(touched, "order_id", "left_anti")
-    contenders = state.join(touched, "order_id", "left_semi").unionByName(batch)
-    return untouched.unionByName(latest_versions(contenders))
-
-
-def replica_from_state(state: DataFrame) -> DataFrame:
-    return state.where(~F.col("is_deleted")).select(*ORDER_COLUMN_NAMES)
 
+def start_replica(spark: SparkSession, orders: DataFrame, root: str) -> None:
+    """Write the snapshot that changes apply to, unless that is done.  A snapshot
+    that was cut off is written again, which readers don't notice."""
+    if current_run(spark, root) is None:
+        unsynced = orders.withColumn("is_deleted", F.lit(False)).withColumn("synced_at", F.lit(None).cast("timestamp_ntz"))
+        append_versions(unsynced, root)
+        publish(spark, root, "versions", "snapshot")
 
-def read_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """The replica state (tombstones included), or None before it is seeded."""
-    return read_keyed(spark, root, STATE_SCHEMA)
 
-
-def _initialise(spark: SparkSession, orders: DataFrame, root: str, buckets: int | None = None) -> None:
-    """Seed the state from the snapshot once (recorded as batch -1); the
-    bucket count follows the snapshot's size unless given."""
-    if layout(spark, root) is not None:
-        return
-    seed(snapshot_state(orders), root, ["order_id"], -1, buckets)
-
-
-def apply_batch_to_state(spark: SparkSession, changes: DataFrame, root: str, batch_id: int = 0) -> None:
-    """Merge one batch of changes into the touched buckets of the state;
-    replaying a batch merges the same changes again, which changes nothing."""
-    upsert(spark, latest_versions(changes), root, ["order_id"], STATE_SCHEMA, merge_changes, batch_id)
+def current_replica(spark: SparkSession, root: str) -> DataFrame:
+    versions = spark.read.schema(ORDER_CHANGES_SCHEMA).parquet(f"{root}/versions")
+    return latest_versions(versions).where("NOT is_deleted").select(*ORDER_COLUMN_NAMES)
 
 
 def start_apply_order_changes(
@@ -74,26 +43,19 @@ def start_apply_order_changes(
     root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    buckets: int | None = None,
 ):
-    """Start the stream that keeps the replica state under ``root``."""
-    _initialise(spark, orders, root, buckets)
+    """Start the stream that keeps the replica under ``root``."""
+    start_replica(spark, orders, root)
     reader = spark.readStream.schema(ORDER_CHANGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(changes_path)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_batch_to_state(spark, batch, root, batch_id)
-
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    ).start()
-
-
-def current_replica(spark: SparkSession, orders: DataFrame, root: str) -> DataFrame:
-    state = read_state(spark, root)
-    return replica_from_state(state if state is not None else snapshot_state(orders))
+    return (
+        reader.parquet(changes_path)
+        .writeStream.foreachBatch(lambda batch, _: append_versions(latest_versions(batch), root))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
 
 
 def start_dedup_order_changes(

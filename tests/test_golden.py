@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators import quality as Q
 from emporium.plans.models import ModelSet
+from emporium.plans.pipeline import build_marts
 from tests.golden import golden_raw
 
 
@@ -251,8 +252,8 @@ def test_sales_overview_range_and_grain(models):
         sales_overview(daily, grain="fortnight")
 
 
-def test_violation_listings_agree_with_report(spark, odd):
-    m = ModelSet.from_location(spark, odd).materialized()
+def test_violation_listings_agree_with_report(spark, odd, scratch_dir):
+    m = build_marts(spark, odd, scratch_dir).models.tested()
     report = {(r["model_name"], r["column_name"], r["rule"]): r["failures"] for r in Q.quality_report(m).collect()}
     listed = {}
     for r in Q.not_null_violations(m).groupBy("model_name", "column_name").count().collect():

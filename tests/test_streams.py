@@ -54,9 +54,9 @@ def test_stream_apply_order_changes_with_restarts(spark, location, scratch_dir):
     landing, state, cp = f"{scratch_dir}/landing", f"{scratch_dir}/state", f"{scratch_dir}/cp"
     for upto in (2, 5, 6):
         _stage(f"{scratch_dir}/chunks", landing, upto)
-        q = SO.start_apply_order_changes(spark, orders, landing, state, cp, max_files_per_trigger=1, buckets=8)
+        q = SO.start_apply_order_changes(spark, orders, landing, state, cp, max_files_per_trigger=1)
         q.awaitTermination()
-    _same(SO.current_replica(spark, orders, state), C.apply_order_changes(orders, feed))
+    _same(SO.current_replica(spark, state), C.apply_order_changes(orders, feed))
 
 
 def test_stream_apply_ignores_late_older_versions(spark, scratch_dir):
@@ -72,10 +72,10 @@ def test_stream_apply_ignores_late_older_versions(spark, scratch_dir):
     landing = f"{scratch_dir}/landing"
     spark.createDataFrame(newer, ORDER_CHANGES_SCHEMA).coalesce(1).write.parquet(f"{landing}/a")
     state, cp = f"{scratch_dir}/state", f"{scratch_dir}/cp"
-    SO.start_apply_order_changes(spark, orders, f"{landing}/*", state, cp, buckets=4).awaitTermination()
+    SO.start_apply_order_changes(spark, orders, f"{landing}/*", state, cp).awaitTermination()
     spark.createDataFrame(older, ORDER_CHANGES_SCHEMA).coalesce(1).write.parquet(f"{landing}/b")
-    SO.start_apply_order_changes(spark, orders, f"{landing}/*", state, cp, buckets=4).awaitTermination()
-    rows = [(r["order_id"], r["order_status"]) for r in SO.current_replica(spark, orders, state).collect()]
+    SO.start_apply_order_changes(spark, orders, f"{landing}/*", state, cp).awaitTermination()
+    rows = [(r["order_id"], r["order_status"]) for r in SO.current_replica(spark, state).collect()]
     assert rows == [("o1", "delivered")]
 
 
@@ -121,27 +121,13 @@ def test_stream_low_review_alerts(spark, location, scratch_dir):
 
 
 def test_replayed_batch_changes_nothing(spark, odd, scratch_dir):
-    """A batch applied twice (as after a crash before the stream commits it)
-    leaves the same replica as applying it once."""
+    """A snapshot or batch applied twice (as after a crash before the stream commits
+    it) leaves the same replica as applying it once."""
     orders = read_source(spark, odd, "market_orders")
     feed = read_order_changes(spark, odd)
-    root = f"{scratch_dir}/replica"
-    SO._initialise(spark, orders, root, 16)
+    SO.start_replica(spark, orders, scratch_dir)
+    SO.start_replica(spark, orders, scratch_dir)
     first, second = feed.randomSplit([0.5, 0.5], seed=4)
-    SO.apply_batch_to_state(spark, first, root, 0)
-    SO.apply_batch_to_state(spark, second, root, 1)
-    SO.apply_batch_to_state(spark, second, root, 1)
-    SO.apply_batch_to_state(spark, first, root, 0)
-    _same(SO.current_replica(spark, orders, root), C.apply_order_changes(orders, feed))
-
-
-def test_keyed_table_grows_its_buckets(spark, scratch_dir, monkeypatch):
-    from emporium.streaming import keyed_table as K
-
-    monkeypatch.setattr(K, "ROWS_PER_BUCKET", 100)
-    root, schema, merge = f"{scratch_dir}/table", "k long, v long", K.replace_by_key(["k"])
-    for batch_id, (first, end, v) in enumerate([(0, 3, 0), (2, 1000, 1), (990, 1010, 2)]):
-        K.upsert(spark, spark.range(first, end).selectExpr("id AS k", f"CAST({v} AS bigint) AS v"), root, ["k"], schema, merge, batch_id)
-    assert K.layout(spark, root).bucket_count == 11  # the second batch saw 3 and 998 rows
-    got = {r["k"]: r["v"] for r in K.read_keyed(spark, root, schema).collect()}
-    assert got == {k: 0 if k < 2 else 1 if k < 990 else 2 for k in range(1010)}
+    for batch in (first, second, second, first):
+        SO.append_versions(batch, scratch_dir)
+    _same(SO.current_replica(spark, scratch_dir), C.apply_order_changes(orders, feed))
