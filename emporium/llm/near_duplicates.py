@@ -7,7 +7,9 @@ first values of a tree lie in one region, where those with the longest common
 prefix are neighbours; so in a crowded region candidates agree to a greater
 depth than in a sparse one, and no region is ever compared as a whole.  A
 sketch of all MinHash values discards hopeless candidates, and the remaining
-pairs are decided on their full shingle sets.
+pairs are decided on their full shingle sets.  For that, candidates are gathered in
+blocks by the component of one side, so a text travels once for each block that it
+is compared with, however many of its documents are candidates.
 
 The search runs three times.  The first two passes link each document to its
 next similar neighbour, which joins large groups of copies into few components;
@@ -30,7 +32,9 @@ from emporium.session import store
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 TREES = 24
-DEPTH = 5
+#: Each tree starts so many values further on, and sorts by so many: where many
+#: documents share the first values, the later ones tell the nearest apart.
+DEPTH, LENGTH = 5, 10
 #: Documents with so many equal first values in a tree are in one region.
 REGION_DEPTH = 2
 HASHES = 128
@@ -41,6 +45,8 @@ NEIGHBOURS = 64
 #: Estimated similarity from which a pair is compared: five standard errors
 #: below the least similarity.
 LEAST_ESTIMATE = 0.52
+#: Members of a large component that are compared as one block, on average.
+BLOCK_MEMBERS = 256
 #: Trees, least estimate, and whether documents only meet their next similar
 #: neighbour in another component.
 PASSES = [(6, 0.8, True), (TREES, LEAST_ESTIMATE, True), (TREES, LEAST_ESTIMATE, False)]
@@ -102,9 +108,12 @@ def sign_documents(docs: DataFrame) -> DataFrame:
 
 
 def neighbour_pairs(forest: DataFrame, least: float, next_only: bool) -> DataFrame:
-    """Pairs ``a``, ``b`` of neighbours in the trees' sorted orders that differ
-    in ``label`` and whose estimated similarity is ``least`` or more; with
-    ``next_only``, just the next such neighbour of each document."""
+    """Pairs of neighbours in the trees' sorted orders that differ in ``label`` and
+    whose estimated similarity is ``least`` or more; with ``next_only``, just the
+    next such neighbour of each document.
+
+    ``b`` is the one in the larger component, whose label is ``home``; ``blocks`` is
+    the number of blocks that the component's size asks for."""
     needed = HASHES * (least + (1 - least) / 4)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +122,10 @@ def neighbour_pairs(forest: DataFrame, least: float, next_only: bool) -> DataFra
             if not batch.num_rows:
                 continue
             region = np.array([(t << 32) | int.from_bytes(v[: 2 * REGION_DEPTH], "big") for t, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())], np.int64)
-            rows = [region, batch.column(2).to_numpy(zero_copy_only=False), batch.column(3).to_numpy(zero_copy_only=False),
-                    np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(batch.num_rows, -1)]
+            rows = [region, *(batch.column(i).to_numpy(zero_copy_only=False) for i in (2, 3, 4)),
+                    np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8).reshape(batch.num_rows, -1)]
             old = len(tail[0]) if tail else 0
-            region, ids, labels, sketches = rows = [np.concatenate(x) for x in zip(tail, rows)] if tail else rows
+            region, ids, labels, sizes, sketches = rows = [np.concatenate(x) for x in zip(tail, rows)] if tail else rows
             at = np.arange(len(region))
             for step in range(1, NEIGHBOURS + 1):
                 at = at[at + step < len(region)]
@@ -130,36 +139,55 @@ def neighbour_pairs(forest: DataFrame, least: float, next_only: bool) -> DataFra
                     hits.append(i[EQUAL_VALUES[sketches[i] ^ sketches[i + step]].sum(1) >= needed])
                 hit = np.concatenate(hits)
                 if len(hit):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[hit], ids[hit + step])), pa.array(np.maximum(ids[hit], ids[hit + step]))], ["a", "b"])
+                    first, last = hit, hit + step
+                    larger = (sizes[first] > sizes[last]) | ((sizes[first] == sizes[last]) & (labels[first] > labels[last]))
+                    a, b = np.where(larger, last, first), np.where(larger, first, last)
+                    columns = [ids[a], ids[b], labels[b], -(-sizes[b] // BLOCK_MEMBERS)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "home", "blocks"])
                 if next_only:
                     at = np.setdiff1d(at, hit, assume_unique=True)
             tail = [x[-NEIGHBOURS:] for x in rows]
 
     ordered = forest.repartitionByRange("tree", "prefix", "doc_id").sortWithinPartitions("tree", "prefix", "doc_id")
-    return ordered.select("tree", "prefix", "doc_id", "label", "sketch").mapInArrow(scan, "a long, b long").distinct()
+    ordered = ordered.select("tree", "prefix", "doc_id", "label", "size", "sketch")
+    return ordered.mapInArrow(scan, "a long, b long, home long, blocks long")
 
 
 def confirm_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+    """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
+    block = [F.pmod(F.xxhash64(c), F.col("blocks")).alias(f"block_{c}") for c in ("a", "b")]
+    key = ["home", "block_a", "block_b"]
+    pairs = store(pairs.select("home", *block, "a", "b").distinct(), "candidates")
+    asked = pairs.groupBy(*key, "a").agg(F.collect_list("b").alias("partners"))
+    members = pairs.select(*key, F.col("b").alias("doc_id")).distinct().withColumn("partners", F.lit(None).cast("array<long>"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = members.unionByName(asked.withColumnRenamed("a", "doc_id")).join(texts, "doc_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, batch.num_rows, 200):
-                part = batch.slice(k, 200)
-                left, right = ([s for block in blocks(part.column(c)) for s in shingle_sets(block)] for c in (2, 3))
-                similar = []
-                for x, y in zip(left, right):
-                    both = np.sort(np.concatenate([x, y]))
-                    common = int((both[1:] == both[:-1]).sum())
-                    similar.append(100 * common >= SIMILARITY_PERCENT * (len(both) - common))
-                yield part.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+        """Each block starts with its members; the documents after them name those
+        that they are to be compared with."""
+        current, sets = None, {}
+        for whole in batches:
+            for k in range(0, whole.num_rows, 200):
+                batch, found = whole.slice(k, 200), []
+                own = (s for block in blocks(batch.column(5)) for s in shingle_sets(block))
+                keys = zip(*(batch.column(i).to_pylist() for i in range(3)))
+                for at, doc, partners, x in zip(keys, batch.column(3).to_pylist(), batch.column(4).to_pylist(), own):
+                    if at != current:
+                        current, sets = at, {}
+                    if partners is None:
+                        sets.setdefault(doc, []).append(x)
+                        continue
+                    for other in partners:
+                        for y in sets[other]:
+                            both = np.sort(np.concatenate([x, y]))
+                            common = int((both[1:] == both[:-1]).sum())
+                            if 100 * common >= SIMILARITY_PERCENT * (len(both) - common):
+                                found.append((doc, other))
+                yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return (
-        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
-    )
+    ordered = rows.repartition(*key).sortWithinPartitions(*key, F.col("partners").isNotNull())
+    return ordered.select(*key, "doc_id", "partners", "text").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -175,19 +203,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = signed.join(first, "same", "left").withColumn("first_id", F.coalesce("first_id", "doc_id"))
     members = store(signed.select("doc_id", "n_shingles", "first_id", "values", "sketch"), "members")
     single = members.where("doc_id = first_id AND n_shingles > 0")
-    prefixes = [F.struct(F.lit(t).alias("tree"), F.substring("values", 1 + 2 * DEPTH * t, 2 * DEPTH).alias("prefix")) for t in range(TREES)]
+    values = F.concat("values", "values")
+    prefixes = [F.struct(F.lit(t).alias("tree"), F.substring(values, 1 + 2 * DEPTH * t, 2 * LENGTH).alias("prefix")) for t in range(TREES)]
 
     def forest(rows: DataFrame, trees: int) -> DataFrame:
         at = rows.withColumn("at", F.explode(F.array(*prefixes[:trees])))
-        return at.select(F.col("at.tree").alias("tree"), F.col("at.prefix").alias("prefix"), F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("long").alias("label"), "sketch")
+        return at.select(F.col("at.tree").alias("tree"), F.col("at.prefix").alias("prefix"), F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("long").alias("label"), "size", "sketch")
 
-    links, labelled = None, single.withColumn("label", F.col("doc_id"))
+    links, labelled = None, single.withColumn("label", F.col("doc_id")).withColumn("size", F.lit(1).cast("long"))
     for trees, estimate, next_only in PASSES:
         found = store(confirm_links(neighbour_pairs(forest(labelled, trees), estimate, next_only), docs), "links")
         links = found if links is None else links.unionByName(found)
         if (trees, estimate, next_only) != PASSES[-1]:
             labels = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
-            labelled = single.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+            labels = labels.join(labels.groupBy("label").agg(F.count("*").alias("size")), "label")
+            labelled = single.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")).withColumn("size", F.coalesce("size", F.lit(1)))
     shared = members.where("doc_id != first_id").join(members.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi")
     found = connected_components(links.unionByName(shared.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))))
     return (
