@@ -6,10 +6,10 @@ sorts all documents by its own run of MinHash values.  Documents that share the
 first values of a tree lie in one region, where those with the longest common
 prefix are neighbours; so in a crowded region candidates agree to a greater
 depth than in a sparse one, and no region is ever compared as a whole.  A
-sketch of all MinHash values discards hopeless candidates, and the remaining
-pairs are decided on their full shingle sets.  For that, candidates are gathered in
-blocks by the component of one side, so a text travels once for each block that it
-is compared with, however many of its documents are candidates.
+sketch of each set discards hopeless candidates, and the rest are decided on their
+full shingle sets.  For that, candidates are gathered in blocks by the component of
+one side, so a text travels once for each block that it is compared with, however
+many of its documents are candidates.
 
 The search runs three times.  The first two passes link each document to its
 next similar neighbour, which joins large groups of copies into few components;
@@ -37,23 +37,45 @@ TREES = 24
 DEPTH, LENGTH = 5, 10
 #: Documents with so many equal first values in a tree are in one region.
 REGION_DEPTH = 2
-HASHES = 128
+#: A set's shingles fall into so many bins by hash, and its sketch has two bits for
+#: each: 0 for an empty bin, else one of three values of the bin's least hash.
+BINS = 512
 #: In each tree a document meets so many neighbours on either side.  A pair at
 #: the least similarity shares a region in 13 of 24 trees on average, so it is
 #: lost only if the region is more crowded than this in all of them.
 NEIGHBOURS = 64
 #: Estimated similarity from which a pair is compared: five standard errors
-#: below the least similarity.
-LEAST_ESTIMATE = 0.52
+#: below the least similarity for long texts, more for others.
+LEAST_ESTIMATE = 0.625
 #: Members of a large component that are compared as one block, on average.
 BLOCK_MEMBERS = 256
 #: Trees, least estimate, and whether documents only meet their next similar
 #: neighbour in another component.
-PASSES = [(6, 0.8, True), (TREES, LEAST_ESTIMATE, True), (TREES, LEAST_ESTIMATE, False)]
+PASSES = [(6, 0.8, True), (TREES // 2, LEAST_ESTIMATE, True), (TREES, LEAST_ESTIMATE, False)]
 
-MULTIPLIERS = (scramble(np.arange(1, HASHES + 1, dtype=np.uint64) * BASE) | np.uint64(1)).astype(np.uint32)
-#: For each byte of two sketches' exclusive or: how many of its four values are equal.
-EQUAL_VALUES = np.array([sum((b >> s) & 3 == 0 for s in (0, 2, 4, 6)) for b in range(256)], np.uint8)
+MULTIPLIERS = (scramble(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64) * BASE) | np.uint64(1)).astype(np.uint32)
+
+
+def sketch(shingles: np.ndarray) -> bytes:
+    """The sketch of a set, given as sorted hashes."""
+    bins = (shingles >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
+    least = np.flatnonzero(np.r_[True, bins[1:] != bins[:-1]])
+    codes = np.zeros(BINS, np.uint8)
+    codes[bins[least]] = shingles[least] % np.uint64(3) + np.uint64(1)
+    return (codes[0::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6).tobytes()
+
+
+def sketch_weights(similarity: float) -> np.ndarray:
+    """For each two bytes of two sketches a weight; the weights of all bytes add up
+    to 0 or more if the estimated similarity is that or more.
+
+    Of the bins filled on both sides, those with the same least shingle always agree
+    and the others in a third of cases.  So with m bins that agree, b filled in both
+    and u filled in either, the similarity is about (3m - b) / 2u."""
+    codes = np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3
+    x, y = codes[:, None], codes[None, :]
+    both, either = (x > 0) & (y > 0), (x > 0) | (y > 0)
+    return (3.0 * (both & (x == y)) - both - 2 * similarity * either).sum(2).astype(np.float32).ravel()
 
 
 def shingle_sets(block: Block) -> Iterator[np.ndarray]:
@@ -73,7 +95,7 @@ def shingle_sets(block: Block) -> Iterator[np.ndarray]:
 def min_hashes(shingles: np.ndarray) -> np.ndarray:
     """The least value of the set under each hash function, as 16 bits."""
     low = shingles.astype(np.uint32)
-    least = np.full(HASHES, 0xFFFFFFFF, np.uint32)
+    least = np.full(len(MULTIPLIERS), 0xFFFFFFFF, np.uint32)
     for k in range(0, len(low), 2048):
         np.minimum(least, (low[k : k + 2048, None] * MULTIPLIERS).min(0), out=least)
     return (scramble(least.astype(np.uint64)) >> np.uint64(48)).astype(np.uint16)
@@ -91,11 +113,8 @@ def sign_documents(docs: DataFrame) -> DataFrame:
                     if not len(s):
                         rows.append((0, None, None, None))
                         continue
-                    v = min_hashes(s)
                     same = np.array([s.sum(), np.bitwise_xor.reduce(scramble(s)), len(s)], np.uint64).tobytes()
-                    two = (v & 3).astype(np.uint8).reshape(-1, 4)
-                    sketch = two[:, 0] | two[:, 1] << 2 | two[:, 2] << 4 | two[:, 3] << 6
-                    rows.append((len(s), same, v[: TREES * DEPTH].astype(">u2").tobytes(), sketch.tobytes()))
+                    rows.append((len(s), same, min_hashes(s).astype(">u2").tobytes(), sketch(s)))
             made = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(made[0], pa.int64()), *[pa.array(c, pa.binary()) for c in made[1:]]],
@@ -108,13 +127,14 @@ def sign_documents(docs: DataFrame) -> DataFrame:
 
 
 def neighbour_pairs(forest: DataFrame, least: float, next_only: bool) -> DataFrame:
-    """Pairs of neighbours in the trees' sorted orders that differ in ``label`` and
-    whose estimated similarity is ``least`` or more; with ``next_only``, just the
-    next such neighbour of each document.
+    """Neighbours in the trees' sorted orders that differ in ``label`` and whose
+    estimated similarity is ``least`` or more; with ``next_only``, just the next
+    such neighbour of each document.
 
-    ``b`` is the one in the larger component, whose label is ``home``; ``blocks`` is
-    the number of blocks that the component's size asks for."""
-    needed = HASHES * (least + (1 - least) / 4)
+    Each row has a document and its ``partners`` in one block of a component that is
+    as large as its own or larger, with the component's label, ``home``.  A large
+    component is cut into blocks, and so are the documents that meet it."""
+    weights = sketch_weights(least)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
@@ -126,7 +146,7 @@ def neighbour_pairs(forest: DataFrame, least: float, next_only: bool) -> DataFra
                     np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8).reshape(batch.num_rows, -1)]
             old = len(tail[0]) if tail else 0
             region, ids, labels, sizes, sketches = rows = [np.concatenate(x) for x in zip(tail, rows)] if tail else rows
-            at = np.arange(len(region))
+            at, pairs = np.arange(len(region)), []
             for step in range(1, NEIGHBOURS + 1):
                 at = at[at + step < len(region)]
                 at = at[region[at] == region[at + step]]
@@ -134,34 +154,49 @@ def neighbour_pairs(forest: DataFrame, least: float, next_only: bool) -> DataFra
                     break
                 asked = at[(at + step >= old) & (labels[at] != labels[at + step])]
                 hits = [asked[:0]]
-                for k in range(0, len(asked), 50_000):
-                    i = asked[k : k + 50_000]
-                    hits.append(i[EQUAL_VALUES[sketches[i] ^ sketches[i + step]].sum(1) >= needed])
+                for k in range(0, len(asked), 10_000):
+                    i = asked[k : k + 10_000]
+                    both = sketches[i].astype(np.uint16) << 8 | sketches[i + step]
+                    hits.append(i[weights[both].sum(1) >= 0])
                 hit = np.concatenate(hits)
-                if len(hit):
-                    first, last = hit, hit + step
-                    larger = (sizes[first] > sizes[last]) | ((sizes[first] == sizes[last]) & (labels[first] > labels[last]))
-                    a, b = np.where(larger, last, first), np.where(larger, first, last)
-                    columns = [ids[a], ids[b], labels[b], -(-sizes[b] // BLOCK_MEMBERS)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "home", "blocks"])
+                pairs.append((hit, hit + step))
                 if next_only:
                     at = np.setdiff1d(at, hit, assume_unique=True)
+            if pairs:
+                yield group_partners(*(np.concatenate(x) for x in zip(*pairs)), ids, labels, sizes)
             tail = [x[-NEIGHBOURS:] for x in rows]
 
     ordered = forest.repartitionByRange("tree", "prefix", "doc_id").sortWithinPartitions("tree", "prefix", "doc_id")
     ordered = ordered.select("tree", "prefix", "doc_id", "label", "size", "sketch")
-    return ordered.mapInArrow(scan, "a long, b long, home long, blocks long")
-
-
-def confirm_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    return ordered.mapInArrow(scan, "home long, block_a long, block_b long, doc_id long, partners array<long>")
+
+
+def group_partners(first: np.ndarray, last: np.ndarray, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """The pairs of rows ``first`` and ``last``, by document and block."""
+    larger = (sizes[first] > sizes[last]) | ((sizes[first] == sizes[last]) & (labels[first] > labels[last]))
+    a, b = np.where(larger, last, first), np.where(larger, first, last)
+    n = (-(-sizes[b] // BLOCK_MEMBERS)).astype(np.uint64)
+    block_a, block_b = ((scramble(ids[x].astype(np.uint64)) % n).astype(np.int64) for x in (a, b))
+    order = np.lexsort((block_b, labels[b], ids[a]))
+    columns = [c[order] for c in (labels[b], block_a, block_b, ids[a])]
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for c in columns:
+        new[1:] |= c[1:] != c[:-1]
+    start = np.flatnonzero(new)
+    partners = pa.ListArray.from_arrays(pa.array(np.r_[start, len(order)].astype(np.int32)), pa.array(ids[b][order]))
+    return pa.RecordBatch.from_arrays([*(pa.array(c[start]) for c in columns), partners], ["home", "block_a", "block_b", "doc_id", "partners"])
+
+
+def confirm_links(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
-    block = [F.pmod(F.xxhash64(c), F.col("blocks")).alias(f"block_{c}") for c in ("a", "b")]
     key = ["home", "block_a", "block_b"]
-    pairs = store(pairs.select("home", *block, "a", "b").distinct(), "candidates")
-    asked = pairs.groupBy(*key, "a").agg(F.collect_list("b").alias("partners"))
-    members = pairs.select(*key, F.col("b").alias("doc_id")).distinct().withColumn("partners", F.lit(None).cast("array<long>"))
+    together = F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")
+    asked = store(candidates.groupBy(*key, "doc_id").agg(together), "candidates")
+    members = asked.groupBy(*key).agg(together).select(*key, F.explode("partners").alias("doc_id"), F.lit(None).cast("array<long>").alias("partners"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = members.unionByName(asked.withColumnRenamed("a", "doc_id")).join(texts, "doc_id")
+    # Candidates grow with the documents, so they are never broadcast.
+    rows = members.unionByName(asked).join(texts.hint("merge"), "doc_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each block starts with its members; the documents after them name those
