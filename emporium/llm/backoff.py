@@ -33,6 +33,8 @@ ENTRIES = 1 << 19
 #: Words whose counts go to every task, at most.
 FREQUENT_WORDS = 1 << 20
 CHUNKS = 32
+#: Blocks of texts whose pairs a task holds before it sends them.
+BLOCKS_SENT = 6
 HOT_SHARE = 1e-4
 #: Pairs that occur less often are no burden for a partition.
 HOT_COUNT = 10_000
@@ -171,28 +173,33 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
                 filled = np.flatnonzero(np.diff(found.first))
                 opening[block.first_row + filled] = rare[found.first[filled]]
                 rest = ~is_hot
-                gathered.append((found.text[at[rest]] + block.first_row, pair[rest], gain[rest].astype(np.float16), rare[at[rest]], rare[at[rest] + 1]))
+                gathered.append((found.text[at[rest]] + block.first_row, pair[rest], gain[rest].astype(np.float32), rare[at[rest]], rare[at[rest] + 1]))
+                if len(gathered) == BLOCKS_SENT:
+                    yield from by_part(ids, gathered)
+                    gathered = []
+            if gathered:
+                yield from by_part(ids, gathered)
             yield make_batch([-1 - int(ids[0]) % parts] if len(ids) else [], [(ids, sizes, sums, sizes[:0], sizes[:0], opening)])
-            if not gathered:
-                continue
-            text, pair, gain, first_word, second_word = (np.concatenate(x) for x in zip(*gathered))
-            part = ((pair >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            text, pair, gain, first_word, second_word, part = (x[order] for x in (text, pair, gain, first_word, second_word, part))
-            edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else np.zeros(1, np.int64)
-            for k in range(0, len(edges) - 1, 16):
-                rows = []
-                for a, b in zip(edges[k : k + 16], edges[k + 1 : k + 17]):
-                    first = np.flatnonzero(np.r_[True, text[a + 1 : b] != text[a : b - 1]])
-                    rows.append((ids[text[a + first]], np.diff(np.r_[first, b - a]), pair[a:b], gain[a:b], first_word[a:b], second_word[a:b]))
-                yield make_batch(part[edges[k : k + 16][: len(rows)]].tolist(), rows)
+
+    def by_part(ids: np.ndarray, gathered: list[tuple]) -> Iterator[pa.RecordBatch]:
+        text, pair, gain, first_word, second_word = (np.concatenate(x) for x in zip(*gathered))
+        part = ((pair >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        text, pair, gain, first_word, second_word, part = (x[order] for x in (text, pair, gain, first_word, second_word, part))
+        edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else np.zeros(1, np.int64)
+        for k in range(0, len(edges) - 1, 16):
+            rows = []
+            for a, b in zip(edges[k : k + 16], edges[k + 1 : k + 17]):
+                first = np.flatnonzero(np.r_[True, text[a + 1 : b] != text[a : b - 1]])
+                rows.append((ids[text[a + first]], np.diff(np.r_[first, b - a]), pair[a:b], gain[a:b], first_word[a:b], second_word[a:b]))
+            yield make_batch(part[edges[k : k + 16][: len(rows)]].tolist(), rows)
 
     def look_up(key: tuple, table: pa.Table) -> pa.Table:
         """Count a part's pairs and sum each document's seen ones.  Rows with a
         ``word`` say how many times the logarithm of its count is to be added."""
         is_known = key[0].as_py() < 0
         columns = [[np.frombuffer(v.as_py(), kind) for v in table.column(i + 1)] for i, kind in
-                   enumerate((np.int64, np.int64, np.float64 if is_known else np.uint64, np.float16, np.int64, np.int64))]
+                   enumerate((np.int64, np.int64, np.float64 if is_known else np.uint64, np.float32, np.int64, np.int64))]
         ids, sizes, pair, gain, first_word, second_word = (np.concatenate(c) for c in columns)
         if is_known:
             documents, n_words, score = ids, sizes, pair

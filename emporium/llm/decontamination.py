@@ -52,6 +52,15 @@ def window_hashes(size: int) -> Column:
     return F.transform("fours", window)
 
 
+def check_hashes(size: int) -> Column:
+    """For each word a second hash, of words that a window of ``size`` words from it
+    on contains."""
+    if size >= 4:
+        return F.col("fours")
+    few = lambda w, i: F.hash(w, *[F.get("words", i + k) for k in range(1, size)]).cast("long")
+    return F.transform("words", few)
+
+
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """``window``, ``check``, ``size`` and ``item_id`` of every window; an item
     with fewer than 13 words is one window, and one without words has none."""
@@ -59,9 +68,9 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     sizes = [r["size"] for r in items.select("size").distinct().collect()]  # 13 at most
     parts = [
         items.where(F.col("size") == n)
-        .select("item_id", "size", "n_words", "fours", F.posexplode(window_hashes(n)).alias("at", "window"))
+        .select("item_id", "size", "n_words", check_hashes(n).alias("checks"), F.posexplode(window_hashes(n)).alias("at", "window"))
         .where(F.col("at") <= F.col("n_words") - n)
-        .select("item_id", "size", "window", F.get("fours", F.col("at")).alias("check"))
+        .select("item_id", "size", "window", F.get("checks", F.col("at")).alias("check"))
         for n in sorted(sizes)
     ]
     if not parts:
@@ -87,7 +96,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = (
         with_words(docs.select("doc_id", "text"))
         .withColumn("windows", F.concat(*[window_hashes(n) for n in sizes]))
-        .select("doc_id", "n_words", F.arrays_zip("windows", F.concat(*["fours"] * len(sizes)).alias("checks")).alias("windows"))
+        .select("doc_id", "n_words", F.arrays_zip("windows", F.concat(*[check_hashes(n) for n in sizes]).alias("checks")).alias("windows"))
     )
     places = texts.select("doc_id", "n_words", F.posexplode_outer("windows").alias("place", "w")).select(
         "doc_id", "n_words", "place", F.col("w.windows").alias("window"), F.col("w.checks").alias("check")
@@ -120,6 +129,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, all columns, that are not contaminated."""
-    bad = benchmark_overlap(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["doc_id"]), "left_anti")
+    """The documents, all columns, that are not contaminated.  Rows that share an id,
+    or have none, are judged by their own texts."""
+    key = F.struct(docs["doc_id"], F.xxhash64(docs["text"])).alias("doc_id")
+    bad = benchmark_overlap(docs.select(key, "text"), benchmark).where("contaminated").select(F.col("doc_id").alias("bad"))
+    return docs.join(bad, key.eqNullSafe(bad["bad"]), "left_anti")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import itertools
 import random
+import re
 
 import pytest
 from tokenizers import Tokenizer
@@ -107,6 +108,48 @@ def test_benchmark_overlap(spark, docs):
     assert len(none) == len(texts) and not any(r["n_hit"] for r in none.values())
 
 
+def overlap_by_hand(docs, items):
+    """Words, hit words, items found and verdict of each document."""
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate({c: c + 32 for c in range(65, 91)}))
+    windows = {}
+    for item, text in items:
+        words = split(text)
+        n = min(13, len(words))
+        for k in range(len(words) - n + 1 if n else 0):
+            windows.setdefault(tuple(words[k : k + n]), set()).add(str(item))
+    out = {}
+    for doc, text in docs.items():
+        words, hit, found = split(text), set(), set()
+        for n in {len(w) for w in windows}:
+            for k in range(len(words) - n + 1):
+                if (own := windows.get(tuple(words[k : k + n]))) is not None:
+                    hit |= set(range(k, k + n))
+                    found |= own
+        out[doc] = (len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words))
+    return out
+
+
+def test_benchmark_overlap_by_item_length(spark):
+    """Items of 1 to 16 words at the start, in the middle and at the end of texts."""
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in range(1, 17)] + [(20, "i3w0 i3w1"), (21, "")]
+    texts = {}
+    for n, item in items[:16]:
+        for place, (before, after) in enumerate([("", " so many other words"), ("Some words, ", " and more of them"), ("it ends with ", "")]):
+            texts[10 * n + place] = before + item.upper() + after
+        texts[10 * n + 5] = "cut short: " + " ".join(item.split()[:-1])
+    docs = spark.createDataFrame([(i, t) for i, t in texts.items()], "doc_id long, text string")
+    got = by_id(decontamination.benchmark_overlap(docs, spark.createDataFrame(items, "item_id long, text string")))
+    assert {i: (r["n_words"], r["n_hit"], r["items"], r["contaminated"]) for i, r in got.items()} == overlap_by_hand(texts, items)
+
+
+def test_contaminated_rows_with_shared_ids(spark):
+    rows = [(None, "clean words"), (None, "a bad item"), (1, "a bad item"), (1, "other words"), (2, None), (3, "")]
+    docs = spark.createDataFrame([(i, t, 5, ["x"]) for i, t in rows], "doc_id long, text string, n_words int, items array<string>")
+    kept = decontamination.drop_contaminated(docs, spark.createDataFrame([(1, "bad item")], "item_id long, text string"))
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == [(0, "clean words"), (1, "other words"), (2, ""), (3, "")]
+
+
 def test_recurring_lines(spark):
     passage = " ".join(prose(99, 60).split())
     log = "user 4711 logged in from host alpha at noon and then left the building again by door {} quickly enough for all of us"
