@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents that training reads at most, taken in the order of a hash
-#: of their key, and the characters it reads of each.
+#: of their key.
 TRAINING_DOCUMENTS = 4000
-TRAINING_CHARACTERS = 20_000
+#: A word counts as clean unless it is in so many times as many toxic documents as
+#: clean ones, so that a few wrong labels do little harm.
+MOSTLY_TOXIC = 4
 LANDMARKS = 400
 #: Letters of a subsequence lie within so many positions; each further position
 #: multiplies its weight by DECAY.
@@ -217,13 +219,18 @@ def single_words(words: list[str]) -> list[str]:
 
 def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Fit the model to labelled texts; without both labels every text scores
-    by the share of toxic ones."""
+    by the share of toxic ones.  Only a text's words matter, not their order, and
+    of a repeated word no more than three."""
     y = np.array(toxic, bool)
     share = (y.sum() + 1) / (len(y) + 2)
     constant = np.array([0, 0, 0, np.log(share / (1 - share))])
     bags = [sorted(sentence_words(t)) for t in texts]
     clean = Counter(w for b, bad in zip(bags, y) if not bad for w in b)
-    bad_bags = [[w for w in b if w not in clean] for b, bad in zip(bags, y) if bad]
+    seen_bad = Counter(w for b, bad in zip(bags, y) if bad for w in b)
+    bad_bags = [[w for w in b if MOSTLY_TOXIC * clean[w] <= seen_bad[w]] for b, bad in zip(bags, y) if bad]
+    for w in seen_bad:
+        if MOSTLY_TOXIC * clean[w] <= seen_bad[w]:
+            clean.pop(w, None)
     if not clean or not any(bad_bags):
         return ToxicityModel(np.zeros(CLASSES**3, np.float32), 0.0, constant)
     # First guess: words with stems that many toxic and few clean documents have.
@@ -236,7 +243,7 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     witnesses = Counter()
     for b in bad_bags:
         witnesses.update(sorted(b, key=lambda w: (-guess(w), w))[:4])
-    del in_bad, in_clean
+    del in_bad, in_clean, bags, seen_bad
 
     common = [w for w, _ in clean.most_common(4000)]
     rare = single_words(sorted(clean.keys() - set(common)))
@@ -267,7 +274,7 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
         hard = [rare[i] for i in np.flatnonzero(margins > -0.5)]
         negatives = list(dict.fromkeys(negatives + hard[:4000]))
 
-    x, target = model.strongest(texts), y.astype(float)
+    x, target = np.concatenate([model.strongest(t) for t in text_blocks(texts)]), y.astype(float)
     x = np.c_[x, np.ones(len(x))]
     scale = np.zeros(4)
     for _ in range(50):  # ridge logistic regression by Newton steps
@@ -277,33 +284,45 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     return ToxicityModel(model.table, model.bias, scale)
 
 
+def few_copies(text: str) -> str:
+    """The words of a text, each three times at most."""
+    return " ".join(w for word, n in Counter(text.split()).items() for w in [word] * min(n, 3))
+
+
 def train_on_tables(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Fit the model to at most ``documents`` labelled documents, of which only
-    the first ``TRAINING_CHARACTERS`` are read; rows with a null label or text
-    are left out."""
+    """Fit the model to at most ``documents`` labelled documents; rows with a null
+    label or text are left out.  Whole texts are read, and tasks reduce them to their
+    distinct words before these go to the driver."""
+
+    def reduce_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(map(few_copies, batch.column(0).to_pylist()), pa.string()), batch.column(1)], ["text", "toxic"])
+
     chosen = (
         labels.select("doc_id", F.col("toxic").alias("__toxic")).where("__toxic IS NOT NULL")
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     )
-    rows = (
-        docs.select("doc_id", F.substring("text", 1, TRAINING_CHARACTERS).alias("__text")).where("__text IS NOT NULL")
-        .join(chosen, "doc_id").orderBy("doc_id", "__toxic", "__text").collect()
-    )
-    return train([r["__text"] for r in rows], [int(r["__toxic"]) for r in rows])
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("__text")).where("__text IS NOT NULL")
+    rows = texts.join(chosen, "doc_id").orderBy("doc_id", "__toxic", "__text").select("__text", F.col("__toxic").cast("int"))
+    table = rows.mapInArrow(reduce_texts, "text string, toxic int").toArrow()
+    return train(table.column(0).to_pylist(), table.column(1).to_pylist())
 
 
-def score_batch(model: ToxicityModel, column: pa.Array) -> np.ndarray:
-    """The scores of a column of texts, a bounded number of letters at a time."""
-    texts = [t or "" for t in column.to_pylist()]
-    scores, start = [np.zeros(0)], 0
+def text_blocks(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in runs of a bounded number of letters; a longer text is alone."""
+    start = 0
     while start < len(texts):
         end, size = start + 1, len(texts[start])
         while end < len(texts) and size + len(texts[end]) <= BLOCK_LETTERS:
             size += len(texts[end])
             end += 1
-        scores.append(model.score(texts[start:end]))
+        yield texts[start:end]
         start = end
-    return np.concatenate(scores)
+
+
+def score_batch(model: ToxicityModel, column: pa.Array) -> np.ndarray:
+    """The scores of a column of texts, a bounded number of letters at a time."""
+    return np.concatenate([np.zeros(0), *map(model.score, text_blocks([t or "" for t in column.to_pylist()]))])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:

@@ -227,6 +227,10 @@ def test_toxicity(spark, docs):
     scored = by_id(toxicity.score_toxicity(df, model))
     assert set(scored) == set(texts) and all(0 <= r["score"] <= 1 for r in scored.values())
     assert toxicity.drop_toxic(df, model).columns == df.columns
+    mislabelled = rows + [(1000 + i, prose(2000 + i, 60) + " zorblax quimfek grutwod", 0) for i in range(3)]
+    model = toxicity.train([t for _, t, _ in mislabelled], [y for *_, y in mislabelled])
+    new = [prose(3000 + i, 60) + " " + " ".join(rng.sample(insults, 2)) * (i % 2) for i in range(40)]
+    assert [s >= toxicity.TOXIC_FROM for s in model.score(new)] == [i % 2 == 1 for i in range(40)]
     one_label = toxicity.train(["a text"], [0])
     assert 0 < one_label.score([""])[0] < 0.7
 
