@@ -281,12 +281,13 @@ def zip_code_centroids(geolocation: DataFrame) -> DataFrame:
 
 
 def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
-    """Great-circle distance on a sphere of radius 6371 km."""
+    """Great-circle distance on a sphere of radius 6371 km; null if a coordinate is."""
     rad = math.pi / 180.0
     dlat = (lat2 - lat1) * rad
     dlng = (lng2 - lng1) * rad
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(lat1 * rad) * F.cos(lat2 * rad) * F.pow(F.sin(dlng / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    # Rounding may carry it past 1.  ``least`` would turn an unknown distance into 1.
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.when(a > 1, F.lit(1.0)).otherwise(a)))
 
 
 def seller_customer_distance(

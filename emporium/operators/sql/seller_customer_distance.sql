@@ -8,9 +8,9 @@ centroids AS (
     SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_latitude) AS lat, avg(geolocation_longitude) AS lng
     FROM readings GROUP BY 1)
 SELECT i.order_id, i.order_item_id,
-       2 * 6371.0 * asin(least(1.0, sqrt(
+       CASE WHEN cc.lat IS NOT NULL AND sc.lat IS NOT NULL THEN 2 * 6371.0 * asin(least(1.0, sqrt(
            pow(sin(radians(cc.lat - sc.lat) / 2), 2)
-           + cos(radians(sc.lat)) * cos(radians(cc.lat)) * pow(sin(radians(cc.lng - sc.lng) / 2), 2)))) AS distance_km,
+           + cos(radians(sc.lat)) * cos(radians(cc.lat)) * pow(sin(radians(cc.lng - sc.lng) / 2), 2)))) END AS distance_km,
        i.freight_value, i.price
 FROM stg_order_items i
 JOIN stg_orders o ON i.order_id = o.order_id
