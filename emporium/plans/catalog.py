@@ -23,9 +23,13 @@ from emporium.operators import planning as N
 from emporium.operators import quality as Q
 from emporium.operators import reports as R
 from emporium.operators import text as W
+from emporium.operators.allocation import allocate_payments_to_items as _allocate_payments
+from emporium.operators.proximity import nearest_seller_distance as _nearest_seller_distance
+from emporium.operators.seller_history import seller_record_at_purchase as _seller_record
 from emporium.plans.models import ModelSet
 from emporium.plans.pipeline import build_marts as _build_marts
 from emporium.plans.pipeline import run_elt as _run_elt
+from emporium.plans.quarantine import quarantine_report, quarantine_sources
 from emporium.plans.refresh import refresh_marts
 from emporium.session import scratch_location
 from emporium.sources import read_order_changes, read_sources
@@ -77,6 +81,13 @@ def source_validation_report(spark: SparkSession, location: str) -> DataFrame:
     return Q.source_validation_report(read_sources(spark, location))
 
 
+def quarantine_source_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Write clean and quarantined rows apart; every check that a row fails."""
+    root = scratch_location(spark, "quarantine")
+    quarantine_sources(spark, read_sources(spark, location), root)
+    return quarantine_report(spark, root)
+
+
 # --- model tests ---------------------------------------------------------------
 
 
@@ -176,6 +187,11 @@ def sales_by_city(spark: SparkSession, location: str) -> DataFrame:
     return R.sales_by_city(_models(spark, location).int_orders_enriched)
 
 
+def sales_subtotals(spark: SparkSession, location: str) -> DataFrame:
+    m = _models(spark, location)
+    return R.sales_subtotals(m.int_order_items_enriched, m.dim_products)
+
+
 def daily_order_backlog(spark: SparkSession, location: str) -> DataFrame:
     return N.daily_order_backlog(_models(spark, location).stg_orders)
 
@@ -237,6 +253,21 @@ def seller_customer_distance(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def nearest_seller_distance(spark: SparkSession, location: str) -> DataFrame:
+    m = _models(spark, location)
+    centroids = A.zip_code_centroids(m.stg_geolocation)
+    return _nearest_seller_distance(m.stg_order_items, m.stg_orders, m.stg_customers, m.stg_products, m.stg_sellers, centroids)
+
+
+def allocate_payments_to_items(spark: SparkSession, location: str) -> DataFrame:
+    return _allocate_payments(read_source(spark, location, "order_items"), read_source(spark, location, "order_payments"))
+
+
+def seller_record_at_purchase(spark: SparkSession, location: str) -> DataFrame:
+    tables = ("order_items", "market_orders", "order_reviews")
+    return _seller_record(*[read_source(spark, location, t) for t in tables])
+
+
 def order_status_funnel(spark: SparkSession, location: str) -> DataFrame:
     return A.order_status_funnel(_models(spark, location).stg_orders)
 
