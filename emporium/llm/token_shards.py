@@ -39,6 +39,8 @@ NULL_KEY = np.iinfo(np.int64).min
 #: A task starts another file once its payload has so many bytes.
 SHARD_BYTES = 64 << 20
 KEYS_PER_BUCKET = 4
+#: Keys hashed in one step while the index is built.
+TRIED_AT_ONCE = 4096
 MANIFEST_SCHEMA = "part int, sequence int, file string, documents long, ids long, first_key long, last_key long"
 
 
@@ -103,32 +105,35 @@ def mix(keys: np.ndarray, seed: np.ndarray | int) -> np.ndarray:
 def minimal_perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Displacements by bucket, and the slot of each of the distinct ``keys``.
 
-    Buckets are placed from the largest to the smallest; each takes the first
-    displacement that sends all its keys to free slots."""
+    Buckets are placed from the largest to the smallest, all of one size at
+    once.  Each tries displacements until all its keys have free slots of their
+    own; of buckets that want the same slot, the first one gets it."""
     n = len(keys)
     displacements = np.zeros(max(1, -(-n // KEYS_PER_BUCKET)), np.uint32)
     slots = np.zeros(n, np.int64)
-    if not n:
-        return displacements, slots
     bucket = (mix(keys, 0) % np.uint64(len(displacements))).astype(np.int64)
-    members = np.split(np.argsort(bucket, kind="stable"), np.cumsum(np.bincount(bucket, minlength=len(displacements)))[:-1])
+    by_bucket, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket, minlength=len(displacements))
+    starts = np.cumsum(sizes) - sizes
     taken = np.zeros(n, bool)
-    for b in sorted(range(len(members)), key=lambda i: -len(members[i])):
-        own = members[b]
-        if not len(own):
-            break
-        first = 1
-        while True:  # blocks of displacements at once
-            tried = np.arange(first, first + 64)
-            at = (mix(np.repeat(keys[own][None, :], 64, 0), tried[:, None]) % np.uint64(n)).astype(np.int64)
-            apart = np.sort(at, 1)
-            fits = ~taken[at].any(1) & (np.diff(apart, axis=1) != 0).all(1)
-            if fits.any():
-                d = int(fits.argmax())
-                displacements[b], slots[own] = tried[d], at[d]
-                taken[at[d]] = True
-                break
-            first += 64
+    for size in range(int(sizes.max()), 0, -1):
+        waiting = np.flatnonzero(sizes == size)
+        following = np.ones(len(waiting), np.int64)
+        while len(waiting):
+            members = by_bucket[starts[waiting][:, None] + np.arange(size)]
+            width = max(1, TRIED_AT_ONCE // members.size)
+            tried = following[:, None] + np.arange(width)
+            at = (mix(keys[members][:, None, :], tried[:, :, None]) % np.uint64(n)).astype(np.int64)
+            fits = ~taken[at].any(2) & (np.diff(np.sort(at, 2), axis=2) != 0).all(2)
+            chosen, found = fits.argmax(1), fits.any(1)
+            wanted = at[np.arange(len(waiting)), chosen]
+            _, first = np.unique(wanted[found], return_index=True)
+            placed = found.copy()
+            placed[found] = np.bincount(first // size, minlength=int(found.sum())) == size
+            displacements[waiting[placed]] = (following + chosen)[placed]
+            slots[members[placed]] = wanted[placed]
+            taken[wanted[placed]] = True
+            following = np.where(found, following + chosen + 1, following + width)[~placed]
+            waiting = waiting[~placed]
     return displacements, slots
 
 
@@ -171,7 +176,7 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
 
 
 class Shard:
-    """One shard file: whole scans, and single documents by key."""
+    """One shard file: all documents, or single ones, by key."""
 
     def __init__(self, folder: str, file: str):
         filesystem, path = fs.FileSystem.from_uri(folder)
@@ -191,12 +196,30 @@ class Shard:
     def ids(self, start: int, end: int) -> np.ndarray:
         return self._numbers(start * self.width, end - start, f"<u{self.width}")
 
-    def scan(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
-        """(key, start in the shard, ids) of each document, one at a time."""
-        start = 0
-        for key, end in zip(self._numbers(self.keys_at, self.documents, "<i8").tolist(), self._numbers(self.ends_at, self.documents, "<i8").tolist()):
+    def rows(self, keys: np.ndarray) -> np.ndarray:
+        """The row of each key by the index, which is loaded once for all of
+        them; -1 for keys whose fingerprint the index lacks."""
+        if not self.slots:
+            return np.full(len(keys), -1)
+        displacements = self._numbers(self.buckets_at, self.buckets, "<u4")
+        index = self._numbers(self.index_at, 2 * self.slots, "<u4").reshape(-1, 2)
+        bucket = (mix(keys, 0) % np.uint64(self.buckets)).astype(np.int64)
+        marks, rows = index[(mix(keys, displacements[bucket]) % np.uint64(self.slots)).astype(np.int64)].T
+        return np.where(marks == fingerprints(keys), rows.astype(np.int64), -1)
+
+    def documents_by_key(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
+        """(key, start in the shard, ids) of each document, one at a time, found
+        through the index; rows with a null key and repeats of a key, which it
+        doesn't hold, are read in place."""
+        keys = self._numbers(self.keys_at, self.documents, "<i8")
+        bounds = np.concatenate([[0], self._numbers(self.ends_at, self.documents, "<i8")])
+        indexed = keys != NULL_KEY
+        indexed[1:] &= keys[1:] != keys[:-1]
+        rows = np.where(indexed, self.rows(keys), np.arange(len(keys)))
+        if (rows < 0).any():
+            raise ValueError("the index of a token shard lacks some of its keys")
+        for key, start, end in zip(keys.tolist(), bounds[rows].tolist(), bounds[rows + 1].tolist()):
             yield None if key == NULL_KEY else key, start, self.ids(start, end)
-            start = end
 
     def get(self, key: int) -> np.ndarray | None:
         """The ids of one document in a fixed number of small reads; None if
@@ -266,7 +289,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_token_shards(spark: SparkSession, folder: str, columns: dict[str, tuple[str, callable]]) -> DataFrame:
-    """Read all shards back: ``doc_id``, ``start`` (ids of all documents before
+    """Read all shards back through their indexes: ``doc_id``, ``start`` (ids of all documents before
     it), ``n_tokens``, and a column for each entry of ``columns``: a name, its
     SQL type and a function of the document's ids."""
     makers = {n: make for n, (_, make) in columns.items()}
@@ -274,7 +297,7 @@ def scan_token_shards(spark: SparkSession, folder: str, columns: dict[str, tuple
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, before in zip(*(c.to_pylist() for c in batch.columns)):
-                documents = Shard(folder, file).scan()
+                documents = Shard(folder, file).documents_by_key()
                 while rows := [(k, before + at, len(ids), *[f(ids) for f in makers.values()]) for k, at, ids in islice(documents, 1000)]:
                     made = list(zip(*rows))
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in made[:3]] + [pa.array(c) for c in made[3:]], names)

@@ -7,6 +7,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -62,6 +63,16 @@ def test_encode_texts(docs):
     assert bpe.encode_texts(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 9, 1000, 20_000])
+def test_perfect_hash_gives_every_key_its_own_slot(n):
+    keys = np.sort(np.random.default_rng(n).integers(-(2**60), 2**60, n))
+    displacements, slots = token_shards.minimal_perfect_hash(keys)
+    assert sorted(slots) == list(range(n))
+    if n:
+        bucket = (token_shards.mix(keys, 0) % np.uint64(len(displacements))).astype(np.int64)
+        assert (token_shards.mix(keys, displacements[bucket]) % np.uint64(n) == slots.astype(np.uint64)).all()
+
+
 def test_token_shards(spark, docs, monkeypatch):
     monkeypatch.setattr(token_shards, "SHARD_BYTES", 2000)
     df, texts = docs
