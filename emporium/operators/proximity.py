@@ -1,10 +1,10 @@
 """Nearest sellers, without comparing every customer with every seller.
 
 Places are points on the unit sphere, sorted into cubic cells of several sizes.
-The smallest size at which a customer's cell or one next to it holds a seller
-bounds the distance to the nearest one: it lies in a cell next to the customer's
-at the size above.  Only those sellers are compared, few wherever sellers are
-dense, and the result is exact.
+One seller stands for each cell.  The nearest of those that share a cell with a
+customer gives a first distance, and no seller that is farther away can be the
+nearest.  Only the sellers in cells that reach within it are compared, few
+wherever sellers are dense, and the result is exact.
 """
 
 from __future__ import annotations
@@ -12,46 +12,63 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.operators.analytics import delivered_items, haversine_km
+from emporium.operators.analytics import EARTH_RADIUS_KM, delivered_items, haversine_km
 from emporium.session import store
 
-#: Sides of the cells, in earth radii.  A seller in a cell next to the customer's
-#: is less than 2 * sqrt(3) sides away, hence the factor of 4; two cells of the
-#: last but one size cover the sphere.
+#: Sides of the cells, in earth radii; one cell of the last size holds the sphere.
 SIDES = [4.0**k / 10_000 for k in range(9)]
 
 
-def _cell(point: list[Column], side: Column) -> list[Column]:
-    return [F.floor(c / side).cast("int") for c in point]
+def _on_sphere(latitude: str, longitude: str) -> dict[str, Column]:
+    """Coordinates from 0 to 2, in earth radii."""
+    lat, lng = F.radians(latitude), F.radians(longitude)
+    return {"x": F.cos(lat) * F.cos(lng) + 1, "y": F.cos(lat) * F.sin(lng) + 1, "z": F.sin(lat) + 1}
 
 
-def _on_sphere(latitude: str, longitude: str) -> list[Column]:
-    lat, lng = F.radians(latitude), F.radians(longitude)
-    return [F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat)]
+def _cell(coordinate: Column, side: Column) -> Column:
+    return F.floor(coordinate / side).cast("int")
 
 
-def _in_cells(places: DataFrame, latitude: str, longitude: str, near: bool) -> DataFrame:
-    """Each place once for each size of cell, or once for each cell ``near`` it."""
+def _in_cells(places: DataFrame, latitude: str, longitude: str) -> DataFrame:
+    """Each place once for each size of cell."""
     sizes = F.array(*[F.struct(F.lit(i).alias("size"), F.lit(s).alias("side")) for i, s in enumerate(SIDES)])
-    cells = places.select("*", F.inline(sizes))
-    for axis, cell in zip("xyz", _cell(_on_sphere(latitude, longitude), F.col("side"))):
-        cells = cells.withColumn(axis, F.explode(F.array(cell - 1, cell, cell + 1)) if near else cell)
-    return cells.drop("side")
+    cells = {axis: _cell(c, F.col("side")) for axis, c in _on_sphere(latitude, longitude).items()}
+    return places.select("*", F.inline(sizes)).withColumns(cells).drop("side")
+
+
+def _reached(places: DataFrame, latitude: str, longitude: str, km: str) -> DataFrame:
+    """Each place once for each cell that reaches within ``km`` of it.  The cells
+    are of the smallest size that is no smaller than this distance, so that there
+    are two along each axis at most."""
+    # A little more, as distances are rounded.
+    radius = F.col(km) / EARTH_RADIUS_KM * (1 + 1e-9) + 1e-9
+    size = F.lit(len(SIDES) - 1)
+    for i in reversed(range(len(SIDES) - 1)):
+        size = F.when(radius <= SIDES[i], F.lit(i)).otherwise(size)
+    cells = places.withColumns({"_radius": radius, "size": size})
+    side = F.element_at(F.array(*map(F.lit, SIDES)), F.col("size") + 1)
+    for axis, c in _on_sphere(latitude, longitude).items():
+        first, last = _cell(c - F.col("_radius"), side), _cell(c + F.col("_radius"), side)
+        cells = cells.withColumn(axis, F.explode(F.sequence(first, last)))
+    return cells.drop("_radius", km)
 
 
 def nearest_places(wanted: DataFrame, offered: DataFrame, group: str) -> DataFrame:
     """Add ``nearest_km`` to ``wanted``: the great-circle distance from its
     ``latitude`` and ``longitude`` to the nearest row of ``offered`` with the same
     ``group``; null without one.  Rows of both should be distinct places."""
-    cell = [group, "size", "x", "y", "z"]
-    here = _in_cells(wanted.select(group, "latitude", "longitude").distinct(), "latitude", "longitude", near=False)
+    cell, place = [group, "size", "x", "y", "z"], [group, "latitude", "longitude"]
+    here = wanted.select(place).distinct()
     there = _in_cells(
-        offered.select(group, F.col("latitude").alias("_lat"), F.col("longitude").alias("_lng")).distinct(), "_lat", "_lng", near=True
+        offered.select(group, F.col("latitude").alias("_lat"), F.col("longitude").alias("_lng")).distinct(), "_lat", "_lng"
     )
-    place = [group, "latitude", "longitude"]
-    enough = here.join(there.select(cell), cell, "left_semi").groupBy(place).agg((F.min("size") + 1).alias("size"))
     distance = haversine_km(F.col("_lat"), F.col("_lng"), F.col("latitude"), F.col("longitude"))
-    nearest = here.join(enough, [*place, "size"]).join(there, cell).groupBy(place).agg(F.min(distance).alias("nearest_km"))
+    # Spark takes tables of cells for as small as the places that they are made
+    # from, and would send them whole to every task.
+    one_each = there.groupBy(cell).agg(F.min(F.struct("_lat", "_lng")).alias("_one")).select(*cell, "_one.*").hint("merge")
+    bound = _in_cells(here, "latitude", "longitude").join(one_each, cell).groupBy(place).agg(F.min(distance).alias("_km"))
+    reached = _reached(bound, "latitude", "longitude", "_km")
+    nearest = reached.join(there.hint("merge"), cell).groupBy(place).agg(F.min(distance).alias("nearest_km"))
     return wanted.join(nearest, place, "left")
 
 

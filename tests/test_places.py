@@ -45,3 +45,12 @@ def test_nearest_place_equals_a_full_search(spark):
             assert row["nearest_km"] is None
         else:
             assert row["nearest_km"] == pytest.approx(min(km(here, p) for p in offered[row["category"]]), abs=1e-3)
+
+
+def test_places_of_sellers_are_not_sent_whole_to_every_task(spark, capsys):
+    """Their cells are many times as many rows as there are places, which Spark's
+    own estimate does not show."""
+    places = spark.range(500).selectExpr("id % 7 AS category", "double(id % 90) AS latitude", "double(id % 180) AS longitude")
+    nearest_places(places, places, "category").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin [category") >= 2
