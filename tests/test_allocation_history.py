@@ -73,6 +73,9 @@ def test_subtotals_tell_null_from_all(spark):
     assert got[month, None, "toys", False, False, False] == (1, 1, 1, None)
     assert got[month, "SP", None, False, False, True] == (2, 1, 1, D(5))
     assert sales_subtotals(items.limit(0), products).count() == 0
+    # Only the counts are shuffled by subtotal, not the orders and customers.
+    plan = sales_subtotals(items, products)._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning(" in line and "all_months" in line for line in plan.splitlines()) == 1
 
 
 def test_clean_tables_pass_every_check(spark, odd):
