@@ -38,16 +38,18 @@ def _read_written(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def write_marts(models: ModelSet, location: str) -> tuple[ModelSet, dict[str, DataFrame]]:
-    """Write the eight marts into ``location``: dimensions and facts first
-    (concurrently), then the three reports built from the written facts.
+    """Write the eight marts into ``location``: dimensions and the item fact first
+    (concurrently), then the order fact, whose sums per order are built from the
+    written items, then the three reports built from the written facts.
     Returns the model set reading the written marts, and the marts."""
     spark = next(iter(models.raw.values())).sparkSession
     written: dict[str, DataFrame] = {}
-    for stage in (DIMENSIONS_AND_FACTS, REPORTS):
+    first = tuple(name for name in DIMENSIONS_AND_FACTS if name != "fct_orders")
+    for stage in (first, ("fct_orders",), REPORTS):
         # Tables of one stage are independent: write them concurrently.
         run_concurrently({name: (lambda df=models.model(name), name=name: write_table(df, location, name)) for name in stage})
         written.update({name: _read_written(spark, location, name) for name in stage})
-        models = models.with_overrides(written)
+        models = models.with_overrides({**written, "int_order_items_enriched": written["fct_order_items"]})
     return models, written
 
 

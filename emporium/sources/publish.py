@@ -58,7 +58,8 @@ def current_run(spark: SparkSession, root: str) -> str | None:
 
 def write_table(df: DataFrame, location: str, name: str) -> str:
     """Write one table of a run (a fresh folder, so overwrite only ever
-    replaces this run's own partial output on retry)."""
+    replaces this run's own partial output on retry).  Ids are random digits, which
+    zstd packs much closer than Parquet's usual snappy."""
     path = f"{location.rstrip('/')}/{name}.parquet"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return path
