@@ -10,8 +10,10 @@ from emporium.functions.columns import (
     is_late_delivery,
     micros_between,
     month_start,
+    packed_key,
     text_key,
     trim_spaces,
+    unpacked_key,
 )
 
 __all__ = [
@@ -23,6 +25,8 @@ __all__ = [
     "is_late_delivery",
     "micros_between",
     "month_start",
+    "packed_key",
     "text_key",
     "trim_spaces",
+    "unpacked_key",
 ]
