@@ -4,7 +4,8 @@ up for the tests."""
 from __future__ import annotations
 
 from emporium.functions import packed_key, unpacked_key
-from emporium.operators.quality import ModelRules, quality_report
+from emporium.operators.quality import ModelRules, constraint_violations, quality_report
+from emporium.schemas import SOURCES_BY_NAME
 
 DIGITS = "0123456789abcdef" * 2
 
@@ -18,6 +19,17 @@ def test_packed_keys_differ_as_the_keys_do(spark):
     assert len(got[0]["digits"]) == 16 and got[0]["rest"] == ""
 
 
+def test_repeated_and_missing_keys_are_counted(spark):
+    rows = [(DIGITS, "p", 1, "c", "SP"), (DIGITS, "p", 1, "c", "SPX"), ("x", None, 1, "c", None), (None, "p", 1, "c", None)]
+    table = SOURCES_BY_NAME["customers"]
+    customers = spark.createDataFrame(rows, table.schema)
+    found = constraint_violations(customers, table)
+    got = {(r["rule"], r["column_name"]): r["failed_rows"] for r in found.collect()}
+    assert got["primary_key", "customer_id"] == 2 and got["not_null", "customer_id"] == 1
+    assert got["not_null", "customer_unique_id"] == 1 and got["state_length", "customer_state"] == 1
+    assert "_digits_customer_id" in found._jdf.queryExecution().analyzed().toString()
+
+
 def test_models_that_are_one_table_are_grouped_once(spark):
     """Each keeps its own rules."""
     orders = spark.createDataFrame([(DIGITS, None, 1), (DIGITS, "c", None), (None, "c", 2)], "order_id string, customer_id string, total_payment_value int")
