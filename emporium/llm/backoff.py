@@ -1,18 +1,17 @@
-"""Language-model scores by stupid backoff, computed as a join.
+"""Language-model scores by stupid backoff.
 
 A word after another scores c(both) / c(first) if the corpus has the pair at
-least twice, and 0.4 * c(word) / N otherwise.  The tables of pair counts are
-partitioned by hash: every document sends its pairs to their partitions, each
-partition counts what arrives, looks the pairs up, and returns a sum for each
-document.  The sums are added up by document.
-
-Single words are counted exactly, too.  The counts of frequent words, which are
-few at any corpus size, go to every task.  A rare word's count is added last, by
-a join: each partition of pairs says how often a document's score needs it.
-
-A small table in which pairs share entries names the pairs that may make up more
-than HOT_SHARE of the corpus.  These are counted exactly and scored at once, as
-one partition would have to hold them all.
+least twice, and 0.4 * c(word) / N otherwise.  The counts come to the texts: texts
+are dealt into groups of about the same size, and a group asks once for each
+pair and rare word in it, however many of its texts have it.  The questions are
+partitioned by hash; each partition adds up what the groups have of its pairs and
+words, and answers every group in the order in which it asked.  The group then
+scores its texts.  As groups do not grow with the corpus, questions and answers
+grow as the text does.
+
+The counts of frequent words, which are few at any corpus size, go to every task,
+so nobody asks for them.  So do those of pairs that may make up more than
+HOT_SHARE of the corpus, which a small table names in which pairs share entries.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.words import FOLDED_CODES, blocks, find_words, window_hashes, windows_within, word_hashes
+from emporium.llm.words import FOLDED_CODES, Words, blocks, find_words, window_hashes, windows_within, word_hashes
 from emporium.session import store
 
 BACKOFF = np.log(0.4)
@@ -33,13 +32,15 @@ ENTRIES = 1 << 19
 #: Words whose counts go to every task, at most.
 FREQUENT_WORDS = 1 << 20
 CHUNKS = 32
-#: Blocks of texts whose pairs a task holds before it sends them.
-BLOCKS_SENT = 6
+#: Text in a group, on average.
+GROUP_BYTES = 8 << 20
+#: Groups for each core, at least, so that small corpora are shared out as well.
+GROUPS_PER_CORE = 4
 HOT_SHARE = 1e-4
 #: Pairs that occur less often are no burden for a partition.
 HOT_COUNT = 10_000
 LEAST_COUNT = 2
-#: Pairs in a partition, on average; a pair takes 26 bytes.
+#: Pairs of the corpus for which a partition answers, on average.
 PAIRS_PER_PART = 2_000_000
 
 
@@ -108,21 +109,35 @@ def rare_count(words: DataFrame, total: int) -> int:
 
 
 def collect_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes, and the logarithms of their counts."""
+    """The sorted hashes, and their counts."""
     table = counts.select("hash", "n").toArrow()
     hashes, n = table.column(0).to_numpy().view(np.uint64), table.column(1).to_numpy()
     order = np.argsort(hashes)
-    return hashes[order], np.log(n[order])
+    return hashes[order], n[order]
 
 
-def find_logs(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which hashes are in the table, and their values, zero for the others."""
-    known, logs = table
-    if not len(known):
-        return np.zeros(len(hashes), bool), np.zeros(len(hashes))
-    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-    found = known[at] == hashes
-    return found, np.where(found, logs[at], 0)
+def find_counts(hashes: np.ndarray, *tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The count of each hash in the first table that has it, else zero."""
+    order = np.argsort(hashes)  # large tables are searched much faster in order
+    counts = np.zeros(len(hashes), np.int64)
+    for known, n in tables:
+        left = order[counts[order] == 0]
+        if len(known) and len(left):
+            wanted = hashes[left]
+            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            counts[left] = np.where(known[at] == wanted, n[at], 0)
+    return counts
+
+
+def hashed_blocks(texts: pa.ChunkedArray) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray]]:
+    """Of each block its words, their hashes, the words that have a next one in
+    their text, and the hashes of these pairs."""
+    for chunk in texts.chunks:
+        for block in blocks(chunk):
+            words = find_words(block)
+            hashes = word_hashes(block, words, FOLDED_CODES)
+            at = windows_within(words, 2)
+            yield words, hashes, at, window_hashes(hashes, 2)[at]
 
 
 def backoff_scores(docs: DataFrame) -> DataFrame:
@@ -132,6 +147,7 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     A text without words, or a null text, has a null score.  Rows that share a
     ``doc_id`` are scored together; null ids are taken as one document.
     """
+    context = docs.sparkSession.sparkContext
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     entries = count_entries(texts)
     n_pairs = int(entries.sum())
@@ -140,94 +156,58 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     counts = store(count_exactly(texts, entries > least_hot), "word-counts")
     words = counts.where("NOT is_pair")
     total = words.agg(F.sum("n")).first()[0] or 1
-    is_frequent = F.col("n") > rare_count(words, total)
-    shipped = docs.sparkSession.sparkContext.broadcast((collect_counts(words.where(is_frequent)), collect_counts(counts.where("is_pair").where(F.col("n") > least_hot))))
-    null_id = np.iinfo(np.int64).min
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of a part, its documents, how many pairs each has, the pairs'
-        hashes, what a seen pair adds beside its count, and the pairs' first and
-        second words where these are rare, else zero.  Parts below zero hold what
-        is known without pair counts: word numbers, sums, and rare first words."""
+    frequent_words = collect_counts(words.where(F.col("n") > rare_count(words, total)))
+    shipped = context.broadcast((frequent_words, collect_counts(counts.where("is_pair").where(F.col("n") > least_hot))))
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(GROUPS_PER_CORE * context.defaultParallelism, -(-n_bytes // GROUP_BYTES))
+    grouped = texts.withColumn("text_group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))).groupBy("text_group")
+
+    def find_unknown(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the words and pairs whose counts a group has to
+        ask for, and how often it has each."""
         frequent, hot = shipped.value
-        for batch in batches:
-            ids = batch.column(0).fill_null(null_id).to_numpy(zero_copy_only=False)
-            gathered = []
-            sums, sizes, opening = np.zeros(len(ids)), np.zeros(len(ids), np.int64), np.zeros(len(ids), np.uint64)
-            for block in blocks(batch.column(1)):
-                found = find_words(block)
-                hashes = word_hashes(block, found, FOLDED_CODES)
-                is_known, own = find_logs(frequent, hashes)
-                rare = np.where(is_known, np.uint64(0), hashes)
-                at = windows_within(found, 2)
-                pair = window_hashes(hashes, 2)[at]
-                score = own - np.log(total)
-                score[at + 1] += BACKOFF
-                gain = -own[at] - score[at + 1]
-                is_hot, known = find_logs(hot, pair)
-                is_hot &= is_known[at] & is_known[at + 1]
-                score[at[is_hot] + 1] += (known + gain)[is_hot]
-                rows = slice(block.first_row, block.first_row + block.size)
-                sums[rows] = np.bincount(found.text, score, block.size)
-                sizes[rows] = np.diff(found.first)
-                filled = np.flatnonzero(np.diff(found.first))
-                opening[block.first_row + filled] = rare[found.first[filled]]
-                rest = ~is_hot
-                gathered.append((found.text[at[rest]] + block.first_row, pair[rest], gain[rest].astype(np.float32), rare[at[rest]], rare[at[rest] + 1]))
-                if len(gathered) == BLOCKS_SENT:
-                    yield from by_part(ids, gathered)
-                    gathered = []
-            if gathered:
-                yield from by_part(ids, gathered)
-            yield make_batch([-1 - int(ids[0]) % parts] if len(ids) else [], [(ids, sizes, sums, sizes[:0], sizes[:0], opening)])
-
-    def by_part(ids: np.ndarray, gathered: list[tuple]) -> Iterator[pa.RecordBatch]:
-        text, pair, gain, first_word, second_word = (np.concatenate(x) for x in zip(*gathered))
-        part = ((pair >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        text, pair, gain, first_word, second_word, part = (x[order] for x in (text, pair, gain, first_word, second_word, part))
-        edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else np.zeros(1, np.int64)
-        for k in range(0, len(edges) - 1, 16):
-            rows = []
-            for a, b in zip(edges[k : k + 16], edges[k + 1 : k + 17]):
-                first = np.flatnonzero(np.r_[True, text[a + 1 : b] != text[a : b - 1]])
-                rows.append((ids[text[a + first]], np.diff(np.r_[first, b - a]), pair[a:b], gain[a:b], first_word[a:b], second_word[a:b]))
-            yield make_batch(part[edges[k : k + 16][: len(rows)]].tolist(), rows)
-
-    def look_up(key: tuple, table: pa.Table) -> pa.Table:
-        """Count a part's pairs and sum each document's seen ones.  Rows with a
-        ``word`` say how many times the logarithm of its count is to be added."""
-        is_known = key[0].as_py() < 0
-        columns = [[np.frombuffer(v.as_py(), kind) for v in table.column(i + 1)] for i, kind in
-                   enumerate((np.int64, np.int64, np.float64 if is_known else np.uint64, np.float32, np.int64, np.int64))]
-        ids, sizes, pair, gain, first_word, second_word = (np.concatenate(c) for c in columns)
-        if is_known:
-            documents, n_words, score = ids, sizes, pair
-            owed = [(ids, second_word, 1)]
-        else:
-            _, index, counts = np.unique(pair, return_inverse=True, return_counts=True)
-            counts = counts[index]
-            seen = counts >= LEAST_COUNT
-            value = np.where(seen, np.log(counts) + gain, 0)
-            documents, row = np.unique(ids, return_inverse=True)
-            n_words, score = np.zeros(len(documents), np.int64), np.bincount(np.repeat(row, sizes), value, len(documents))
-            of_pair = np.repeat(ids, sizes)
-            owed = [(of_pair[seen], first_word[seen], -1), (of_pair[~seen], second_word[~seen], 1)]
-        made = [pa.table({"doc_id": documents, "n_words": n_words, "score": score, "word": np.zeros(len(documents), np.int64), "times": np.zeros(len(documents), np.int64)})]
-        for of, word, times in owed:
-            of, word = of[word != 0], word[word != 0]
-            made.append(pa.table({"doc_id": of, "n_words": np.zeros(len(of), np.int64), "score": np.zeros(len(of)), "word": word, "times": np.full(len(of), times, np.int64)}))
-        return pa.concat_tables(made)
-
-    sent = texts.mapInArrow(send, "part long, ids binary, sizes binary, pairs binary, gains binary, firsts binary, seconds binary")
-    found = sent.groupBy("part").applyInArrow(look_up, "doc_id long, n_words long, score double, word long, times long")
-    sums = store(found.groupBy("doc_id", "word").agg(*[F.sum(c).alias(c) for c in ("n_words", "score", "times")]), "backoff-sums")
-    rare = sums.where("word != 0 AND times != 0").join(words.where(~is_frequent).select(F.col("hash").alias("word"), "n"), "word")
-    every = sums.where("word = 0").select("doc_id", "n_words", "score").unionByName(rare.select("doc_id", "n_words", (F.col("times") * F.log("n")).alias("score")))
-    by_doc = every.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("score"))
-    return by_doc.select(F.when(F.col("doc_id") != null_id, F.col("doc_id")).alias("doc_id"), "n_words", (F.col("score") / F.nullif("n_words", F.lit(0))).alias("score"))
-
-
-def make_batch(parts: list[int], rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    columns = [pa.array([r[i].tobytes() for r in rows[: len(parts)]], pa.binary()) for i in range(6)]
-    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), *columns], ["part", "ids", "sizes", "pairs", "gains", "firsts", "seconds"])
+        found = [np.zeros(0, np.uint64)]
+        for _, hashes, _, pairs in hashed_blocks(column):
+            found += [hashes[find_counts(hashes, frequent) == 0], pairs]
+        hashes, n = np.unique(np.concatenate(found), return_counts=True)
+        is_unknown = find_counts(hashes, hot) == 0
+        return hashes[is_unknown], n[is_unknown]
+
+    def ask(key: tuple, table: pa.Table) -> pa.Table:
+        """A group's hashes and counts, cut into the ranges of the partitions."""
+        hashes, n = find_unknown(table["text"])
+        edges = np.searchsorted(hashes, np.array([part * 2**64 // parts for part in range(1, parts)], np.uint64))
+        asked = [(part, h.tobytes(), c.tobytes()) for part, (h, c) in enumerate(zip(np.split(hashes, edges), np.split(n, edges))) if len(h)]
+        columns = [pa.array([row[i] for row in asked], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))]
+        return pa.table([pa.array([key[0].as_py()] * len(asked), pa.int64()), *columns], ["text_group", "part", "hashes", "counts"])
+
+    def answer(table: pa.Table) -> pa.Table:
+        """The corpus counts of the hashes that each group asked for."""
+        hashes, n = ([np.frombuffer(v.as_py(), kind) for v in table[name]] for name, kind in (("hashes", np.uint64), ("counts", np.int64)))
+        _, index = np.unique(np.concatenate(hashes), return_inverse=True)
+        sums = np.bincount(index, np.concatenate(n)).astype(np.int64)[index]
+        answers = np.split(sums, np.cumsum([len(h) for h in hashes])[:-1])
+        return pa.table([table["text_group"], table["part"], pa.array([a.tobytes() for a in answers], pa.binary())], ["text_group", "part", "counts"])
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        frequent, hot = shipped.value
+        told = b"".join(answers.sort_by("part")["counts"].to_pylist())
+        asked = find_unknown(table["text"])[0], np.frombuffer(told, np.int64)
+        n_words, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for found, hashes, at, pairs in hashed_blocks(table["text"]):
+            own, both = np.log(find_counts(hashes, frequent, asked)), find_counts(pairs, hot, asked)
+            scores = own - np.log(total)
+            scores[at + 1] += BACKOFF
+            seen = both >= LEAST_COUNT
+            first, second = at[seen], at[seen] + 1
+            # Rounded to 32 bits, so that scores equal those already published.
+            scores[second] += np.log(both[seen]) + (-own[first] - scores[second]).astype(np.float32)
+            n_words.append(np.diff(found.first))
+            sums.append(np.bincount(found.text, scores, len(n_words[-1])))
+        return pa.table([table["doc_id"], pa.array(np.concatenate(n_words)), pa.array(np.concatenate(sums))], ["doc_id", "n_words", "score"])
+
+    asked = grouped.applyInArrow(ask, "text_group long, part long, hashes binary, counts binary")
+    answers = asked.groupBy("part").applyInArrow(answer, "text_group long, part long, counts binary")
+    scored = grouped.cogroup(answers.groupBy("text_group")).applyInArrow(score, "doc_id long, n_words long, score double")
+    by_doc = scored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("score"))
+    return by_doc.select("doc_id", "n_words", (F.col("score") / F.nullif("n_words", F.lit(0))).alias("score"))

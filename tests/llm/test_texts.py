@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from tokenizers import Tokenizer
 
 from emporium.llm import backoff, bpe, conversations, decontamination, line_templates, near_duplicates, quality, token_shards, toxicity
@@ -215,6 +216,34 @@ def test_backoff_scores_with_more_words_than_entries(docs, monkeypatch):
     test_backoff_scores(docs)
 
 
+def test_backoff_scores_with_many_partitions(spark, docs, monkeypatch):
+    """Four times the texts, counted in four times the partitions, make these
+    return about four times as much."""
+    monkeypatch.setattr(backoff, "PAIRS_PER_PART", 500)
+    test_backoff_scores(docs)
+    monkeypatch.setattr(backoff, "GROUPS_PER_CORE", 0)
+    monkeypatch.setattr(backoff, "GROUP_BYTES", 10_000)
+    apply, made = GroupedData.applyInArrow, spark.sparkContext.accumulator(0)
+
+    def measure(batches):
+        for batch in batches:
+            made.add(batch.nbytes)
+            yield batch
+
+    def measured(grouped, *args):
+        rows = apply(grouped, *args)
+        return rows.mapInArrow(measure, rows.schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measured)
+
+    def returned(n: int) -> int:
+        before = made.value
+        backoff.backoff_scores(spark.createDataFrame([(i, prose(i, 60), None, None) for i in range(n)], SCHEMA)).collect()
+        return made.value - before
+
+    assert 0 < returned(400) < 5 * returned(100)
+
+
 def test_quality(spark, docs):
     df, texts = docs
     shouting = spark.createDataFrame([(100 + i, " ".join(f"{w.upper()}!!" for w in prose(i, 80).split()), None, None) for i in range(10)], SCHEMA)
