@@ -5,7 +5,7 @@ cut into words by the vocabulary's pattern.  A word starts as single symbols
 with the rank of every adjacent pair in one contiguous array.  The lowest rank
 is found by scanning, its boundary is deleted, and the two neighbouring ranks
 are refreshed, until no pair can merge.  Corpora repeat most of their words,
-so every Python worker keeps a bounded table of the pieces it has encoded.
+so every task keeps a bounded table of the pieces it has encoded.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 NO_RANK = 1 << 60
 #: Words with more symbols than this take a heap instead of repeated scans.
 LONG_WORD = 200
-#: Pieces that a worker remembers before it starts anew; about 250 bytes each.
+#: Pieces that a task remembers before it starts anew; about 250 bytes each.
 REMEMBERED_PIECES = 1_600_000
 REMEMBERED_LENGTH = 64
 
@@ -186,15 +186,20 @@ def map_encoded(docs: DataFrame, columns: dict[str, tuple[str, callable]], vocab
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(shipped.value)
-        for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                batch = whole.slice(start, 500)
-                made: dict[str, list] = {name: [] for name in makers}
-                for value in batch.column(1):
-                    ids = codec.encode(value.as_py())
-                    for name, make in makers.items():
-                        made[name].append(make(codec, ids))
-                yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(v, kinds[n]) for n, v in made.items()]], [key, *made])
+        try:
+            for whole in batches:
+                for start in range(0, whole.num_rows, 500):
+                    batch = whole.slice(start, 500)
+                    made: dict[str, list] = {name: [] for name in makers}
+                    for value in batch.column(1):
+                        ids = codec.encode(value.as_py())
+                        for name, make in makers.items():
+                            made[name].append(make(codec, ids))
+                    yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(v, kinds[n]) for n, v in made.items()]], [key, *made])
+        finally:
+            # The worker lives on and serves tasks of other kinds, which need the memory.
+            codec.pieces.clear()
+            pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(encode, schema)
 

@@ -6,7 +6,8 @@ at least halves long chains, so the number of rounds grows with the logarithm
 of the longest path and needs no limit.  A round is two grouped minima
 (combined inside tasks) with joins that adaptive execution splits where a node
 is hot.  Every round is stored in the cluster's checkpoint folder, which cuts
-lineage and survives lost executors.
+lineage and survives lost executors; a round of few links makes few files, however
+many partitions its shuffles have.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 from emporium.session import store
 
+#: Links that a round stores in one file, about, once every core has a file to write.
+LINKS_PER_FILE = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for both ends of every edge, given as the first two
@@ -27,9 +31,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
     edges = store(edges.where(a.isNotNull() & b.isNotNull()).select(a.alias("a"), b.alias("b")).distinct(), "edges")
     links = edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low")).distinct()
+    # A round never adds links, so this many files do for all of them.
+    files = max(edges.sparkSession.sparkContext.defaultParallelism, -(-edges.count() // LINKS_PER_FILE))
     before = None
     while True:
-        links = store(_small_star(_large_star(links)), "links")
+        links = store(_small_star(_large_star(links)).coalesce(files), "links")
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).first()
         if now == before:
             break

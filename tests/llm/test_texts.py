@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import GroupedData
 from tokenizers import Tokenizer
@@ -64,6 +65,19 @@ def test_encode_texts(docs):
     assert bpe.encode_texts(df.limit(0)).count() == 0
 
 
+def test_workers_forget_pieces_after_a_task(spark, docs):
+    assert bpe.encode_texts(docs[0]).agg({"doc_id": "count"}).first()[0] == len(docs[1])
+
+    def remembered(batches):
+        for batch in batches:
+            sizes = [len(codec.pieces) for codec in bpe._codecs.values()]
+            yield pa.RecordBatch.from_pydict({"codecs": [len(sizes)], "pieces": [sum(sizes)]})
+
+    found = spark.range(0, 64, 1, 16).mapInArrow(remembered, "codecs long, pieces long").collect()
+    assert any(r["codecs"] for r in found)
+    assert not any(r["pieces"] for r in found)
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 9, 1000, 20_000])
 def test_perfect_hash_gives_every_key_its_own_slot(n):
     keys = np.sort(np.random.default_rng(n).integers(-(2**60), 2**60, n))

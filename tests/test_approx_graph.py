@@ -143,6 +143,24 @@ def test_components_on_a_chain(spark, monkeypatch):
     assert rounds.count("links") <= 15
 
 
+def test_rounds_of_few_links_make_few_files(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(G, "store", lambda df, name, keep=G.store: stored.append((name, keep(df, name))) or stored[-1][1])
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        pairs = spark.createDataFrame([(2 * i, 2 * i + 1) for i in range(300)], "a long, b long")
+        got = {r["node"]: r["component"] for r in G.connected_components(pairs).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == {i: i - i % 2 for i in range(600)}
+    files = [len(df.inputFiles()) for name, df in stored if name == "links"]
+    assert files and max(files) <= spark.sparkContext.defaultParallelism
+
+
 def test_components_keep_sellers_without_a_seller_record(spark):
     items = spark.createDataFrame([("o1", "s2"), ("o1", "s1"), ("o2", "s9"), ("o3", None), ("gone", "s1")], "order_id string, seller_id string")
     orders = spark.createDataFrame([("o1", "c1"), ("o2", "c2"), ("o3", "c1")], "order_id string, customer_id string")
