@@ -23,21 +23,26 @@ import string
 import uuid
 from array import array
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.bpe import REMEMBERED_LENGTH, REMEMBERED_PIECES, byte_symbols, normalise, split_white_space, vocabulary_text
+from emporium.llm.bpe import NOT_WHITE_SPACE, REMEMBERED_LENGTH, byte_symbols, normalise, vocabulary_text
 
 MAGIC = 0x5348415244303031
 NULL_KEY = np.iinfo(np.int64).min
 #: A task starts another file once its payload has so many bytes.
 SHARD_BYTES = 64 << 20
+#: Words that a worker remembers before it starts anew; about 150 bytes each.
+REMEMBERED_WORDS = 1_000_000
+#: Bytes of text that are encoded together.
+TEXTS_AT_ONCE = 16 << 20
 KEYS_PER_BUCKET = 4
 #: Keys hashed in one step while the index is built.
 TRIED_AT_ONCE = 4096
@@ -45,9 +50,9 @@ MANIFEST_SCHEMA = "part int, sequence int, file string, documents long, ids long
 
 
 class LibraryEncoder(dict):
-    """The tokenizers library, with the raw ids of the pieces it has encoded.
+    """The tokenizers library, with the raw ids of the words it has encoded.
 
-    No merge crosses white space, so equal pieces always have equal ids."""
+    Words of letters are normalised, so that all their spellings share an entry."""
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
@@ -56,44 +61,77 @@ class LibraryEncoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = (*NOT_WHITE_SPACE, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values()))
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.symbols = byte_symbols()
 
-    def __missing__(self, piece: str) -> bytes:
-        """A word of letters, with or without signs behind it, needs the
-        library's model alone; other pieces take the whole library."""
-        core = piece.rstrip(string.punctuation)
-        word = normalise(core)
-        if core != piece and core:
-            found = self[core] + self[piece[len(core) :]] if core.isalpha() and word.isalpha() else self.encode_fully(piece)
-        elif word != piece and word.isalpha() and core.isalpha():
-            found = self[word]
-        elif not core or word.isalpha() and core.isalpha():
-            symbols = piece if piece.isascii() else "".join(map(self.symbols.__getitem__, piece.encode()))
-            found = array(self.code, [t.id for t in self.model.tokenize(symbols)]).tobytes()
+    def __missing__(self, word: str) -> bytes:
+        """A normalised word of letters needs the library's model alone; other
+        pieces take the whole library."""
+        if word.isalpha():
+            symbols = word if word.isascii() else "".join(map(self.symbols.__getitem__, word.encode()))
+            found = self.pack([t.id for t in self.model.tokenize(symbols)])
         else:
-            found = self.encode_fully(piece)
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_PIECES:
+            found = self.encode_fully(word)
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
                 self.clear()
-            self[piece] = found
+            self[word] = found
         return found
 
+    def pack(self, ids: list[int]) -> bytes:
+        return array(self.code, ids).tobytes()
+
     def encode_fully(self, text: str) -> bytes:
-        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def encode_piece(self, piece: str) -> bytes:
+        """The ids of text without white space: often a word with signs behind it."""
+        core = piece.rstrip(string.punctuation)
+        if not core.isalpha():
+            return self[piece]
+        word = normalise(core)
+        if not word.isalpha():
+            return self.encode_fully(piece)
+        return self[word] if core == piece else self[word] + self[piece[len(core) :]]
+
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text as raw bytes.  No merge crosses white space, so
+        each distinct piece between it is encoded once for all texts."""
+        whole = {i for i, text in enumerate(texts) if any(s in text for s in self.whole)}
+        pieces = pc.utf8_split_whitespace(pa.array(["" if i in whole else text for i, text in enumerate(texts)], pa.string()))
+        distinct = pieces.flatten().dictionary_encode()
+        ids, found = list(map(self.encode_piece, distinct.dictionary.to_pylist())), distinct.indices.to_numpy()
+        for i, (start, end) in enumerate(pairwise(pieces.offsets.to_pylist())):
+            if i in whole:
+                yield self.encode_fully(texts[i])
+            else:
+                yield b"".join(map(ids.__getitem__, found[start:end].tolist()))
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text as raw bytes."""
-        if any(s in text for s in self.special):
-            return self.encode_fully(text)
-        return b"".join(map(self.__getitem__, split_white_space(text)))
+        return next(self.encode_all([text]))
 
 
 _encoders: dict[str, LibraryEncoder] = {}
 
 
+def worker_encoder(vocabulary: str) -> LibraryEncoder:
+    """One encoder for each vocabulary and Python worker, kept between tasks."""
+    if vocabulary not in _encoders:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        _encoders[vocabulary] = LibraryEncoder(vocabulary)
+    return _encoders[vocabulary]
+
+
+def portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with about ``TEXTS_AT_ONCE`` bytes in the second column."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(sizes // TEXTS_AT_ONCE)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def mix(keys: np.ndarray, seed: np.ndarray | int) -> np.ndarray:
     """64-bit hashes of int64 keys under a seed (the splitmix64 finaliser)."""
     x = keys.astype(np.int64).view(np.uint64) + (np.atleast_1d(seed).astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
@@ -249,18 +287,15 @@ def write_token_shards(docs: DataFrame, folder: str, end_id: int | None = 1, voc
     shipped = spark.sparkContext.broadcast(vocabulary_text(vocabulary_path))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if shipped.value not in _encoders:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            _encoders[shipped.value] = LibraryEncoder(shipped.value)
-        encoder, part = _encoders[shipped.value], TaskContext.get().partitionId()
+        encoder, part = worker_encoder(shipped.value), TaskContext.get().partitionId()
         end = b"" if end_id is None else np.array([end_id], encoder.dtype).tobytes()
         shard, done = None, []
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                keys, texts = (c.to_pylist() for c in whole.slice(at, 500).columns)
-                for key, text in zip(keys, texts):
+            for portion in portions(whole):
+                keys, texts = (c.to_pylist() for c in portion.columns)
+                for key, ids in zip(keys, encoder.encode_all([t or "" for t in texts])):
                     shard = shard or ShardWriter(folder, encoder.dtype.itemsize)
-                    shard.add(key, encoder.encode(text or "") + end)
+                    shard.add(key, ids + end)
                     if shard.size >= SHARD_BYTES:
                         done.append(shard.close(part, len(done)))
                         shard = None

@@ -104,6 +104,26 @@ def test_token_shards(spark, docs, monkeypatch):
     assert found == {k: codec.encode(texts[k]) + [1] for k in (0, 7, 43, 48)}
 
 
+def test_shard_writers_keep_their_encoder_for_the_next_task(spark, docs):
+    token_shards.write_token_shards(docs[0], scratch_location(spark, "shards-test"))
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"words": [sum(map(len, token_shards._encoders.values()))]})
+
+    found = spark.range(0, 64, 1, 16).mapInArrow(remembered, "words long").collect()
+    assert max(r["words"] for r in found) > 0
+
+
+def test_portions_hold_every_row_once(monkeypatch):
+    monkeypatch.setattr(token_shards, "TEXTS_AT_ONCE", 10)
+    for texts in ([], [None], ["a" * 25, None, "", "bcd", "e" * 9, "f" * 9, "g"]):
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts, pa.string())], ["doc_id", "text"])
+        found = list(token_shards.portions(batch))
+        assert [t for b in found for t in b.column(1).to_pylist()] == texts
+        assert len(texts) < 2 or len(found) > 2
+
+
 def test_near_duplicates(docs):
     df, texts = docs
     sets = {}
